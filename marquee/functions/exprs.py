@@ -97,7 +97,7 @@ def minute_offset(start: Column | str, at: Column | str) -> Column:
     """
     s = F.col(start) if isinstance(start, str) else start
     a = F.col(at) if isinstance(at, str) else at
-    return F.timestampdiff("MINUTE", F.date_trunc("minute", s), F.date_trunc("minute", a))
+    return F.timestamp_diff("MINUTE", F.date_trunc("minute", s), F.date_trunc("minute", a))
 
 
 def trunc_div(total: Column, count: Column) -> Column:
