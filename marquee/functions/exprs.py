@@ -25,6 +25,8 @@ __all__ = [
     "parse_start_time",
     "page_count",
     "staff_field",
+    "surrogate_key",
+    "request_order",
 ]
 
 #: Ticket statuses that hold a seat.
@@ -137,3 +139,18 @@ def page_count(total: Column, limit: int) -> Column:
 def staff_field(name: str) -> Column:
     """A field of the user's staff record (null for users without one)."""
     return F.col("staff").getField(name)
+
+
+def surrogate_key(*cols: Column | str) -> Column:
+    """A positive 60-bit key from the first 15 hex digits of ``md5`` of the natural key.
+
+    Deterministic, so a rerun derives the same key; callers check new keys for clashes.
+    """
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
+    digest = F.md5(F.concat_ws("\u0001", *parts))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+
+def request_order() -> Column:
+    """The order requests apply in: ``(request_ts, request_id)``."""
+    return F.struct(F.col("request_ts").alias("ts"), F.col("request_id").alias("id"))
