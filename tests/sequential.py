@@ -198,3 +198,46 @@ def schedule_showtimes(data_dir, extra_requests=None):
         active.append((r["room_id"], start, end))
         out[r["request_id"]] = (True, None)
     return out
+
+
+def ticket_lifecycle(data_dir):
+    """Confirm, cancel and scan commands per ticket in event order, with the late-command rule."""
+    tickets = {t["ticket_number"]: dict(t) for t in load(data_dir, "tickets")}
+    shows = {s["showtime_id"]: s for s in load(data_dir, "showtimes")}
+    gate = dt.timedelta(minutes=30)
+    seen, cmds = set(), []
+    for r in load(data_dir, "requests"):
+        if r["command"] in ("CONFIRM_TICKET", "CANCEL_TICKET", "SCAN") and r["request_id"] not in seen:
+            seen.add(r["request_id"])
+            cmds.append(r)
+    out = {}
+    for r in sorted(cmds, key=lambda r: (r["request_ts"], r["request_id"])):
+        n, cmd = r["ticket_number"], r["command"]
+        t = tickets.get(n) if not blank(n) else None
+        if t is None:
+            reason = "MISSING_FIELDS" if blank(n) and cmd != "SCAN" else "NOT_FOUND"
+            out[r["request_id"]] = (cmd, n, False, reason, None, None)
+            continue
+        show = shows.get(t["showtime_id"])
+        start = show["start_time"] if show else None
+        old = t["status"]
+        if start is not None and r["request_ts"] > start + gate:
+            reason = "TOO_LATE"
+        elif cmd == "CONFIRM_TICKET":
+            reason = None if old == "RESERVED" else "INVALID_STATUS"
+            new = "CONFIRMED"
+        elif cmd == "CANCEL_TICKET":
+            reason = None if old in ("RESERVED", "CONFIRMED") else "INVALID_STATUS"
+            new = "CANCELLED"
+        elif old == "USED":
+            reason = "ALREADY_USED"
+        elif old != "CONFIRMED":
+            reason = "INVALID_STATUS"
+        elif start is not None and r["request_ts"] < start - gate:
+            reason = "TOO_EARLY"
+        else:
+            reason, new = None, "USED"
+        if reason is None:
+            t["status"] = new
+        out[r["request_id"]] = (cmd, n, reason is None, reason, old, t["status"])
+    return out
