@@ -1,105 +1,65 @@
 """Seat holds that got no successful payment within 15 minutes, from two live streams.
 
-Bookings and successful payments are merged into one event stream keyed by booking_id.
-A small per-booking state (``applyInPandasWithState``) remembers the booking's creation
-time and the earliest successful payment seen; whenever either changes, the booking's
-verdict is re-emitted. Payments may arrive up to ``delay`` late, so a booking's state is
-kept until the watermark passes ``created_at + 15 minutes`` and then dropped: no payment
-arriving later can be in time. Payments seen before their booking are kept until it
-arrives.
+Bookings and successful payments are merged into one event stream and aggregated per
+booking_id by a streaming aggregation in update mode: the booking's show, creation and
+expiry times, and the earliest successful payment seen. Whenever a booking or a payment
+for it arrives, the booking's verdict (``expired``) is recomputed on the JVM and
+re-emitted. No arrival order is assumed: a payment seen before its booking waits in the
+aggregation state, and a booking arriving months late is still judged correctly.
+
+The price is that the aggregation keeps one small row per booking for good. Spark's
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) keeps that on disk
+at scale.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.sinks import epoch_writer, latest_per_key, read_stream, run_to_end
 
 HOLD_MINUTES = 15
-VERDICT = (
-    "booking_id string, showtime_id string, created_at timestamp, expires_at timestamp, "
-    "expired boolean"
-)
-STATE = (
-    "showtime_id string, created_at timestamp, expires_at timestamp, first_paid timestamp"
-)
-
 
-def hold_events(bookings: DataFrame, payments: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Bookings and successful payments as one stream of events.
 
-    Only payments have bounded lateness, so the watermark follows payment time alone: the
-    watermark column ``payment_ts`` is null on booking rows, which therefore are never
-    dropped as late, however far out of order they arrive.
-    """
+def hold_events(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Bookings and successful payments as one stream of events."""
     b = bookings.select(
-        "booking_id", F.lit("BOOKING").alias("kind"), "showtime_id", "created_at", "expires_at",
+        "booking_id", "showtime_id", "created_at", "expires_at",
         F.lit(None).cast("timestamp").alias("paid_at"),
-        F.lit(None).cast("timestamp").alias("payment_ts"),
     )
     p = payments.where(F.col("payment_status") == "SUCCESS").select(
-        "booking_id", F.lit("PAYMENT").alias("kind"), F.lit(None).cast("string").alias("showtime_id"),
-        F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("expires_at"),
-        "paid_at", F.col("paid_at").alias("payment_ts"),
+        "booking_id", F.lit(None).cast("string").alias("showtime_id"),
+        F.lit(None).cast("timestamp").alias("created_at"),
+        F.lit(None).cast("timestamp").alias("expires_at"), "paid_at",
     )
-    return b.unionByName(p).withWatermark("payment_ts", delay)
-
-
-def _min_ts(a, b):
-    vals = [v for v in (a, b) if v is not None and not pd.isna(v)]
-    return min(vals) if vals else None
-
-
-def _decide(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    show, created, expires, paid = state.get if state.exists else (None, None, None, None)
-    for pdf in pdfs:
-        bk = pdf[pdf["kind"] == "BOOKING"]
-        if len(bk):
-            row = bk.iloc[0]
-            show, created, expires = row["showtime_id"], row["created_at"], row["expires_at"]
-        pay = pdf[pdf["kind"] == "PAYMENT"]
-        if len(pay):
-            paid = _min_ts(paid, pay["paid_at"].min())
-    state.update((show, created, expires, paid))
-    if created is None or pd.isna(created):
-        return
-    deadline = pd.Timestamp(created) + pd.Timedelta(minutes=HOLD_MINUTES)
-    state.setTimeoutTimestamp(max(int(deadline.timestamp() * 1000) + 1, state.getCurrentWatermarkMs() + 1))
-    in_time = paid is not None and not pd.isna(paid) and pd.Timestamp(paid) <= deadline
-    yield pd.DataFrame({
-        "booking_id": [key[0]], "showtime_id": [show], "created_at": [created],
-        "expires_at": [expires], "expired": [not in_time],
-    })
+    return b.unionByName(p)
 
 
 def expired_hold_verdicts(events: DataFrame) -> DataFrame:
-    """The streaming plan: the current verdict of every booking an event touched.
-
-    ``events`` comes from :func:`hold_events`, which sets the watermarks.
-    """
-    return (
-        events.groupBy("booking_id")
-        .applyInPandasWithState(_decide, VERDICT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    """The streaming plan: the current verdict of every booking an event touched."""
+    per_booking = events.groupBy("booking_id").agg(
+        F.max("showtime_id").alias("showtime_id"),
+        F.max("created_at").alias("created_at"),
+        F.max("expires_at").alias("expires_at"),
+        F.min("paid_at").alias("first_paid"),
+    )
+    deadline = F.col("created_at") + F.expr(f"INTERVAL {HOLD_MINUTES} MINUTES")
+    return per_booking.where(F.col("created_at").isNotNull()).select(
+        "booking_id", "showtime_id", "created_at", "expires_at",
+        F.coalesce(~(F.col("first_paid") <= deadline), F.lit(True)).alias("expired"),
     )
 
 
 def stream_expired_holds(spark: SparkSession, bookings_source: str, payments_source: str,
-                         sink: str, checkpoint: str, delay: str = "2 days",
+                         sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run over every file now in both sources; return the holds that expired unpaid."""
-    def read(source, name):
-        return read_stream(spark, source, SCHEMAS[name], max_files_per_trigger)
-
-    events = hold_events(read(bookings_source, "bookings"), read(payments_source, "payments"), delay)
+    events = hold_events(
+        read_stream(spark, bookings_source, SCHEMAS["bookings"], max_files_per_trigger),
+        read_stream(spark, payments_source, SCHEMAS["payments"], max_files_per_trigger),
+    )
     query = (
         expired_hold_verdicts(events).writeStream.outputMode("update")
         .foreachBatch(epoch_writer(sink))
@@ -122,5 +82,3 @@ def expired_holds(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     return bookings.join(ok, cond, "left_anti").select(
         "booking_id", "showtime_id", "created_at", "expires_at"
     )
-
-
