@@ -53,6 +53,16 @@ def expand_seat_inventory(t: TableSet, showtimes: DataFrame | None = None) -> Da
     )
 
 
+def write_seat_inventory(t: TableSet, inventory: DataFrame, path: str) -> str:
+    """Store an inventory partitioned by UTC show date (a rerun replaces only its dates)."""
+    from marquee.sources.sinks import write_partitions
+
+    dated = inventory.join(
+        t.showtimes.select("showtime_id", F.to_date("start_time").alias("show_date")), "showtime_id"
+    )
+    return write_partitions(dated, path, ["show_date"])
+
+
 def showtime_seat_map(t: TableSet, keys: DataFrame | None = None,
                       inventory: DataFrame | None = None) -> DataFrame:
     """Seat map of every showtime (or of ``keys.showtime_id``), inactive seats kept."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import revenue as ops
 from marquee.plans.params import DASHBOARD_AS_OF, REPORT_END, REPORT_START
+from marquee.sources.sinks import run_folder, write_partitions, write_table
 from marquee.sources.tables import TableSet
 
 # Qualifying sales per booking, the base of every revenue statement below.
@@ -131,20 +134,38 @@ GROUP BY m.movie_id, m.title"""
 
 
 def _tables(spark: SparkSession, data_dir: str) -> TableSet:
-    from marquee.session import configure
+    from marquee.session import checkpoint_dir, configure
 
     configure(spark)
+    checkpoint_dir(spark)
     return TableSet(spark, data_dir)
 
 
+BRANCH_FACT_COLUMNS = ["revenue_date", "branch_id", "total_revenue", "total_tickets_sold",
+                       "total_bookings", "net_revenue"]
+MOVIE_FACT_COLUMNS = ["revenue_date", "branch_id", "movie_id", "total_revenue",
+                      "total_tickets_sold", "total_showtimes"]
+
+
+def write_fact_table(facts: DataFrame, path: str) -> str:
+    """Store a fact table partitioned by ``revenue_date``; a rerun replaces only its dates."""
+    return write_partitions(facts, path, ["revenue_date"])
+
+
 def build_daily_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily branch revenue facts over the whole history (see :mod:`marquee.operators.revenue`)."""
-    return ops.build_daily_branch_revenue(_tables(spark, data_dir))
+    """Build and store the daily branch revenue facts over the whole history."""
+    t = _tables(spark, data_dir)
+    path = os.path.join(run_folder(spark, "daily_branch_revenue"), "daily_branch_revenue")
+    write_fact_table(ops.build_daily_branch_revenue(t), path)
+    return spark.read.parquet(path).select(*BRANCH_FACT_COLUMNS)
 
 
 def build_daily_movie_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily movie revenue facts over the whole history."""
-    return ops.build_daily_movie_revenue(_tables(spark, data_dir))
+    """Build and store the daily movie revenue facts over the whole history."""
+    t = _tables(spark, data_dir)
+    path = os.path.join(run_folder(spark, "daily_movie_revenue"), "daily_movie_revenue")
+    write_fact_table(ops.build_daily_movie_revenue(t), path)
+    return spark.read.parquet(path).select(*MOVIE_FACT_COLUMNS)
 
 
 def branch_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +194,14 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recomputed per-movie sales totals (the refreshed tables are written by the operator's caller)."""
-    totals, _, _ = ops.refresh_sales_totals(_tables(spark, data_dir))
-    return totals
+    """Recompute cached sales totals; write the refreshed movies and showtimes tables."""
+    totals, movies, showtimes = ops.refresh_sales_totals(_tables(spark, data_dir))
+    folder = run_folder(spark, "refresh_sales_totals")
+    write_table(movies, os.path.join(folder, "movies"))
+    write_table(showtimes, os.path.join(folder, "showtimes"))
+    return spark.read.parquet(os.path.join(folder, "movies")).select(
+        "movie_id", "total_revenue", "total_tickets_sold"
+    )
 
 
 def revenue_facts_agree(spark: SparkSession, data_dir: str) -> DataFrame:

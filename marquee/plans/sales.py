@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import audits, intake, sales
 from marquee.plans.params import COUNTER_EMAIL, TICKET_SEARCH_TERM
-from marquee.session import configure
-from marquee.sources.tables import TableSet
+from marquee.session import checkpoint_dir, configure
+from marquee.sources.sinks import export_json, run_folder, write_table
+from marquee.sources.tables import SEAT_INVENTORY, TableSet
 
 _HOLDS_SQL = """
 holds AS (
@@ -179,12 +182,16 @@ FROM m"""
 
 def _t(spark: SparkSession, data_dir: str) -> TableSet:
     configure(spark)
+    checkpoint_dir(spark)
     return TableSet(spark, data_dir)
 
 
 def expand_seat_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-showtime seat inventory with sale states."""
-    return sales.expand_seat_inventory(_t(spark, data_dir))
+    """Build and store the per-showtime seat inventory, partitioned by show date."""
+    t = _t(spark, data_dir)
+    path = os.path.join(run_folder(spark, "seat_inventory"), "showtime_seats")
+    sales.write_seat_inventory(t, sales.expand_seat_inventory(t), path)
+    return spark.read.parquet(path).select(*SEAT_INVENTORY.fieldNames())
 
 
 def showtime_seat_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +210,13 @@ def booking_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested booking documents."""
-    return sales.booking_documents(_t(spark, data_dir))
+    """Nested booking documents, also written as one JSON document per booking."""
+    t = _t(spark, data_dir)
+    folder = run_folder(spark, "booking_documents")
+    docs = sales.booking_documents(t)
+    write_table(docs, os.path.join(folder, "documents"))
+    export_json(spark.read.parquet(os.path.join(folder, "documents")), os.path.join(folder, "json"))
+    return spark.read.parquet(os.path.join(folder, "documents"))
 
 
 def customer_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,5 +260,12 @@ def seat_double_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing required fields of every incoming request."""
-    return intake.validate_requests(_t(spark, data_dir))
+    """Missing required fields of every request; invalid requests go to a quarantine table."""
+    t = _t(spark, data_dir)
+    folder = run_folder(spark, "validate_requests")
+    checked = intake.validate_requests(t)
+    write_table(checked, os.path.join(folder, "checked"))
+    out = spark.read.parquet(os.path.join(folder, "checked"))
+    quarantined = t.requests.join(out.where(~out["valid"]).select("request_id", "missing_fields"), "request_id")
+    write_table(quarantined, os.path.join(folder, "quarantine"))
+    return out
