@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import changes, scheduling
+from marquee.operators import booking, changes, scheduling
 from marquee.plans.params import SNAPSHOT_MILLIS
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import run_folder, write_change_set
@@ -59,3 +59,8 @@ def backfill_qr_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_showtimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the SCHEDULE commands of the log."""
     return _run(spark, "schedule_showtimes", scheduling.schedule_showtimes(_t(spark, data_dir)))
+
+
+def place_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the BOOK commands of the log."""
+    return _run(spark, "place_bookings", booking.place_bookings(_t(spark, data_dir)))

@@ -241,3 +241,30 @@ def ticket_lifecycle(data_dir):
             t["status"] = new
         out[r["request_id"]] = (cmd, n, reason is None, reason, old, t["status"])
     return out
+
+
+def place_bookings(data_dir, extra_requests=None):
+    shows = {s["showtime_id"]: s for s in load(data_dir, "showtimes")}
+    seats = {s["seat_id"]: s for s in load(data_dir, "seats")}
+    held = {(t["showtime_id"], t["seat_id"]) for t in load(data_dir, "tickets")
+            if t["status"] in ("RESERVED", "CONFIRMED", "USED")}
+    reqs = extra_requests if extra_requests is not None else requests(data_dir, "BOOK")
+    out = {}
+    for r in sorted(reqs, key=lambda r: (r["request_ts"], r["request_id"])):
+        wanted = list(dict.fromkeys(r["seat_ids"] or []))
+        if blank(r["showtime_id"]) or blank(r["customer_email"]) or not wanted:
+            out[r["request_id"]] = (False, "MISSING_FIELDS")
+            continue
+        show = shows.get(r["showtime_id"])
+        if show is None:
+            out[r["request_id"]] = (False, "SHOWTIME_NOT_FOUND")
+            continue
+        if any(s is None or s not in seats or seats[s]["room_id"] != show["room_id"] for s in wanted):
+            out[r["request_id"]] = (False, "INVALID_SEATS")
+            continue
+        if any((show["showtime_id"], s) in held for s in wanted):
+            out[r["request_id"]] = (False, "SEATS_UNAVAILABLE")
+            continue
+        held.update((show["showtime_id"], s) for s in wanted)
+        out[r["request_id"]] = (True, None)
+    return out

@@ -110,3 +110,40 @@ def test_schedule_competing_requests(spark, mid_dir):
     assert got["r003"] == (True, None) and got["r004"] == (False, "DUPLICATE_ID")
     assert got["r005"] == (True, None) and got["r006"] == (False, "INVALID_START")
     assert got["r007"] == (False, "MISSING_FIELDS") and got["r008"] == (False, "ROOM_NOT_IN_BRANCH")
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_place_bookings(spark, which, request):
+    from marquee.operators import booking
+
+    d = request.getfixturevalue(which)
+    got = _outcomes(booking.place_bookings(TableSet(spark, d)).outcomes, ["accepted", "reason"])
+    assert got == sequential.place_bookings(d)
+
+
+def test_place_bookings_competing_requests(spark, mid_dir):
+    """A{1}, B{1,2}, C{2}: A and C win, B is refused whole (seat ids made up from the room)."""
+    from marquee.operators import booking
+
+    t = TableSet(spark, mid_dir)
+    free = (
+        t.showtimes.alias("s").join(t.seats.alias("se"), "room_id")
+        .join(t.tickets.where("status IN ('RESERVED','CONFIRMED','USED')").select("showtime_id", "seat_id"),
+              ["showtime_id", "seat_id"], "left_anti")
+        .orderBy("showtime_id", "seat_id").select("showtime_id", "seat_id").limit(2).collect()
+    )
+    sid, s1, s2 = free[0]["showtime_id"], free[0]["seat_id"], free[1]["seat_id"]
+    ts = dt.datetime(2024, 12, 2, 9, 0, tzinfo=dt.timezone.utc)
+
+    def req(i, seats, sec):
+        base = {c: None for c in SCHEMAS["requests"].fieldNames()}
+        base.update(request_id=f"b{i}", request_ts=ts + dt.timedelta(seconds=sec), command="BOOK",
+                    showtime_id=sid, customer_email="khach@example.test", seat_ids=seats)
+        return base
+
+    reqs = [req(1, [s1], 0), req(2, [s1, s2, s1], 1), req(3, [s2], 2), req(4, [], 3)]
+    got = _outcomes(booking.place_bookings(t, spark.createDataFrame(reqs, SCHEMAS["requests"])).outcomes,
+                    ["accepted", "reason"])
+    assert got == {"b1": (True, None), "b2": (False, "SEATS_UNAVAILABLE"), "b3": (True, None),
+                   "b4": (False, "MISSING_FIELDS")}
+    assert got == sequential.place_bookings(mid_dir, reqs)
