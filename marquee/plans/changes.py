@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import booking, changes, scheduling
+from marquee.operators import booking, changes, request_log, scheduling
 from marquee.plans.params import SNAPSHOT_MILLIS
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import run_folder, write_change_set
@@ -64,3 +64,8 @@ def schedule_showtimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the BOOK commands of the log."""
     return _run(spark, "place_bookings", booking.place_bookings(_t(spark, data_dir)))
+
+
+def apply_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole command log in event order and write the new state of every table."""
+    return _run(spark, "apply_request_log", request_log.apply_request_log(_t(spark, data_dir)))

@@ -268,3 +268,86 @@ def place_bookings(data_dir, extra_requests=None):
         held.update((show["showtime_id"], s) for s in wanted)
         out[r["request_id"]] = (True, None)
     return out
+
+
+def request_log(data_dir):
+    """Every command of the log applied in one global loop over dictionaries."""
+    sched = schedule_showtimes(data_dir)
+    shows = {s["showtime_id"]: dict(s, exists_from=None) for s in load(data_dir, "showtimes")}
+    for r in requests(data_dir, "SCHEDULE"):
+        if sched[r["request_id"]][0]:
+            shows[r["showtime_id"]] = {"showtime_id": r["showtime_id"], "room_id": r["room_id"],
+                                       "start_time": parse_start(r["start_time"]), "exists_from": r["request_ts"]}
+    seats = {s["seat_id"]: s for s in load(data_dir, "seats")}
+    bookings = {b["booking_id"]: dict(b) for b in load(data_dir, "bookings")}
+    tickets = {t["ticket_number"]: dict(t) for t in load(data_dir, "tickets")}
+    gate, hold = dt.timedelta(minutes=30), dt.timedelta(minutes=15)
+    seen, log = set(), []
+    for r in load(data_dir, "requests"):
+        if r["command"] != "SCHEDULE" and r["request_id"] not in seen:
+            seen.add(r["request_id"])
+            log.append(r)
+    out = {rid: (("SCHEDULE",) + v) for rid, v in sched.items()}
+    for r in sorted(log, key=lambda r: (r["request_ts"], r["request_id"])):
+        rid, ts, cmd, reason = r["request_id"], r["request_ts"], r["command"], None
+        if cmd == "BOOK":
+            wanted = list(dict.fromkeys(r["seat_ids"] or []))
+            show = shows.get(r["showtime_id"]) if not blank(r["showtime_id"]) else None
+            if blank(r["showtime_id"]) or blank(r["customer_email"]) or not wanted:
+                reason = "MISSING_FIELDS"
+            elif show is None or (show["exists_from"] is not None and ts < show["exists_from"]):
+                reason = "SHOWTIME_NOT_FOUND"
+            elif any(s not in seats or seats[s]["room_id"] != show["room_id"] for s in wanted):
+                reason = "INVALID_SEATS"
+            elif any(t["showtime_id"] == show["showtime_id"] and t["seat_id"] in wanted
+                     and t["status"] in ("RESERVED", "CONFIRMED", "USED") for t in tickets.values()):
+                reason = "SEATS_UNAVAILABLE"
+            else:
+                bookings["BK-" + rid] = {"status": "PENDING", "expires_at": ts + hold, "showtime_id": show["showtime_id"]}
+                for s in wanted:
+                    tickets[f"TICKET-{rid}-{s}"] = {"booking_id": "BK-" + rid, "seat_id": s, "status": "RESERVED",
+                                                    "showtime_id": show["showtime_id"]}
+        elif cmd in ("PAY", "CANCEL_BOOKING"):
+            b = bookings.get(r["booking_id"])
+            if blank(r["booking_id"]) or (cmd == "PAY" and (blank(r["payment_method"]) or not r["paid_amount"])):
+                reason = "MISSING_FIELDS"
+            elif b is None:
+                reason = "BOOKING_NOT_FOUND"
+            elif cmd == "PAY" and b["status"] != "PENDING":
+                reason = "NOT_PENDING"
+            elif cmd == "PAY" and b["showtime_id"] not in shows:
+                reason = "SHOWTIME_NOT_FOUND"
+            elif cmd == "CANCEL_BOOKING" and b["status"] == "CANCELLED":
+                reason = "ALREADY_CANCELLED"
+            else:
+                b["status"] = "CONFIRMED" if cmd == "PAY" else "CANCELLED"
+                for t in tickets.values():
+                    if t["booking_id"] == r["booking_id"]:
+                        t["status"] = b["status"]
+        else:
+            n = r["ticket_number"]
+            t = tickets.get(n) if not blank(n) else None
+            if blank(n) and cmd != "SCAN":
+                reason = "MISSING_FIELDS"
+            elif t is None:
+                reason = "NOT_FOUND"
+            elif cmd == "CONFIRM_TICKET":
+                reason = None if t["status"] == "RESERVED" else "INVALID_STATUS"
+                t["status"] = "CONFIRMED" if reason is None else t["status"]
+            elif cmd == "CANCEL_TICKET":
+                reason = None if t["status"] in ("RESERVED", "CONFIRMED") else "INVALID_STATUS"
+                t["status"] = "CANCELLED" if reason is None else t["status"]
+            else:
+                start = shows.get(t["showtime_id"], {}).get("start_time")
+                if t["status"] == "USED":
+                    reason = "ALREADY_USED"
+                elif t["status"] != "CONFIRMED":
+                    reason = "INVALID_STATUS"
+                elif start is not None and ts < start - gate:
+                    reason = "TOO_EARLY"
+                elif start is not None and ts > start + gate:
+                    reason = "TOO_LATE"
+                else:
+                    t["status"] = "USED"
+        out[rid] = (cmd, reason is None, reason)
+    return out

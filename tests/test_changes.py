@@ -147,3 +147,15 @@ def test_place_bookings_competing_requests(spark, mid_dir):
     assert got == {"b1": (True, None), "b2": (False, "SEATS_UNAVAILABLE"), "b3": (True, None),
                    "b4": (False, "MISSING_FIELDS")}
     assert got == sequential.place_bookings(mid_dir, reqs)
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_request_log_in_event_order(spark, which, request):
+    from marquee.operators import request_log
+
+    d = request.getfixturevalue(which)
+    cs = request_log.apply_request_log(TableSet(spark, d))
+    got = _outcomes(cs.outcomes, ["command", "accepted", "reason"])
+    assert got == sequential.request_log(d)
+    tickets = cs.tables["tickets"]
+    assert tickets.count() == tickets.select("ticket_id").distinct().count()
