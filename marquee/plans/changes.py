@@ -15,6 +15,116 @@ from marquee.sources.sinks import run_folder, write_change_set
 from marquee.sources.tables import TableSet
 
 
+# Each single-command batch has a closed form: per booking or ticket, only the earliest
+# request that passes the checks on the stored state changes it; later ones see the change.
+_CMD = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM requests WHERE command = '{cmd}')"""
+
+BACKFILL_QR_PAYLOADS_SQL = """
+SELECT ticket_id, ticket_number,
+       CASE WHEN qr_code_data IS NULL OR qr_code_data = ''
+            THEN 'CINEMA:TICKET:' || ticket_number || ':1733011200000' ELSE qr_code_data END AS qr_code_data,
+       (qr_code_data IS NULL OR qr_code_data = '') AS filled
+FROM tickets"""
+
+CANCEL_BOOKINGS_SQL = _CMD.format(cmd="CANCEL_BOOKING") + """,
+j AS (
+  SELECT r.*, b.status AS bstatus,
+         (r.booking_id IS NULL OR r.booking_id = '') AS missing,
+         (SELECT COUNT(*) FROM tickets t WHERE t.booking_id = r.booking_id) AS n
+  FROM r LEFT JOIN bookings b ON b.booking_id = r.booking_id
+), f AS (
+  SELECT booking_id, MIN((request_ts, request_id)) AS first FROM j
+  WHERE NOT missing AND bstatus IS NOT NULL AND bstatus <> 'CANCELLED' GROUP BY booking_id
+)
+SELECT j.request_id,
+       COALESCE(NOT j.missing AND j.bstatus IS NOT NULL AND (j.request_ts, j.request_id) = f.first, false) AS accepted,
+       CASE WHEN j.missing THEN 'MISSING_FIELDS' WHEN j.bstatus IS NULL THEN 'BOOKING_NOT_FOUND'
+            WHEN (j.request_ts, j.request_id) = f.first THEN NULL ELSE 'ALREADY_CANCELLED' END AS reason,
+       j.booking_id,
+       CASE WHEN NOT j.missing AND (j.request_ts, j.request_id) = f.first THEN CAST(j.n AS INTEGER) END AS tickets_cancelled
+FROM j LEFT JOIN f ON f.booking_id = j.booking_id"""
+
+SETTLE_PAYMENTS_SQL = _CMD.format(cmd="PAY") + """,
+j AS (
+  SELECT r.*, b.status AS bstatus, b.expires_at, b.final_amount AS bfinal,
+         s.showtime_id IS NOT NULL AS show_ok,
+         (r.booking_id IS NULL OR r.booking_id = '' OR r.payment_method IS NULL OR r.payment_method = ''
+          OR r.paid_amount IS NULL OR r.paid_amount = 0) AS missing,
+         (SELECT COUNT(*) FROM tickets t WHERE t.booking_id = r.booking_id) AS n
+  FROM r LEFT JOIN bookings b ON b.booking_id = r.booking_id
+  LEFT JOIN showtimes s ON s.showtime_id = b.showtime_id
+), f AS (
+  SELECT booking_id, MIN((request_ts, request_id)) AS first FROM j
+  WHERE NOT missing AND bstatus = 'PENDING' AND show_ok GROUP BY booking_id
+), k AS (
+  SELECT j.*, f.first, COALESCE((j.request_ts, j.request_id) = f.first, false) AS is_first
+  FROM j LEFT JOIN f ON f.booking_id = j.booking_id
+)
+SELECT request_id, (NOT missing AND bstatus IS NOT NULL AND is_first) AS accepted,
+       CASE WHEN missing THEN 'MISSING_FIELDS' WHEN bstatus IS NULL THEN 'BOOKING_NOT_FOUND'
+            WHEN bstatus <> 'PENDING' OR (first IS NOT NULL AND NOT is_first) THEN 'NOT_PENDING'
+            WHEN NOT show_ok THEN 'SHOWTIME_NOT_FOUND' END AS reason,
+       booking_id,
+       CASE WHEN NOT missing AND is_first THEN request_ts > expires_at END AS paid_late,
+       CASE WHEN NOT missing AND is_first THEN paid_amount IS DISTINCT FROM bfinal END AS amount_mismatch,
+       CASE WHEN NOT missing AND is_first THEN CAST(n AS INTEGER) END AS ticket_count
+FROM k"""
+
+_TICKET_CMD_SQL = """,
+j AS (
+  SELECT r.*, t.status AS tstatus, t.ticket_id, (r.ticket_number IS NULL OR r.ticket_number = '') AS missing
+  FROM r LEFT JOIN tickets t ON t.ticket_number = r.ticket_number
+), f AS (
+  SELECT ticket_number, MIN((request_ts, request_id)) AS first FROM j
+  WHERE NOT missing AND ticket_id IS NOT NULL AND tstatus IN ({allowed}) GROUP BY ticket_number
+), k AS (
+  SELECT j.*, COALESCE(NOT j.missing AND (j.request_ts, j.request_id) = f.first, false) AS ok
+  FROM j LEFT JOIN f ON f.ticket_number = j.ticket_number
+)
+SELECT request_id, ok AS accepted,
+       CASE WHEN missing THEN 'MISSING_FIELDS' WHEN ticket_id IS NULL THEN 'NOT_FOUND'
+            WHEN NOT ok THEN 'INVALID_STATUS' END AS reason,
+       ticket_number, CASE WHEN ok THEN tstatus END AS old_status,
+       CASE WHEN ok THEN '{new}' END AS new_status
+FROM k"""
+
+CONFIRM_TICKETS_SQL = _CMD.format(cmd="CONFIRM_TICKET") + _TICKET_CMD_SQL.format(allowed="'RESERVED'", new="CONFIRMED")
+CANCEL_TICKETS_SQL = _CMD.format(cmd="CANCEL_TICKET") + _TICKET_CMD_SQL.format(
+    allowed="'RESERVED', 'CONFIRMED'", new="CANCELLED")
+
+CHECK_IN_TICKETS_SQL = _CMD.format(cmd="SCAN") + """,
+j AS (
+  SELECT r.request_id, r.request_ts, r.ticket_number, t.ticket_id, t.status AS tstatus, s.start_time,
+         m.title, rm.room_name, b.branch_name,
+         (t.ticket_id IS NOT NULL AND r.ticket_number <> '') AS found,
+         r.request_ts < s.start_time - INTERVAL 30 MINUTE AS early,
+         r.request_ts > s.start_time + INTERVAL 30 MINUTE AS late
+  FROM r LEFT JOIN tickets t ON t.ticket_number = r.ticket_number
+  LEFT JOIN showtimes s ON s.showtime_id = t.showtime_id
+  LEFT JOIN movies m ON m.movie_id = s.movie_id LEFT JOIN rooms rm ON rm.room_id = s.room_id
+  LEFT JOIN branches b ON b.branch_id = s.branch_id
+), f AS (
+  SELECT ticket_number, MIN((request_ts, request_id)) AS first FROM j
+  WHERE found AND tstatus = 'CONFIRMED' AND COALESCE(NOT early AND NOT late, false) GROUP BY ticket_number
+), k AS (
+  SELECT j.*, COALESCE((j.request_ts, j.request_id) = f.first, false) AS is_admit,
+         COALESCE((j.request_ts, j.request_id) > f.first, false) AS after_admit
+  FROM j LEFT JOIN f ON f.ticket_number = j.ticket_number
+)
+SELECT request_id, COALESCE(found AND tstatus = 'CONFIRMED' AND is_admit, false) AS accepted,
+       CASE WHEN NOT COALESCE(found, false) THEN 'NOT_FOUND'
+            WHEN tstatus = 'USED' OR (tstatus = 'CONFIRMED' AND after_admit) THEN 'ALREADY_USED'
+            WHEN tstatus <> 'CONFIRMED' THEN 'INVALID_STATUS'
+            WHEN COALESCE(early, false) THEN 'TOO_EARLY'
+            WHEN NOT is_admit THEN 'TOO_LATE' END AS reason,
+       ticket_number,
+       CASE WHEN found AND tstatus = 'CONFIRMED' AND is_admit THEN title END AS title,
+       CASE WHEN found AND tstatus = 'CONFIRMED' AND is_admit THEN room_name END AS room_name,
+       CASE WHEN found AND tstatus = 'CONFIRMED' AND is_admit THEN branch_name END AS branch_name
+FROM k"""
+
+
 def _t(spark: SparkSession, data_dir: str) -> TableSet:
     configure(spark)
     checkpoint_dir(spark)
