@@ -49,17 +49,24 @@ def _in_period(history: DataFrame, period: str | None, as_of, date=None) -> Data
     return history
 
 
+def _scans(t: TableSet, period: str | None, as_of, date, cols: list[str]) -> DataFrame:
+    """The raw scan log in a period, projected; copies are removed later by the caller."""
+    return _in_period(t.raw("checkin_history"), period, as_of, date).select(*cols)
+
+
 def enriched_checkins(t: TableSet, period: str | None = None, as_of=None, date=None,
                       branch_id: str | None = None) -> DataFrame:
-    """Scans joined to their ticket (branch) and show (movie, start time)."""
-    h = _in_period(t.checkin_history, period, as_of, date).select(
-        "history_id", "ticket_id", "action_by", "action_timestamp"
-    )
+    """Scans joined to their ticket (branch) and show (movie, start time), one row per scan.
+
+    Redelivered copies are dropped right after the ticket join, so the log is shuffled
+    once, by ticket_id, instead of first by history_id.
+    """
+    h = _scans(t, period, as_of, date, ["history_id", "ticket_id", "action_by", "action_timestamp"])
     tickets = t.tickets.select("ticket_id", "showtime_id", "branch_id")
     if branch_id is not None:
         tickets = tickets.where(F.col("branch_id") == branch_id)
     shows = t.showtimes.select("showtime_id", "movie_id", "start_time")
-    return h.join(tickets, "ticket_id").join(shows, "showtime_id")
+    return t.distinct_rows("checkin_history", h.join(tickets, "ticket_id")).join(shows, "showtime_id")
 
 
 def _summary_measures():
@@ -103,12 +110,13 @@ def checkin_summary_monthly(t: TableSet, as_of=None, branch_id: str | None = Non
 
 def checkins_by_hour(t: TableSet, date=None, branch_id: str | None = None) -> DataFrame:
     """Check-ins per UTC date and hour (or per hour of one ``date``); empty hours are absent."""
-    h = _in_period(t.checkin_history, "daily" if date is not None else None, None, date)
+    h = _scans(t, "daily" if date is not None else None, None, date,
+               ["history_id", "ticket_id", "action_timestamp"])
     tickets = t.tickets.select("ticket_id", "branch_id")
     if branch_id is not None:
         tickets = tickets.where(F.col("branch_id") == branch_id)
     return (
-        h.join(tickets, "ticket_id", "left_semi")
+        t.distinct_rows("checkin_history", h.join(tickets, "ticket_id", "left_semi"))
         .groupBy(
             F.to_date("action_timestamp").alias("checkin_date"),
             F.hour("action_timestamp").cast("int").alias("hour"),
@@ -121,12 +129,12 @@ def checkins_by_hour(t: TableSet, date=None, branch_id: str | None = None) -> Da
 def staff_performance(t: TableSet, period: str, as_of, date=None,
                       branch_id: str | None = None) -> DataFrame:
     """Scans per staff member over a period, busiest first."""
-    h = _in_period(t.checkin_history, period, as_of, date)
+    h = _scans(t, period, as_of, date, ["history_id", "ticket_id", "action_by", "action_timestamp"])
     tickets = t.tickets.select("ticket_id", "branch_id")
     if branch_id is not None:
         tickets = tickets.where(F.col("branch_id") == branch_id)
     return (
-        h.join(tickets, "ticket_id", "left_semi")
+        t.distinct_rows("checkin_history", h.join(tickets, "ticket_id", "left_semi"))
         .groupBy(F.col("action_by").alias("staff_name"))
         .agg(
             F.count(F.lit(1)).alias("checkin_count"),
@@ -152,7 +160,11 @@ def top_checkin_movies(t: TableSet, period: str, as_of, date=None,
 
 
 def _history_arrays(history: DataFrame) -> DataFrame:
-    """Per ticket: its scans newest first (ties: larger history_id first)."""
+    """Per ticket: its scans newest first (ties: larger history_id first).
+
+    Copies of a scan are identical entries, so ``array_distinct`` drops them inside the
+    per-ticket aggregate; the raw log needs no separate deduplication.
+    """
     entry = F.struct(
         F.col("action_timestamp").alias("action_timestamp"),
         F.col("history_id").alias("history_id"),
@@ -160,13 +172,17 @@ def _history_arrays(history: DataFrame) -> DataFrame:
         F.col("action_by").alias("action_by"),
     )
     return history.groupBy("ticket_id").agg(
-        F.sort_array(F.collect_list(entry), asc=False).alias("_h")
+        F.sort_array(F.array_distinct(F.collect_list(entry)), asc=False).alias("_h")
     )
 
 
 def latest_ticket_action(t: TableSet) -> DataFrame:
-    """The newest scan-log entry of every ticket (a plain max aggregate, no window)."""
-    latest = t.checkin_history.groupBy("ticket_id").agg(
+    """The newest scan-log entry of every ticket (a plain max aggregate, no window).
+
+    Copies are identical rows and cannot change a maximum, so the raw log is aggregated
+    directly.
+    """
+    latest = t.raw("checkin_history").groupBy("ticket_id").agg(
         F.max(F.struct("action_timestamp", "history_id", "action", "action_by")).alias("m")
     )
     return latest.select(
@@ -184,14 +200,14 @@ def checkin_history_page(t: TableSet, page: int = 1, limit: int = 20,
     """A page of the enriched scan log, newest first, with the total number of matches."""
     from marquee.functions.exprs import contains_ci
 
-    h = _in_period(t.checkin_history, "daily" if date is not None else None, None, date)
+    h = _scans(t, "daily" if date is not None else None, None, date,
+               ["history_id", "ticket_id", "ticket_number", "action", "action_by", "action_timestamp"])
     if action_by:
         h = h.where(contains_ci("action_by", action_by))
     shows = t.showtimes.select("showtime_id", "movie_id", "room_id", F.col("branch_id").alias("_sb"))
     tickets = t.tickets.select("ticket_id", F.col("showtime_id"))
     j = (
-        h.select("history_id", "ticket_id", "ticket_number", "action", "action_by", "action_timestamp")
-        .join(tickets, "ticket_id")
+        t.distinct_rows("checkin_history", h.join(tickets, "ticket_id"))
         .join(shows, "showtime_id")
         .join(t.movies.select("movie_id", "title"), "movie_id")
         .join(t.rooms.select("room_id", "room_name"), "room_id")
@@ -232,7 +248,7 @@ def ticket_dossier(t: TableSet, keys: DataFrame | None = None) -> DataFrame:
         "type_name",
     )
     holds = seat_holds(t).select("showtime_id", "seat_id", F.col("status").alias("_hold"))
-    hist = _history_arrays(t.checkin_history)
+    hist = _history_arrays(t.raw("checkin_history"))
     j = (
         tk.select("ticket_id", "ticket_number", "status", "showtime_id", "seat_id")
         .join(shows, "showtime_id")

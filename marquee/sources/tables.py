@@ -173,14 +173,17 @@ class TableSet:
 
     ``t.tickets`` or ``t["tickets"]`` returns the table; logs come without redelivered
     copies. ``overrides`` replaces a table by a DataFrame (new state from an earlier job,
-    or rows a test builds).
+    or rows a test builds). ``clean_logs=True`` declares the logs already deduplicated
+    (for instance read from the table the ingest job writes), which saves a shuffle.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None,
-                 overrides: dict[str, DataFrame] | None = None, fmt: str = "parquet"):
+                 overrides: dict[str, DataFrame] | None = None, fmt: str = "parquet",
+                 clean_logs: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.clean_logs = clean_logs
         self._tables: dict[str, DataFrame] = dict(overrides or {})
 
     def raw(self, name: str) -> DataFrame:
@@ -191,16 +194,28 @@ class TableSet:
             raise KeyError(f"table {name!r} was neither given nor has a folder to read from")
         return read_table(self.spark, self.data_dir, name, self.fmt)
 
+    def has_copies(self, name: str) -> bool:
+        """Whether the table may hold redelivered copies (logs not yet deduplicated)."""
+        return name in REDELIVERED_KEYS and not self.clean_logs
+
     def table(self, name: str) -> DataFrame:
-        key = REDELIVERED_KEYS.get(name)
         df = self.raw(name)
-        return df.dropDuplicates([key]) if key else df
+        return df.dropDuplicates([REDELIVERED_KEYS[name]]) if self.has_copies(name) else df
+
+    def distinct_rows(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` (derived from the raw log ``name``) without copies.
+
+        Redelivered copies are identical rows, so a plain ``distinct`` over any projection
+        that keeps the key removes them. Applied after a join, it reuses the join's
+        partitioning instead of shuffling the log by its key first.
+        """
+        return df.distinct() if self.has_copies(name) else df
 
     def with_tables(self, **tables: DataFrame) -> "TableSet":
         """A copy whose given tables are replaced (used to chain bulk changes)."""
         merged = dict(self._tables)
         merged.update(tables)
-        return TableSet(self.spark, self.data_dir, merged, self.fmt)
+        return TableSet(self.spark, self.data_dir, merged, self.fmt, self.clean_logs)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
