@@ -156,16 +156,18 @@ def build_daily_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the daily branch revenue facts over the whole history."""
     t = _tables(spark, data_dir)
     path = os.path.join(run_folder(spark, "daily_branch_revenue"), "daily_branch_revenue")
-    write_fact_table(ops.build_daily_branch_revenue(t), path)
-    return spark.read.parquet(path).select(*BRANCH_FACT_COLUMNS)
+    facts = ops.build_daily_branch_revenue(t).select(*BRANCH_FACT_COLUMNS)
+    write_fact_table(facts, path)
+    return facts
 
 
 def build_daily_movie_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the daily movie revenue facts over the whole history."""
     t = _tables(spark, data_dir)
     path = os.path.join(run_folder(spark, "daily_movie_revenue"), "daily_movie_revenue")
-    write_fact_table(ops.build_daily_movie_revenue(t), path)
-    return spark.read.parquet(path).select(*MOVIE_FACT_COLUMNS)
+    facts = ops.build_daily_movie_revenue(t).select(*MOVIE_FACT_COLUMNS)
+    write_fact_table(facts, path)
+    return facts
 
 
 def branch_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:

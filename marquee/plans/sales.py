@@ -10,7 +10,7 @@ from marquee.operators import audits, intake, sales
 from marquee.plans.params import COUNTER_EMAIL, TICKET_SEARCH_TERM
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import export_json, run_folder, write_table
-from marquee.sources.tables import SEAT_INVENTORY, TableSet
+from marquee.sources.tables import TableSet
 
 _HOLDS_SQL = """
 holds AS (
@@ -190,8 +190,9 @@ def expand_seat_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the per-showtime seat inventory, partitioned by show date."""
     t = _t(spark, data_dir)
     path = os.path.join(run_folder(spark, "seat_inventory"), "showtime_seats")
-    sales.write_seat_inventory(t, sales.expand_seat_inventory(t), path)
-    return spark.read.parquet(path).select(*SEAT_INVENTORY.fieldNames())
+    inventory = sales.expand_seat_inventory(t)
+    sales.write_seat_inventory(t, inventory, path)
+    return inventory
 
 
 def showtime_seat_map(spark: SparkSession, data_dir: str) -> DataFrame:

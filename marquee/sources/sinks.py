@@ -37,12 +37,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
 
     This is dynamic partition overwrite: a rerun over the same input rewrites the same
     partitions with the same rows, and partitions the run did not rebuild stay untouched.
+    Rows are clustered by the partition columns first, so each partition is written by one
+    task as one file instead of one small file per task.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).save(path)
+        df.repartition(*partition_by).write.mode("overwrite").format("parquet") \
+            .partitionBy(*partition_by).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path
