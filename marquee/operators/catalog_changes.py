@@ -303,9 +303,16 @@ def patch_users(t: TableSet, patches: DataFrame) -> ChangeSet:
     maps = maps.join(latest, "user_id")
     updated = _apply_map(t.users, maps, "user_id", PATCHABLE["users"], {"updated_at": F.col("_ts")})
     m = updated.join(maps.select("user_id", "changes", "_ts"), "user_id", "left")
-    has = lambda c: F.coalesce(F.map_contains_key("changes", F.lit(c)), F.lit(False))
-    val = lambda c: F.col("changes").getItem(c)
-    pick = lambda c: F.when(has(c), val(c)).otherwise(F.col("staff").getField(c))
+
+    def has(c):
+        return F.coalesce(F.map_contains_key("changes", F.lit(c)), F.lit(False))
+
+    def val(c):
+        return F.col("changes").getItem(c)
+
+    def pick(c):
+        return F.when(has(c), val(c)).otherwise(F.col("staff").getField(c))
+
     staff_role = F.col("role").isin(*STAFF_ROLES)
     merged = F.struct(
         F.coalesce(F.col("staff.staff_id"), surrogate_key(F.lit("staff"), F.col("user_id"))).alias("staff_id"),
@@ -398,7 +405,10 @@ def reschedule_showtimes(t: TableSet, patches: DataFrame) -> ChangeSet:
         t.movies.select("movie_id", F.col("duration").alias("_dur")), "movie_id", "left"
     )
     moved = F.col("_start").isNotNull()
-    has = lambda c: F.coalesce(F.map_contains_key("changes", F.lit(c)), F.lit(False))
+
+    def has(c):
+        return F.coalesce(F.map_contains_key("changes", F.lit(c)), F.lit(False))
+
     cols = []
     for c in t.showtimes.columns:
         if c == "start_time":

@@ -114,12 +114,21 @@ def overlapping_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return j.where(F.col("_day_a") == F.greatest("_first_day_a", "_first_day_b"))
 
 
-def showtime_conflicts(t: TableSet) -> DataFrame:
-    """Unordered pairs of active showtimes of one room whose intervals overlap."""
+def showtime_conflicts(t: TableSet, candidates: DataFrame | None = None) -> DataFrame:
+    """Overlapping pairs in one room: the active schedule against itself, or candidates against it.
+
+    Without ``candidates`` (room_id, showtime_id, start_time, end_time), every unordered
+    pair of active showtimes that overlap is listed once. With them, each candidate is
+    paired with the active showtimes it would clash with (``_a`` is the candidate).
+    """
     s = t.showtimes.where(F.col("status") == "ACTIVE").select(
         "room_id", "showtime_id", "start_time", "end_time"
     )
-    pairs = overlapping_pairs(s, s).where(F.col("showtime_id_a") < F.col("showtime_id_b"))
+    if candidates is None:
+        pairs = overlapping_pairs(s, s).where(F.col("showtime_id_a") < F.col("showtime_id_b"))
+    else:
+        probe = candidates.select("room_id", "showtime_id", "start_time", "end_time")
+        pairs = overlapping_pairs(probe, s)
     return pairs.select(
         F.col("room_id_a").alias("room_id"),
         F.col("showtime_id_a").alias("showtime_id_a"),

@@ -175,3 +175,17 @@ def test_genre_list_binary_order_keeps_near_duplicates(spark):
     t = tables(spark, genres=[{"genre_id": "G2", "genre_name": "hài"}, {"genre_id": "G1", "genre_name": "Hài "},
                               {"genre_id": "G3", "genre_name": "Hài"}])
     assert [r["genre_id"] for r in catalog.genre_list(t).collect()] == ["G3", "G1", "G2"]
+
+
+def test_candidates_against_schedule(spark):
+    """The room has 10:00-12:00; only the candidate starting at 12:00 is free."""
+    t = tables(spark, showtimes=[{"showtime_id": "S1", "room_id": "R1", "status": "ACTIVE",
+                                  "start_time": ts("2024-05-01 10:00:00"), "end_time": ts("2024-05-01 12:00:00")}])
+    cands = spark.createDataFrame([
+        ("R1", "C1", ts("2024-05-01 12:00:00"), ts("2024-05-01 14:00:00")),
+        ("R1", "C2", ts("2024-05-01 11:59:00"), ts("2024-05-01 13:00:00")),
+        ("R1", "C3", ts("2024-05-01 09:00:00"), ts("2024-05-01 13:00:00")),
+        ("R1", "C4", ts("2024-05-01 10:30:00"), ts("2024-05-01 11:00:00")),
+    ], "room_id string, showtime_id string, start_time timestamp, end_time timestamp")
+    clash = sorted(r["showtime_id_a"] for r in schedule.showtime_conflicts(t, cands).collect())
+    assert clash == ["C2", "C3", "C4"]
