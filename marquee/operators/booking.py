@@ -6,9 +6,19 @@ SEATS_UNAVAILABLE (a seat held by a live ticket, or taken by an earlier accepted
 of the batch). Accepted requests create a PENDING booking priced by the seat types, one
 RESERVED ticket per distinct seat and seat holds that lapse after 15 minutes.
 
-Requests compete only within one showtime. Everything that depends on stored state is
-set-based; the survivors of each showtime are then folded in request order by
-:func:`_fold_showtime` (``applyInPandas``), which only tracks the seats taken so far.
+Requests compete only within one showtime, and only through shared seats. Everything
+that depends on stored state is set-based. The survivors are then decided in rounds from
+per-seat and per-request aggregates, never from pairs of requests, so a showtime or a
+seat wanted by a third of all requests is still spread over many tasks:
+
+* a request is accepted once it is the earliest not-refused requester of every seat it
+  wants (every earlier rival was refused, so its seats are still free when its turn comes);
+* a request is refused once an accepted, earlier request holds one of its seats.
+
+Both rules look only at final decisions, so each round is exact, and each round decides
+at least the earliest undecided request of every showtime. Requests still undecided after
+``max_rounds`` (long alternating chains) are folded in request order per showtime by
+:func:`_fold_showtime` (``applyInPandas``) together with the accepted ones.
 """
 
 from __future__ import annotations
@@ -41,7 +51,41 @@ def _fold_showtime(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"request_id": pdf["request_id"].tolist(), "accepted": flags})
 
 
-def place_bookings(t: TableSet, requests: DataFrame | None = None) -> ChangeSet:
+def resolve_seat_competition(cands: DataFrame, max_rounds: int = 8) -> DataFrame:
+    """``(request_id, accepted)`` for candidates ``(request_id, request_ts, showtime_id, seats)``."""
+    order = F.struct(F.col("request_ts").alias("ts"), F.col("request_id").alias("id"))
+    wants = cands.select("request_id", "showtime_id", order.alias("ord"),
+                         F.explode("seats").alias("seat_id")).checkpoint()
+    decided = cands.limit(0).select("request_id", F.lit(None).cast("boolean").alias("accepted"))
+    total = cands.count()
+    for _ in range(max_rounds):
+        w = wants.join(decided, "request_id", "left")
+        live = w.where(F.coalesce("accepted", F.lit(True)))
+        first_live = live.groupBy("showtime_id", "seat_id").agg(F.min("ord").alias("_first"))
+        taken = w.where(F.col("accepted")).groupBy("showtime_id", "seat_id").agg(F.min("ord").alias("_taken"))
+        open_ = (
+            w.where(F.col("accepted").isNull())
+            .join(first_live, ["showtime_id", "seat_id"])
+            .join(taken, ["showtime_id", "seat_id"], "left")
+        )
+        verdicts = open_.groupBy("request_id").agg(
+            F.bool_and(F.col("_first") == F.col("ord")).alias("_all_first"),
+            F.bool_or(F.coalesce(F.col("_taken") < F.col("ord"), F.lit(False))).alias("_blocked"),
+        ).select(
+            "request_id",
+            F.when(F.col("_blocked"), F.lit(False)).when(F.col("_all_first"), F.lit(True)).alias("accepted"),
+        ).where(F.col("accepted").isNotNull())
+        decided = decided.unionByName(verdicts).checkpoint()
+        if decided.count() == total:
+            return decided
+    rest = cands.join(decided.where(~F.col("accepted")), "request_id", "left_anti")
+    folded = rest.groupBy("showtime_id").applyInPandas(_fold_showtime, "request_id string, accepted boolean")
+    return decided.where(F.col("accepted")).unionByName(
+        folded.join(decided.where(F.col("accepted")), "request_id", "left_anti")
+    ).unionByName(decided.where(~F.col("accepted")))
+
+
+def place_bookings(t: TableSet, requests: DataFrame | None = None, max_rounds: int = 8) -> ChangeSet:
     """Apply BOOK requests as if one by one in ``(request_ts, request_id)`` order."""
     req = (requests if requests is not None else commands(t, "BOOK")).select(
         "request_id", "request_ts", "showtime_id", "customer_email", "customer_phone",
@@ -77,7 +121,7 @@ def place_bookings(t: TableSet, requests: DataFrame | None = None) -> ChangeSet:
         (F.col("_taken") > 0, "SEATS_UNAVAILABLE"),
     )).checkpoint()
     cands = j.where(F.col("_static").isNull()).select("request_id", "request_ts", "showtime_id", "seats")
-    won = cands.groupBy("showtime_id").applyInPandas(_fold_showtime, "request_id string, accepted boolean")
+    won = resolve_seat_competition(cands, max_rounds)
     r = j.join(won, "request_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     reason = F.coalesce(F.col("_static"), F.when(~F.col("accepted"), F.lit("SEATS_UNAVAILABLE")))
     r = r.withColumn("reason", reason).withColumn(

@@ -159,3 +159,36 @@ def test_request_log_in_event_order(spark, which, request):
     assert got == sequential.request_log(d)
     tickets = cs.tables["tickets"]
     assert tickets.count() == tickets.select("ticket_id").distinct().count()
+
+
+def test_seat_rounds_equal_fold_on_chains(spark):
+    """Chains of overlapping seat requests decided by rounds, by the fold, and by both."""
+    import random
+
+    from marquee.operators import booking
+
+    rng = random.Random(7)
+    ts0 = dt.datetime(2024, 12, 2, 9, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for show in range(4):
+        for i in range(40):
+            k = rng.randint(1, 3)
+            seats = sorted({rng.randint(1, 12) for _ in range(k)})
+            rows.append((f"s{show}-r{i:02d}", ts0 + dt.timedelta(seconds=rng.randint(0, 30)), f"S{show}", seats))
+    chain = [(f"c-r{i:02d}", ts0 + dt.timedelta(seconds=i), "SC", [i, i + 1]) for i in range(12)]
+    cands = spark.createDataFrame(rows + chain, "request_id string, request_ts timestamp, showtime_id string, seats array<bigint>")
+
+    def model():
+        out, taken = {}, {}
+        for rid, t, show, seats in sorted(rows + chain, key=lambda r: (r[1], r[0])):
+            mine = taken.setdefault(show, set())
+            ok = not any(s in mine for s in seats)
+            if ok:
+                mine.update(seats)
+            out[rid] = ok
+        return out
+
+    expected = model()
+    for rounds in (0, 2, 50):
+        got = {r["request_id"]: r["accepted"] for r in booking.resolve_seat_competition(cands, rounds).collect()}
+        assert got == expected
