@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, seat_price, surrogate_key
 from marquee.operators.changes import ChangeSet, _reason, commands
+from marquee.session import ship_code
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
 HOLD_MINUTES = 15
@@ -78,6 +79,7 @@ def resolve_seat_competition(cands: DataFrame, max_rounds: int = 8) -> DataFrame
         decided = decided.unionByName(verdicts).checkpoint()
         if decided.count() == total:
             return decided
+    ship_code(cands.sparkSession)
     rest = cands.join(decided.where(~F.col("accepted")), "request_id", "left_anti")
     folded = rest.groupBy("showtime_id").applyInPandas(_fold_showtime, "request_id string, accepted boolean")
     return decided.where(F.col("accepted")).unionByName(

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from marquee.functions.exprs import LIVE_TICKET_STATUSES, surrogate_key
 from marquee.operators.changes import ChangeSet
 from marquee.operators.scheduling import schedule_showtimes
+from marquee.session import ship_code
 from marquee.sources.tables import TableSet
 
 GATE = dt.timedelta(minutes=30)
@@ -202,6 +203,7 @@ def apply_request_log(t: TableSet) -> ChangeSet:
         .unionByName(_state_rows(t.bookings.join(keys, "showtime_id", "left_semi"), "B"))
         .unionByName(_state_rows(t.tickets.join(keys, "showtime_id", "left_semi"), "T"))
     )
+    ship_code(t.spark)
     folded = state.groupBy("showtime_id").applyInPandas(_fold_showtime, OUT).checkpoint()
     unrouted = routed.where(F.col("showtime_id").isNull()).select(
         F.lit("outcome").alias("kind"), "request_id", "command", F.lit(False).alias("accepted"),

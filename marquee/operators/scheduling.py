@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from marquee.functions.exprs import is_blank, is_missing_amount, parse_start_time, request_order
 from marquee.operators.changes import ChangeSet, _reason, commands
 from marquee.operators.schedule import overlapping_pairs
+from marquee.session import ship_code
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
 FOLD_SCHEMA = "request_id string, accepted boolean"
@@ -59,6 +60,7 @@ def fold_room_requests(cands: DataFrame) -> DataFrame:
     Components: sorted by start within the room, a request opens a new component when it
     starts at or after the latest end seen before it.
     """
+    ship_code(cands.sparkSession)
     w = Window.partitionBy("room_id").orderBy("start", "request_ts", "request_id")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prev_end.isNull() | (F.col("start") >= prev_end), 1).otherwise(0)

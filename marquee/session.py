@@ -7,7 +7,9 @@ benchmarks and notebooks.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +25,38 @@ JOB_CONF = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per application.
+
+    Jobs that run pandas helpers (``applyInPandas``) unpickle them on the executors, which
+    must import ``marquee``. The package's sources are zipped on the driver and handed to
+    ``SparkContext.addPyFile``, which distributes them with the job.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    handle, path = tempfile.mkstemp(prefix="marquee-code-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_CONF` to an existing session (runtime-settable keys only)."""
+    """Apply :data:`JOB_CONF` to a session and ship this package to its Python workers."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_code(spark)
     return spark
 
 

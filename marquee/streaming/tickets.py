@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions.exprs import is_blank
+from marquee.session import ship_code
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.sinks import epoch_writer, latest_per_key, read_stream, run_to_end
 
@@ -137,6 +138,7 @@ def ticket_outcomes(commands: DataFrame, tickets: DataFrame, showtimes: DataFram
         missing_reason.alias("reason"), F.lit(None).cast("string").alias("old_status"),
         F.lit(None).cast("string").alias("new_status"),
     )
+    ship_code(commands.sparkSession)
     decided = j.where(found).groupBy("ticket_number").applyInPandasWithState(
         _ticket, OUTCOME, STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
