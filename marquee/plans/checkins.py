@@ -13,7 +13,8 @@ _ENRICHED_SQL = """
 WITH h AS (SELECT DISTINCT ON (history_id) * FROM checkin_history),
 e AS (
   SELECT h.history_id, h.action_by, h.action_timestamp, t.branch_id, s.movie_id,
-         date_diff('minute', date_trunc('minute', s.start_time), date_trunc('minute', h.action_timestamp)) AS off
+         date_diff('minute', date_trunc('minute', timezone('UTC', s.start_time)),
+                   date_trunc('minute', timezone('UTC', h.action_timestamp))) AS off
   FROM h JOIN tickets t ON t.ticket_id = h.ticket_id JOIN showtimes s ON s.showtime_id = t.showtime_id
 )"""
 
@@ -26,24 +27,25 @@ _MEASURES_SQL = """
        CAST(trunc(SUM(off) / COUNT(off)) AS BIGINT) AS avg_checkin_time_from_showtime"""
 
 CHECKIN_SUMMARY_DAILY_SQL = _ENRICHED_SQL + """
-SELECT CAST(action_timestamp AS DATE) AS stats_date,""" + _MEASURES_SQL + """
+SELECT CAST(timezone('UTC', action_timestamp) AS DATE) AS stats_date,""" + _MEASURES_SQL + """
 FROM e GROUP BY 1"""
 
 CHECKIN_SUMMARY_WEEKLY_SQL = _ENRICHED_SQL + """,
-d AS (SELECT *, CAST(action_timestamp AS DATE) AS dd FROM e)
+d AS (SELECT *, CAST(timezone('UTC', action_timestamp) AS DATE) AS dd FROM e)
 SELECT CAST(year(dd) AS INTEGER) AS year,
        CAST((dayofyear(dd) + dayofweek(date_trunc('year', dd)) - 1) // 7 + 1 AS INTEGER) AS week_number,
        MIN(dd) AS week_start, MAX(dd) AS week_end,""" + _MEASURES_SQL + """
 FROM d GROUP BY 1, 2"""
 
 CHECKIN_SUMMARY_MONTHLY_SQL = _ENRICHED_SQL + """
-SELECT CAST(year(action_timestamp) AS INTEGER) AS year,
-       CAST(month(action_timestamp) AS INTEGER) AS month_number,""" + _MEASURES_SQL + """
+SELECT CAST(year(timezone('UTC', action_timestamp)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', action_timestamp)) AS INTEGER) AS month_number,""" + _MEASURES_SQL + """
 FROM e GROUP BY 1, 2"""
 
 CHECKINS_BY_HOUR_SQL = """
 WITH h AS (SELECT DISTINCT ON (history_id) * FROM checkin_history)
-SELECT CAST(h.action_timestamp AS DATE) AS checkin_date, CAST(hour(h.action_timestamp) AS INTEGER) AS hour,
+SELECT CAST(timezone('UTC', h.action_timestamp) AS DATE) AS checkin_date,
+       CAST(hour(timezone('UTC', h.action_timestamp)) AS INTEGER) AS hour,
        CAST(COUNT(*) AS BIGINT) AS checkin_count
 FROM h WHERE h.ticket_id IN (SELECT ticket_id FROM tickets)
 GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -18,7 +18,7 @@ from marquee.streaming import checkins, holds, tickets
 
 STREAM_CHECKINS_BY_HOUR_SQL = """
 WITH h AS (SELECT DISTINCT ON (history_id) * FROM checkin_history)
-SELECT t.branch_id, date_trunc('hour', h.action_timestamp) AS window_start,
+SELECT t.branch_id, timezone('UTC', date_trunc('hour', timezone('UTC', h.action_timestamp))) AS window_start,
        CAST(COUNT(*) AS BIGINT) AS checkin_count
 FROM h JOIN tickets t ON t.ticket_id = h.ticket_id
 GROUP BY 1, 2"""
