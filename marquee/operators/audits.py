@@ -81,3 +81,37 @@ def seat_double_sales(t: TableSet) -> DataFrame:
              F.sort_array(F.collect_list("ticket_id")).alias("ticket_ids"))
         .where(F.col("live_tickets") >= 2)
     )
+
+
+def showtime_occupancy(t: TableSet) -> DataFrame:
+    """Per showtime: seats in its room, seats paid (confirmed or used), seats on hold, occupancy.
+
+    Computed from the tickets and the room's actual seats, not from the stored counters,
+    which may be stale. occupancy_pct = paid * 100 / seats, null for a room without seats.
+    """
+    from marquee.operators.sales import seat_holds
+
+    in_room = (
+        seat_holds(t)
+        .join(t.showtimes.select("showtime_id", "room_id"), "showtime_id")
+        .join(t.seats.select("seat_id", "room_id"), ["seat_id", "room_id"])
+    )
+    holds = in_room.groupBy("showtime_id").agg(
+        F.count_if(F.col("status") == "BOOKED").alias("paid_seats"),
+        F.count_if(F.col("status") == "RESERVED").alias("held_seats"),
+    )
+    capacity = t.seats.groupBy("room_id").agg(F.count(F.lit(1)).alias("room_seats"))
+    return (
+        t.showtimes.select("showtime_id", "movie_id", "branch_id", "room_id", "start_time")
+        .join(capacity, "room_id", "left")
+        .join(holds, "showtime_id", "left")
+        .select(
+            "showtime_id", "movie_id", "branch_id", "start_time",
+            F.coalesce("room_seats", F.lit(0)).cast("long").alias("room_seats"),
+            F.coalesce("paid_seats", F.lit(0)).cast("long").alias("paid_seats"),
+            F.coalesce("held_seats", F.lit(0)).cast("long").alias("held_seats"),
+            F.when(F.col("room_seats") > 0,
+                   F.round(F.coalesce("paid_seats", F.lit(0)) * 100.0 / F.col("room_seats"), 2)
+                   ).alias("occupancy_pct"),
+        )
+    )

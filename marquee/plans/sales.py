@@ -270,3 +270,41 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined = t.requests.join(out.where(~out["valid"]).select("request_id", "missing_fields"), "request_id")
     write_table(quarantined, os.path.join(folder, "quarantine"))
     return out
+
+
+SHOWTIME_OCCUPANCY_SQL = """
+WITH live AS (
+  SELECT showtime_id, seat_id,
+         MIN(CASE WHEN status = 'RESERVED' THEN 1 ELSE 0 END) AS r
+  FROM tickets WHERE status IN ('RESERVED', 'CONFIRMED', 'USED') GROUP BY showtime_id, seat_id
+), held AS (
+  SELECT l.showtime_id, COUNT(*) FILTER (WHERE l.r = 0) AS paid, COUNT(*) FILTER (WHERE l.r = 1) AS held
+  FROM live l JOIN showtimes s ON s.showtime_id = l.showtime_id
+  JOIN seats se ON se.seat_id = l.seat_id AND se.room_id = s.room_id
+  GROUP BY l.showtime_id
+), cap AS (SELECT room_id, COUNT(*) AS n FROM seats GROUP BY room_id)
+SELECT s.showtime_id, s.movie_id, s.branch_id, s.start_time,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS room_seats,
+       CAST(COALESCE(h.paid, 0) AS BIGINT) AS paid_seats,
+       CAST(COALESCE(h.held, 0) AS BIGINT) AS held_seats,
+       CASE WHEN c.n > 0 THEN ROUND(COALESCE(h.paid, 0) * 100.0 / c.n, 2) END AS occupancy_pct
+FROM showtimes s LEFT JOIN cap c ON c.room_id = s.room_id LEFT JOIN held h ON h.showtime_id = s.showtime_id"""
+
+EXPIRED_HOLDS_SQL = """
+SELECT b.booking_id, b.showtime_id, b.created_at, b.expires_at FROM bookings b
+WHERE NOT EXISTS (
+  SELECT 1 FROM payments p WHERE p.booking_id = b.booking_id AND p.payment_status = 'SUCCESS'
+    AND p.paid_at <= b.created_at + INTERVAL 15 MINUTE)"""
+
+
+def showtime_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats paid and held per showtime against its room's actual seats."""
+    return audits.showtime_occupancy(_t(spark, data_dir))
+
+
+def expired_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that got no successful payment within 15 minutes (batch report)."""
+    from marquee.streaming.holds import expired_holds as report
+
+    t = _t(spark, data_dir)
+    return report(t.bookings, t.payments)
