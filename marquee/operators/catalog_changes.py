@@ -125,6 +125,9 @@ def import_catalog(t: TableSet, entity: str, rows: DataFrame) -> ChangeSet:
     """
     table = ENTITY_TABLES[entity]
     schema = SCHEMAS[table]
+    if "facilities" in rows.columns and not isinstance(rows.schema["facilities"].dataType, T.StringType):
+        # Facilities arrive as a list and are stored as JSON text.
+        rows = rows.withColumn("facilities", F.to_json("facilities"))
     for f in schema.fields:
         if f.name not in rows.columns:
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))

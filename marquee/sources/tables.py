@@ -171,6 +171,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 class TableSet:
     """The bundle of tables a job reads, loaded lazily and typed.
 
+    With ``fmt="jdbc"`` and ``options`` (url, user, ...) the tables are read from a database
+    table of the same name and cast to the declared schema.
+
     ``t.tickets`` or ``t["tickets"]`` returns the table; logs come without redelivered
     copies. ``overrides`` replaces a table by a DataFrame (new state from an earlier job,
     or rows a test builds). ``clean_logs=True`` declares the logs already deduplicated
@@ -179,20 +182,21 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None,
                  overrides: dict[str, DataFrame] | None = None, fmt: str = "parquet",
-                 clean_logs: bool = False):
+                 clean_logs: bool = False, options: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
         self.clean_logs = clean_logs
+        self.options = dict(options or {})
         self._tables: dict[str, DataFrame] = dict(overrides or {})
 
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, copies included."""
         if name in self._tables:
             return self._tables[name]
-        if self.data_dir is None:
+        if self.data_dir is None and self.fmt != "jdbc":
             raise KeyError(f"table {name!r} was neither given nor has a folder to read from")
-        return read_table(self.spark, self.data_dir, name, self.fmt)
+        return read_table(self.spark, self.data_dir, name, self.fmt, self.options)
 
     def has_copies(self, name: str) -> bool:
         """Whether the table may hold redelivered copies (logs not yet deduplicated)."""
@@ -215,7 +219,7 @@ class TableSet:
         """A copy whose given tables are replaced (used to chain bulk changes)."""
         merged = dict(self._tables)
         merged.update(tables)
-        return TableSet(self.spark, self.data_dir, merged, self.fmt, self.clean_logs)
+        return TableSet(self.spark, self.data_dir, merged, self.fmt, self.clean_logs, self.options)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)

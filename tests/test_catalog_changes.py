@@ -127,3 +127,20 @@ def test_reschedule_recomputes_end_and_flags_overlap(spark, mid_dir):
     new = cs.tables["showtimes"].where(F.col("showtime_id") == a["showtime_id"]).first()
     assert new["start_time"] == b["start_time"]
     assert new["end_time"] - new["start_time"] == a["end_time"] - a["start_time"]
+
+
+def test_room_import_defaults_and_facilities_json(spark, small_dir):
+    t = TableSet(spark, small_dir)
+    room = t.rooms.orderBy("room_id").first()
+    rows = spark.createDataFrame(
+        [("NEW-R", room["branch_id"], "Z9", "Phòng mới", ["3D", "Dolby"], "i1", T0),
+         ("NEW-S", room["branch_id"], room["room_code"], "Trùng mã", None, "i2", T0)],
+        "room_id string, branch_id string, room_code string, room_name string, facilities array<string>, "
+        "request_id string, request_ts timestamp",
+    )
+    cs = cc.import_catalog(t, "room", rows)
+    out = {r["request_id"]: r["reason"] for r in cs.outcomes.collect()}
+    assert out == {"i1": None, "i2": "DUPLICATE_KEY"}
+    new = cs.tables["rooms"].where(F.col("room_id") == "NEW-R").first()
+    assert (new["room_type"], new["screen_type"], new["status"]) == ("STANDARD", "2D", "ACTIVE")
+    assert new["facilities"] == '["3D","Dolby"]'
