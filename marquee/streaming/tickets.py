@@ -1,162 +1,129 @@
 """Live ticket commands: confirm, cancel and scan, applied in event order per ticket.
 
-Commands may arrive out of order (up to ``delay`` late, :data:`COMMAND_DELAY` by default). Each ticket's commands are kept
-in a small per-ticket state (``applyInPandasWithState`` keyed by ticket_number); whenever
-a command arrives, the ticket's whole command list is re-applied in
-``(request_ts, request_id)`` order from the snapshot status, and the outcome of every
-command of that ticket is emitted again. The live outcome table is the latest emitted row
-per request.
+Commands may arrive in any order. A streaming aggregation keyed by ticket_number keeps the
+ticket's distinct commands (``collect_set`` also drops redelivered copies); whenever a
+command for the ticket arrives, its whole command list is sorted by
+``(request_ts, request_id)`` and re-applied from the snapshot status by a SQL ``aggregate``
+fold, and the outcome of every command of that ticket is emitted again. Everything runs on
+the JVM. The live outcome table is the latest emitted row per request.
 
 Rules: confirm needs RESERVED; cancel needs RESERVED or CONFIRMED; a scan is ALREADY_USED
 on a used ticket, INVALID_STATUS unless CONFIRMED, TOO_EARLY before ``start - 30 min``;
-and any command after ``start + 30 min`` is TOO_LATE before the status checks. Once the
-watermark passes ``start + 30 min`` every further command is TOO_LATE, so the state is cut
-down to the final status.
+and any command after ``start + 30 min`` is TOO_LATE before the status checks. A blank
+ticket number is MISSING_FIELDS for confirm and cancel; an unknown one is NOT_FOUND.
+
+The aggregation keeps one row per ticket that received commands, for good; a ticket gets
+few commands, so the row stays small.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions.exprs import is_blank
-from marquee.session import ship_code
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.sinks import epoch_writer, latest_per_key, read_stream, run_to_end
+from marquee.streaming.sinks import latest_per_key, read_stream, run_to_end
 
-GATE = pd.Timedelta(minutes=30)
+GATE_MINUTES = 30
 TICKET_COMMANDS = ["CONFIRM_TICKET", "CANCEL_TICKET", "SCAN"]
-OUTCOME = (
-    "request_id string, command string, ticket_number string, accepted boolean, "
-    "reason string, old_status string, new_status string"
+OUTCOME_COLUMNS = ["request_id", "command", "ticket_number", "accepted", "reason", "old_status", "new_status"]
+OUTCOME_TYPE = (
+    "array<struct<request_id:string,command:string,accepted:boolean,reason:string,"
+    "old_status:string,new_status:string>>"
 )
-STATE = "status string, start_ms long, commands string, frozen boolean"
-
-
-def apply_commands(status: str, start: pd.Timestamp | None, commands: list[tuple]) -> tuple[list[tuple], str]:
-    """Outcomes of ``(request_ts, request_id, command)`` tuples applied in order; final status."""
-    out = []
-    for ts, rid, cmd in sorted(commands):
-        old = status
-        reason = None
-        if start is not None and ts > start + GATE:
-            reason = "TOO_LATE"
-        elif cmd == "CONFIRM_TICKET":
-            reason = None if status == "RESERVED" else "INVALID_STATUS"
-            status = "CONFIRMED" if reason is None else status
-        elif cmd == "CANCEL_TICKET":
-            reason = None if status in ("RESERVED", "CONFIRMED") else "INVALID_STATUS"
-            status = "CANCELLED" if reason is None else status
-        elif status == "USED":
-            reason = "ALREADY_USED"
-        elif status != "CONFIRMED":
-            reason = "INVALID_STATUS"
-        elif start is not None and ts < start - GATE:
-            reason = "TOO_EARLY"
-        else:
-            status = "USED"
-        out.append((rid, cmd, reason is None, reason, old, status))
-    return out, status
-
-
-def _naive(value) -> pd.Timestamp:
-    """A timestamp as naive UTC (Arrow hands session-zone values to pandas without a zone)."""
-    ts = pd.Timestamp(value)
-    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
-
-
-def _ticket(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    number = key[0]
-    if state.hasTimedOut:
-        status, start_ms, cmds, _ = state.get
-        start = None if start_ms is None else _naive(pd.Timestamp(start_ms, unit="ms"))
-        _, final = apply_commands(status, start, [(_naive(t), r, c) for t, r, c in json.loads(cmds)])
-        state.update((final, start_ms, "[]", True))
-        return
-    seen = {}
-    status = start_ms = None
-    frozen = False
-    if state.exists:
-        status, start_ms, cmds, frozen = state.get
-        seen = {r: (t, c) for t, r, c in json.loads(cmds)}
-    new = []
-    for pdf in pdfs:
-        if status is None and len(pdf):
-            status = pdf["snapshot_status"].iloc[0]
-            st = pdf["start_time"].iloc[0]
-            start_ms = None if pd.isna(st) else int(_naive(st).value // 1_000_000)
-        for rid, ts, cmd in zip(pdf["request_id"], pdf["request_ts"], pdf["command"]):
-            if rid not in seen:
-                seen[rid] = (_naive(ts).isoformat(), cmd)
-                new.append(rid)
-    start = None if start_ms is None else _naive(pd.Timestamp(start_ms, unit="ms"))
-    cmds = [(_naive(t), r, c) for r, (t, c) in seen.items()]
-    if frozen:
-        # Every command that can still arrive is TOO_LATE; the status no longer moves.
-        outcomes = [(r, c, False, "TOO_LATE", status, status) for t, r, c in cmds]
-        state.update((status, start_ms, "[]", True))
-    else:
-        outcomes, _ = apply_commands(status, start, cmds)
-        state.update((status, start_ms, json.dumps([(t, r, c) for r, (t, c) in seen.items()]), False))
-        if start_ms is not None:
-            state.setTimeoutTimestamp(max(start_ms + int(GATE.total_seconds() * 1000) + 1,
-                                          state.getCurrentWatermarkMs() + 1))
-    if outcomes:
-        yield pd.DataFrame(outcomes, columns=["request_id", "command", "accepted", "reason",
-                                              "old_status", "new_status"]).assign(ticket_number=number)[
-            ["request_id", "command", "ticket_number", "accepted", "reason", "old_status", "new_status"]
-        ]
-
-
-#: Allowed lateness of commands. The log runs up to about three and a half days late.
-COMMAND_DELAY = "4 days"
-
-
-def ticket_outcomes(commands: DataFrame, tickets: DataFrame, showtimes: DataFrame,
-                    delay: str = COMMAND_DELAY) -> DataFrame:
-    """The streaming plan: outcomes of ticket commands, re-emitted as late commands arrive."""
-    cmds = (
-        commands.where(F.col("command").isin(*TICKET_COMMANDS))
-        .withWatermark("request_ts", delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .select("request_id", "request_ts", "command", "ticket_number")
+
+
+def _gate() -> Column:
+    return F.make_interval(mins=F.lit(GATE_MINUTES))
+
+
+def apply_in_order(commands: Column, status: Column, start: Column) -> Column:
+    """Outcomes of a ticket's commands (structs of request_ts, request_id, command) in order."""
+    init = F.struct(status.alias("status"), F.array().cast(OUTCOME_TYPE).alias("out"))
+
+    def step(acc, c):
+        s = acc["status"]
+        late = start.isNotNull() & (c["request_ts"] > start + _gate())
+        early = start.isNotNull() & (c["request_ts"] < start - _gate())
+        cmd = c["command"]
+        reason = (
+            F.when(late, F.lit("TOO_LATE"))
+            .when((cmd == "CONFIRM_TICKET") & (s != "RESERVED"), F.lit("INVALID_STATUS"))
+            .when((cmd == "CANCEL_TICKET") & ~s.isin("RESERVED", "CONFIRMED"), F.lit("INVALID_STATUS"))
+            .when((cmd == "SCAN") & (s == "USED"), F.lit("ALREADY_USED"))
+            .when((cmd == "SCAN") & (s != "CONFIRMED"), F.lit("INVALID_STATUS"))
+            .when((cmd == "SCAN") & early, F.lit("TOO_EARLY"))
+        )
+        target = (
+            F.when(cmd == "CONFIRM_TICKET", F.lit("CONFIRMED"))
+            .when(cmd == "CANCEL_TICKET", F.lit("CANCELLED"))
+            .otherwise(F.lit("USED"))
+        )
+        new = F.when(reason.isNull(), target).otherwise(s)
+        outcome = F.struct(
+            c["request_id"].alias("request_id"), cmd.alias("command"), reason.isNull().alias("accepted"),
+            reason.alias("reason"), s.alias("old_status"), new.alias("new_status"),
+        )
+        return F.struct(new.alias("status"), F.array_append(acc["out"], outcome).alias("out"))
+
+    return F.aggregate(F.sort_array(commands), init, step)["out"]
+
+
+def ticket_outcomes(commands: DataFrame, tickets: DataFrame, showtimes: DataFrame) -> DataFrame:
+    """The streaming plan: per ticket touched, the array of current outcomes of its commands."""
+    cmds = commands.where(F.col("command").isin(*TICKET_COMMANDS)).select(
+        "request_id", "request_ts", "command", "ticket_number"
     )
     known = tickets.select("ticket_number", F.col("status").alias("snapshot_status"), "showtime_id").join(
         showtimes.select("showtime_id", "start_time"), "showtime_id", "left"
     ).drop("showtime_id")
     j = cmds.join(known, "ticket_number", "left")
     found = F.col("snapshot_status").isNotNull() & ~is_blank("ticket_number")
-    missing_reason = F.when(is_blank("ticket_number") & (F.col("command") != "SCAN"), F.lit("MISSING_FIELDS")) \
+    per_ticket = j.where(found).groupBy("ticket_number").agg(
+        F.collect_set(F.struct("request_ts", "request_id", "command")).alias("cmds"),
+        F.first("snapshot_status").alias("snapshot_status"),
+        F.first("start_time").alias("start_time"),
+    ).select(
+        "ticket_number",
+        apply_in_order(F.col("cmds"), F.col("snapshot_status"), F.col("start_time")).alias("outcomes"),
+    )
+    missing = F.when(is_blank("ticket_number") & (F.col("command") != "SCAN"), F.lit("MISSING_FIELDS")) \
         .otherwise(F.lit("NOT_FOUND"))
     unknown = j.where(~found).select(
-        "request_id", "command", "ticket_number", F.lit(False).alias("accepted"),
-        missing_reason.alias("reason"), F.lit(None).cast("string").alias("old_status"),
-        F.lit(None).cast("string").alias("new_status"),
+        F.array(F.struct(
+            F.col("request_id").alias("request_id"), F.col("command").alias("command"),
+            F.lit(False).alias("accepted"), missing.alias("reason"),
+            F.lit(None).cast("string").alias("old_status"), F.lit(None).cast("string").alias("new_status"),
+        )).alias("outcomes"),
+        F.col("ticket_number").alias("ticket_number"),
     )
-    ship_code(commands.sparkSession)
-    decided = j.where(found).groupBy("ticket_number").applyInPandasWithState(
-        _ticket, OUTCOME, STATE, "update", GroupStateTimeout.EventTimeTimeout
+    return per_ticket.unionByName(unknown)
+
+
+def _outcome_rows(batch: DataFrame) -> DataFrame:
+    return batch.select("ticket_number", F.explode("outcomes").alias("o")).select(
+        "o.request_id", "o.command", "ticket_number", "o.accepted", "o.reason", "o.old_status", "o.new_status"
     )
-    return decided.unionByName(unknown)
 
 
 def stream_ticket_lifecycle(spark: SparkSession, source: str, tickets: DataFrame,
                             showtimes: DataFrame, sink: str, checkpoint: str,
-                            delay: str = COMMAND_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run over every command file now in ``source``; return one outcome per command."""
     commands = read_stream(spark, source, SCHEMAS["requests"], max_files_per_trigger)
-    out = ticket_outcomes(commands, tickets, showtimes, delay)
+    out = ticket_outcomes(commands, tickets, showtimes)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        _outcome_rows(batch).withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append") \
+            .partitionBy("epoch").parquet(sink)
+
     query = (
         out.writeStream.outputMode("update")
-        .foreachBatch(epoch_writer(sink))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    return latest_per_key(spark, sink, ["request_id"])
+    return latest_per_key(spark, sink, ["request_id"]).select(*OUTCOME_COLUMNS)
