@@ -18,18 +18,16 @@ seat wanted by a third of all requests is still spread over many tasks:
 Both rules look only at final decisions, so each round is exact, and each round decides
 at least the earliest undecided request of every showtime. Requests still undecided after
 ``max_rounds`` (long alternating chains) are folded in request order per showtime by
-:func:`_fold_showtime` (``applyInPandas``) together with the accepted ones.
+:func:`_fold_showtime`, a SQL ``aggregate``, together with the accepted ones.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, seat_price, surrogate_key
 from marquee.operators.changes import ChangeSet, _reason, commands
-from marquee.session import ship_code
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
 HOLD_MINUTES = 15
@@ -39,17 +37,25 @@ def _hold():
     return F.make_interval(mins=F.lit(HOLD_MINUTES))
 
 
-def _fold_showtime(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["request_ts", "request_id"], kind="mergesort")
-    taken: set = set()
-    flags = []
-    for seats in pdf["seats"].tolist():
-        seats = list(seats)
-        free = not any(s in taken for s in seats)
-        if free:
-            taken.update(seats)
-        flags.append(free)
-    return pd.DataFrame({"request_id": pdf["request_id"].tolist(), "accepted": flags})
+TAKEN_TYPE = "array<bigint>"
+VERDICT_TYPE = "array<struct<request_id:string,accepted:boolean>>"
+
+
+def _fold_showtime(requests: F.Column) -> F.Column:
+    """Accept each request (in order) unless one of its seats was taken before it.
+
+    ``requests`` is an array of (request_ts, request_id, seats) structs, folded by a SQL
+    ``aggregate`` whose state is the seats taken so far and the verdicts.
+    """
+    init = F.struct(F.array().cast(TAKEN_TYPE).alias("taken"), F.array().cast(VERDICT_TYPE).alias("out"))
+
+    def step(acc, r):
+        clash = F.arrays_overlap(acc["taken"], r["seats"])
+        taken = F.when(clash, acc["taken"]).otherwise(F.concat(acc["taken"], r["seats"]))
+        verdict = F.struct(r["request_id"].alias("request_id"), (~clash).alias("accepted"))
+        return F.struct(taken.alias("taken"), F.array_append(acc["out"], verdict).alias("out"))
+
+    return F.aggregate(F.sort_array(requests), init, step)["out"]
 
 
 def resolve_seat_competition(cands: DataFrame, max_rounds: int = 8) -> DataFrame:
@@ -79,9 +85,10 @@ def resolve_seat_competition(cands: DataFrame, max_rounds: int = 8) -> DataFrame
         decided = decided.unionByName(verdicts).checkpoint()
         if decided.count() == total:
             return decided
-    ship_code(cands.sparkSession)
     rest = cands.join(decided.where(~F.col("accepted")), "request_id", "left_anti")
-    folded = rest.groupBy("showtime_id").applyInPandas(_fold_showtime, "request_id string, accepted boolean")
+    folded = rest.groupBy("showtime_id").agg(
+        _fold_showtime(F.collect_list(F.struct("request_ts", "request_id", "seats"))).alias("v")
+    ).select(F.explode("v").alias("v")).select("v.request_id", "v.accepted")
     return decided.where(F.col("accepted")).unionByName(
         folded.join(decided.where(F.col("accepted")), "request_id", "left_anti")
     ).unionByName(decided.where(~F.col("accepted")))

@@ -13,8 +13,8 @@ Plan:
 2. The survivors compete only with each other. Within a room, requests whose intervals do
    not chain into each other cannot interact, so each room's survivors are cut into
    overlap components with two running window aggregates (sorted by start). Each component
-   is folded in request order by :func:`_fold_component` through ``applyInPandas``; a
-   component is one run of mutually overlapping requests, not a whole room.
+   is folded in request order by :func:`_fold_component`, a SQL ``aggregate`` over the
+   component's requests; a component is one run of chained overlaps, not a whole room.
 3. Requests of different rooms interact only through a repeated showtime id. When the
    survivors repeat no id, one fold is exact. Otherwise requests blocked by an earlier
    accepted duplicate are taken out and the fold repeats until the blocked set is stable.
@@ -22,36 +22,34 @@ Plan:
 
 from __future__ import annotations
 
-import bisect
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import is_blank, is_missing_amount, parse_start_time, request_order
 from marquee.operators.changes import ChangeSet, _reason, commands
 from marquee.operators.schedule import overlapping_pairs
-from marquee.session import ship_code
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
-FOLD_SCHEMA = "request_id string, accepted boolean"
+ACCEPTED_TYPE = "array<struct<start:timestamp,end:timestamp>>"
+VERDICT_TYPE = "array<struct<request_id:string,accepted:boolean>>"
+
+
+def _fold_component(requests: F.Column) -> F.Column:
+    """Accept each request (in order) unless it overlaps one accepted before it.
 
+    ``requests`` is an array of (request_ts, request_id, start, end) structs; the fold is a
+    SQL ``aggregate`` whose state holds the accepted intervals and the verdicts so far.
+    """
+    init = F.struct(F.array().cast(ACCEPTED_TYPE).alias("kept"), F.array().cast(VERDICT_TYPE).alias("out"))
+
+    def step(acc, r):
+        clash = F.exists(acc["kept"], lambda k: (k["start"] < r["end"]) & (k["end"] > r["start"]))
+        kept = F.when(clash, acc["kept"]).otherwise(
+            F.array_append(acc["kept"], F.struct(r["start"].alias("start"), r["end"].alias("end"))))
+        verdict = F.struct(r["request_id"].alias("request_id"), (~clash).alias("accepted"))
+        return F.struct(kept.alias("kept"), F.array_append(acc["out"], verdict).alias("out"))
 
-def _fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Accept each request of one overlap component unless it overlaps one accepted before it."""
-    pdf = pdf.sort_values(["request_ts", "request_id"], kind="mergesort")
-    starts: list = []
-    ends: list = []
-    flags = []
-    for s, e in zip(pdf["start"].tolist(), pdf["end"].tolist()):
-        i = bisect.bisect_left(starts, e)
-        clash = i > 0 and ends[i - 1] > s
-        if not clash:
-            j = bisect.bisect_left(starts, s)
-            starts.insert(j, s)
-            ends.insert(j, e)
-        flags.append(not clash)
-    return pd.DataFrame({"request_id": pdf["request_id"].tolist(), "accepted": flags})
+    return F.aggregate(F.sort_array(requests), init, step)["out"]
 
 
 def fold_room_requests(cands: DataFrame) -> DataFrame:
@@ -60,16 +58,16 @@ def fold_room_requests(cands: DataFrame) -> DataFrame:
     Components: sorted by start within the room, a request opens a new component when it
     starts at or after the latest end seen before it.
     """
-    ship_code(cands.sparkSession)
     w = Window.partitionBy("room_id").orderBy("start", "request_ts", "request_id")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prev_end.isNull() | (F.col("start") >= prev_end), 1).otherwise(0)
     comps = cands.withColumn("_open", opens).withColumn(
         "_comp", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return comps.select("room_id", "_comp", "request_id", "request_ts", "start", "end").groupBy(
-        "room_id", "_comp"
-    ).applyInPandas(_fold_component, FOLD_SCHEMA)
+    folded = comps.groupBy("room_id", "_comp").agg(
+        _fold_component(F.collect_list(F.struct("request_ts", "request_id", "start", "end"))).alias("v")
+    )
+    return folded.select(F.explode("v").alias("v")).select("v.request_id", "v.accepted")
 
 
 def _accepted_set(cands: DataFrame, spark, max_rounds: int) -> DataFrame:
