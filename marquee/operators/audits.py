@@ -73,14 +73,24 @@ def payment_anomalies(t: TableSet) -> DataFrame:
 
 
 def seat_double_sales(t: TableSet) -> DataFrame:
-    """(showtime, seat) pairs held by two or more live tickets."""
-    return (
-        t.tickets.where(F.col("status").isin(*LIVE_TICKET_STATUSES))
-        .groupBy("showtime_id", "seat_id")
-        .agg(F.count(F.lit(1)).alias("live_tickets"),
-             F.sort_array(F.collect_list("ticket_id")).alias("ticket_ids"))
+    """(showtime, seat) pairs held by two or more live tickets.
+
+    Live tickets are first counted per seat (a partial aggregate: one small row per seat
+    and task crosses the shuffle); ticket ids are gathered only for the seats that fail.
+    """
+    live = t.tickets.where(F.col("status").isin(*LIVE_TICKET_STATUSES)).select(
+        "showtime_id", "seat_id", "ticket_id"
+    )
+    doubled = (
+        live.groupBy("showtime_id", "seat_id")
+        .agg(F.count(F.lit(1)).alias("live_tickets"))
         .where(F.col("live_tickets") >= 2)
     )
+    ids = live.join(doubled.select("showtime_id", "seat_id"), ["showtime_id", "seat_id"], "left_semi") \
+        .groupBy("showtime_id", "seat_id").agg(F.sort_array(F.collect_list("ticket_id")).alias("ticket_ids"))
+    return doubled.join(ids, ["showtime_id", "seat_id"]).select(
+        "showtime_id", "seat_id", "live_tickets", "ticket_ids"
+    )
 
 
 def showtime_occupancy(t: TableSet) -> DataFrame:

@@ -189,3 +189,17 @@ def test_candidates_against_schedule(spark):
     ], "room_id string, showtime_id string, start_time timestamp, end_time timestamp")
     clash = sorted(r["showtime_id_a"] for r in schedule.showtime_conflicts(t, cands).collect())
     assert clash == ["C2", "C3", "C4"]
+
+
+def test_double_sale_lists_only_offending_seats(spark):
+    t = tables(spark, tickets=[
+        {"ticket_id": 3, "showtime_id": "S1", "seat_id": 1, "status": "USED"},
+        {"ticket_id": 1, "showtime_id": "S1", "seat_id": 1, "status": "RESERVED"},
+        {"ticket_id": 2, "showtime_id": "S1", "seat_id": 1, "status": "CANCELLED"},
+        {"ticket_id": 4, "showtime_id": "S1", "seat_id": 2, "status": "CONFIRMED"},
+        {"ticket_id": 5, "showtime_id": "S2", "seat_id": 1, "status": "CONFIRMED"},
+    ])
+    from marquee.operators import audits
+
+    got = [tuple(r) for r in audits.seat_double_sales(t).collect()]
+    assert got == [("S1", 1, 2, [1, 3])]
