@@ -59,16 +59,25 @@ def _fold_showtime(pdf: pd.DataFrame) -> pd.DataFrame:
                 for r in rows if r["kind"] == "B"}
     tickets = {r["ticket_number"]: {"booking": r["booking_id"], "seat": r["seat_id"], "status": r["status"]}
                for r in rows if r["kind"] == "T"}
+    by_booking: dict = {}
+    live_on_seat: dict = {}
+    for number, t in tickets.items():
+        by_booking.setdefault(t["booking"], []).append(number)
+        if t["status"] in LIVE_TICKET_STATUSES:
+            live_on_seat[t["seat"]] = live_on_seat.get(t["seat"], 0) + 1
     out = []
 
     def emit(kind, rid, cmd, ok, reason, entity=None, status=None, at=None, actor=None, detail=None):
         out.append((kind, rid, cmd, ok, reason, entity, status, at, actor, detail))
 
     def held(seat):
-        return any(t["seat"] == seat and t["status"] in LIVE_TICKET_STATUSES for t in tickets.values())
+        return live_on_seat.get(seat, 0) > 0
 
     def set_ticket(number, status, at, rid, actor=None):
-        tickets[number]["status"] = status
+        t = tickets[number]
+        was_live, now_live = t["status"] in LIVE_TICKET_STATUSES, status in LIVE_TICKET_STATUSES
+        live_on_seat[t["seat"]] = live_on_seat.get(t["seat"], 0) + int(now_live) - int(was_live)
+        t["status"] = status
         emit("ticket", rid, None, None, None, number, status, at, actor)
 
     start = None if show is None else show["start_time"]
@@ -93,7 +102,10 @@ def _fold_showtime(pdf: pd.DataFrame) -> pd.DataFrame:
                 emit("booking", rid, cmd, None, None, bid, "PENDING", ts, None,
                      json.dumps({"seats": [int(s) for s in seats]}))
                 for s in seats:
-                    tickets[f"TICKET-{rid}-{s}"] = {"booking": bid, "seat": s, "status": "RESERVED"}
+                    number = f"TICKET-{rid}-{s}"
+                    tickets[number] = {"booking": bid, "seat": s, "status": "RESERVED"}
+                    by_booking.setdefault(bid, []).append(number)
+                    live_on_seat[s] = live_on_seat.get(s, 0) + 1
         elif cmd in ("PAY", "CANCEL_BOOKING"):
             bid = c["booking_id"]
             b = bookings.get(bid)
@@ -111,7 +123,7 @@ def _fold_showtime(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 new = "CONFIRMED" if cmd == "PAY" else "CANCELLED"
                 b["status"] = new
-                mine = [n for n, t in tickets.items() if t["booking"] == bid]
+                mine = by_booking.get(bid, [])
                 emit("booking", rid, cmd, None, None, bid, new, ts, None,
                      json.dumps({"tickets": len(mine), "late": bool(ts > b["expires"])}))
                 for n in mine:
