@@ -102,7 +102,7 @@ def showtime_occupancy(t: TableSet) -> DataFrame:
     from marquee.operators.sales import seat_holds
 
     in_room = (
-        seat_holds(t)
+        seat_holds(t, with_lock=False)
         .join(t.showtimes.select("showtime_id", "room_id"), "showtime_id")
         .join(t.seats.select("seat_id", "room_id"), ["seat_id", "room_id"])
     )

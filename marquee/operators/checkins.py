@@ -247,7 +247,7 @@ def ticket_dossier(t: TableSet, keys: DataFrame | None = None) -> DataFrame:
         "seat_id", F.col("room_id").alias("_sr"), "seat_row", F.col("seat_number").alias("seat_no"),
         "type_name",
     )
-    holds = seat_holds(t).select("showtime_id", "seat_id", F.col("status").alias("_hold"))
+    holds = seat_holds(t, with_lock=False).select("showtime_id", "seat_id", F.col("status").alias("_hold"))
     hist = _history_arrays(t.raw("checkin_history"))
     j = (
         tk.select("ticket_id", "ticket_number", "status", "showtime_id", "seat_id")

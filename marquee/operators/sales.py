@@ -14,12 +14,13 @@ from marquee.functions.exprs import LIVE_TICKET_STATUSES, contains_ci, seat_pric
 from marquee.sources.tables import TableSet
 
 
-def seat_holds(t: TableSet, tickets: DataFrame | None = None) -> DataFrame:
+def seat_holds(t: TableSet, tickets: DataFrame | None = None, with_lock: bool = True) -> DataFrame:
     """Per (showtime_id, seat_id) held by a live ticket: status, booking_id, locked_until.
 
     The holding ticket is a confirmed or used one if any, else a reserved one; among
     several, the smallest booking_id. The minimum of a (rank, booking_id) struct is a
-    plain aggregate, so hot seats are combined map-side.
+    plain aggregate, so hot seats are combined map-side. ``with_lock=False`` skips the
+    bookings join that only supplies ``locked_until``.
     """
     tk = tickets if tickets is not None else t.tickets
     live = tk.where(F.col("status").isin(*LIVE_TICKET_STATUSES)).select(
@@ -34,6 +35,8 @@ def seat_holds(t: TableSet, tickets: DataFrame | None = None) -> DataFrame:
         F.when(F.col("h.rank") == 0, F.lit("BOOKED")).otherwise(F.lit("RESERVED")).alias("status"),
         F.col("h.booking_id").alias("booking_id"),
     )
+    if not with_lock:
+        return holds
     expiry = t.bookings.select("booking_id", F.col("expires_at").alias("_exp"))
     return holds.join(expiry, "booking_id", "left").select(
         "showtime_id", "seat_id", "status", "booking_id",
