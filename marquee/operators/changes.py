@@ -28,8 +28,8 @@ class ChangeSet:
     """Outcomes of a batch of requests and the state it leaves behind.
 
     ``tables`` holds whole new versions of changed tables; ``appends`` holds rows to add
-    to insert-only tables (payments, histories); ``seat_changes`` holds the new state of
-    every seat-inventory row the batch touched.
+    to insert-only tables (payments, histories) and, under ``showtime_seats``, the new
+    state of every seat-inventory row the batch touched.
     """
 
     outcomes: DataFrame
