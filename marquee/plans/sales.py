@@ -213,11 +213,9 @@ def booking_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested booking documents, also written as one JSON document per booking."""
     t = _t(spark, data_dir)
-    folder = run_folder(spark, "booking_documents")
     docs = sales.booking_documents(t)
-    write_table(docs, os.path.join(folder, "documents"))
-    export_json(spark.read.parquet(os.path.join(folder, "documents")), os.path.join(folder, "json"))
-    return spark.read.parquet(os.path.join(folder, "documents"))
+    export_json(docs, os.path.join(run_folder(spark, "booking_documents"), "json"))
+    return docs
 
 
 def customer_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
