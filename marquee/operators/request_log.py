@@ -10,8 +10,9 @@ partitioned exactly:
 * Every other command touches the state of exactly one showtime: its bookings, tickets,
   seat holds and counters. Commands are keyed by that showtime (booking ids and ticket
   numbers are resolved, including those a BOOK request of the same log creates), shuffled
-  together with the showtime's state, and each showtime is folded in
-  ``(request_ts, request_id)`` order by :func:`_fold_showtime` (``applyInPandas``).
+  together with the showtime's state (its bookings and tickets as maps), and each
+  showtime's commands are folded in ``(request_ts, request_id)`` order by
+  :func:`fold_showtime`, a SQL ``aggregate`` that runs on the JVM.
 
 The rules and refusal reasons are those of the single-command jobs. New ids follow the
 booking job: booking ``BK-<request_id>``, ticket ``TICKET-<request_id>-<seat_id>``.
@@ -20,165 +21,135 @@ booking job: booking ``BK-<request_id>``, ticket ``TICKET-<request_id>-<seat_id>
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import LIVE_TICKET_STATUSES, surrogate_key
 from marquee.operators.changes import ChangeSet
 from marquee.operators.scheduling import schedule_showtimes
-from marquee.session import ship_code
 from marquee.sources.tables import TableSet
 
 GATE = dt.timedelta(minutes=30)
 HOLD = dt.timedelta(minutes=15)
-OUT = (
-    "kind string, request_id string, command string, accepted boolean, reason string, "
-    "entity_id string, status string, at timestamp, actor string, detail string"
+
+
+BOOKING_STATE = "map<string,struct<status:string,expires:timestamp>>"
+TICKET_STATE = "map<string,struct<booking:string,seat:bigint,status:string>>"
+EVENTS = (
+    "array<struct<kind:string,request_id:string,command:string,accepted:boolean,reason:string,"
+    "entity_id:string,status:string,at:timestamp,actor:string,detail:string>>"
 )
-STATE_COLS = [
-    "kind", "showtime_id", "request_id", "request_ts", "command", "booking_id", "ticket_number",
-    "ticket_id", "seat_id", "status", "start_time", "base_price", "exists_from", "price_multiplier",
-    "expires_at", "total_amount", "final_amount", "paid_amount", "payment_method", "seat_ids",
-    "customer_email", "action_by",
-]
 
 
-def _blank(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v)) or v == ""
+def _event(kind, rid, cmd, ok, reason, entity, status, at, actor, detail) -> F.Column:
+    def lit_or(v, kind_):
+        return v if isinstance(v, F.Column) else F.lit(v).cast(kind_)
+    return F.struct(
+        lit_or(kind, "string").alias("kind"), lit_or(rid, "string").alias("request_id"),
+        lit_or(cmd, "string").alias("command"), lit_or(ok, "boolean").alias("accepted"),
+        lit_or(reason, "string").alias("reason"), lit_or(entity, "string").alias("entity_id"),
+        lit_or(status, "string").alias("status"), lit_or(at, "timestamp").alias("at"),
+        lit_or(actor, "string").alias("actor"), lit_or(detail, "string").alias("detail"),
+    )
+
 
+def _blank_col(c: F.Column) -> F.Column:
+    return c.isNull() | (c.cast("string") == "")
 
-def _fold_showtime(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one showtime's commands in order to its bookings, tickets and seats."""
-    rows = pdf.to_dict("records")
-    show = next((r for r in rows if r["kind"] == "S"), None)
-    prices = {r["seat_id"]: r["price_multiplier"] for r in rows if r["kind"] == "E"}
-    bookings = {r["booking_id"]: {"status": r["status"], "expires": r["expires_at"]}
-                for r in rows if r["kind"] == "B"}
-    tickets = {r["ticket_number"]: {"booking": r["booking_id"], "seat": r["seat_id"], "status": r["status"]}
-               for r in rows if r["kind"] == "T"}
-    by_booking: dict = {}
-    live_on_seat: dict = {}
-    for number, t in tickets.items():
-        by_booking.setdefault(t["booking"], []).append(number)
-        if t["status"] in LIVE_TICKET_STATUSES:
-            live_on_seat[t["seat"]] = live_on_seat.get(t["seat"], 0) + 1
-    out = []
 
-    def emit(kind, rid, cmd, ok, reason, entity=None, status=None, at=None, actor=None, detail=None):
-        out.append((kind, rid, cmd, ok, reason, entity, status, at, actor, detail))
+def fold_showtime(cmds: F.Column, bookings: F.Column, tickets: F.Column, room_seats: F.Column,
+                  show_exists: F.Column, exists_from: F.Column, start: F.Column) -> F.Column:
+    """Events of one showtime's commands applied in order (a SQL ``aggregate``).
 
-    def held(seat):
-        return live_on_seat.get(seat, 0) > 0
+    The state is the showtime's bookings and tickets as maps; each command yields its
+    outcome and, when accepted, the booking, ticket, history and check-in events that
+    :func:`_new_tables` turns into new tables.
+    """
+    live = list(LIVE_TICKET_STATUSES)
+    gate = F.make_interval(mins=F.lit(int(GATE.total_seconds() // 60)))
+    hold = F.make_interval(mins=F.lit(int(HOLD.total_seconds() // 60)))
+    init = F.struct(bookings.alias("b"), tickets.alias("t"), F.array().cast(EVENTS).alias("out"))
 
-    def set_ticket(number, status, at, rid, actor=None):
-        t = tickets[number]
-        was_live, now_live = t["status"] in LIVE_TICKET_STATUSES, status in LIVE_TICKET_STATUSES
-        live_on_seat[t["seat"]] = live_on_seat.get(t["seat"], 0) + int(now_live) - int(was_live)
-        t["status"] = status
-        emit("ticket", rid, None, None, None, number, status, at, actor)
+    def step(acc, c):
+        B, T = acc["b"], acc["t"]
+        cmd, ts, rid = c["command"], c["request_ts"], c["request_id"]
+        seats = F.array_distinct(F.coalesce(c["seat_ids"], F.array().cast("array<bigint>")))
+        book_reason = (
+            F.when(_blank_col(c["customer_email"]) | (F.size(seats) == 0), F.lit("MISSING_FIELDS"))
+            .when(~show_exists | (exists_from.isNotNull() & (ts < exists_from)), F.lit("SHOWTIME_NOT_FOUND"))
+            .when(~F.forall(seats, lambda x: F.array_contains(room_seats, x)), F.lit("INVALID_SEATS"))
+            .when(F.exists(F.map_values(T), lambda v: F.array_contains(seats, v["seat"]) & v["status"].isin(*live)),
+                  F.lit("SEATS_UNAVAILABLE"))
+        )
+        bid = c["booking_id"]
+        b = F.when(~_blank_col(bid), F.try_element_at(B, bid))
+        is_pay = cmd == "PAY"
+        pay_reason = (
+            F.when(_blank_col(bid) | (is_pay & (_blank_col(c["payment_method"]) | c["paid_amount"].isNull()
+                                                | (c["paid_amount"] == 0))), F.lit("MISSING_FIELDS"))
+            .when(b.isNull(), F.lit("BOOKING_NOT_FOUND"))
+            .when(is_pay & (b["status"] != "PENDING"), F.lit("NOT_PENDING"))
+            .when(is_pay & ~show_exists, F.lit("SHOWTIME_NOT_FOUND"))
+            .when(~is_pay & (b["status"] == "CANCELLED"), F.lit("ALREADY_CANCELLED"))
+        )
+        num = c["ticket_number"]
+        tk = F.when(~_blank_col(num), F.try_element_at(T, num))
+        ts_ = tk["status"]
+        ticket_reason = (
+            F.when(_blank_col(num) & (cmd != "SCAN"), F.lit("MISSING_FIELDS"))
+            .when(tk.isNull(), F.lit("NOT_FOUND"))
+            .when((cmd == "CONFIRM_TICKET") & (ts_ != "RESERVED"), F.lit("INVALID_STATUS"))
+            .when((cmd == "CANCEL_TICKET") & ~ts_.isin("RESERVED", "CONFIRMED"), F.lit("INVALID_STATUS"))
+            .when((cmd == "SCAN") & (ts_ == "USED"), F.lit("ALREADY_USED"))
+            .when((cmd == "SCAN") & (ts_ != "CONFIRMED"), F.lit("INVALID_STATUS"))
+            .when((cmd == "SCAN") & start.isNotNull() & (ts < start - gate), F.lit("TOO_EARLY"))
+            .when((cmd == "SCAN") & start.isNotNull() & (ts > start + gate), F.lit("TOO_LATE"))
+        )
+        is_book = cmd == "BOOK"
+        is_bk = cmd.isin("PAY", "CANCEL_BOOKING")
+        reason = F.when(is_book, book_reason).when(is_bk, pay_reason).otherwise(ticket_reason)
+        ok = reason.isNull()
 
-    start = None if show is None else show["start_time"]
-    cmds = sorted((r for r in rows if r["kind"] == "C"), key=lambda r: (r["request_ts"], r["request_id"]))
-    for c in cmds:
-        rid, ts, cmd = c["request_id"], c["request_ts"], c["command"]
-        reason = None
-        if cmd == "BOOK":
-            seats = list(dict.fromkeys(c["seat_ids"] if c["seat_ids"] is not None else []))
-            if _blank(c["customer_email"]) or not seats:
-                reason = "MISSING_FIELDS"
-            elif show is None or (show["exists_from"] is not None and not pd.isna(show["exists_from"])
-                                  and ts < show["exists_from"]):
-                reason = "SHOWTIME_NOT_FOUND"
-            elif any(s not in prices for s in seats):
-                reason = "INVALID_SEATS"
-            elif any(held(s) for s in seats):
-                reason = "SEATS_UNAVAILABLE"
-            else:
-                bid = "BK-" + rid
-                bookings[bid] = {"status": "PENDING", "expires": ts + HOLD}
-                emit("booking", rid, cmd, None, None, bid, "PENDING", ts, None,
-                     json.dumps({"seats": [int(s) for s in seats]}))
-                for s in seats:
-                    number = f"TICKET-{rid}-{s}"
-                    tickets[number] = {"booking": bid, "seat": s, "status": "RESERVED"}
-                    by_booking.setdefault(bid, []).append(number)
-                    live_on_seat[s] = live_on_seat.get(s, 0) + 1
-        elif cmd in ("PAY", "CANCEL_BOOKING"):
-            bid = c["booking_id"]
-            b = bookings.get(bid)
-            if _blank(bid) or (cmd == "PAY" and (_blank(c["payment_method"]) or _blank(c["paid_amount"])
-                                                 or c["paid_amount"] == 0)):
-                reason = "MISSING_FIELDS"
-            elif b is None:
-                reason = "BOOKING_NOT_FOUND"
-            elif cmd == "PAY" and b["status"] != "PENDING":
-                reason = "NOT_PENDING"
-            elif cmd == "PAY" and show is None:
-                reason = "SHOWTIME_NOT_FOUND"
-            elif cmd == "CANCEL_BOOKING" and b["status"] == "CANCELLED":
-                reason = "ALREADY_CANCELLED"
-            else:
-                new = "CONFIRMED" if cmd == "PAY" else "CANCELLED"
-                b["status"] = new
-                mine = by_booking.get(bid, [])
-                emit("booking", rid, cmd, None, None, bid, new, ts, None,
-                     json.dumps({"tickets": len(mine), "late": bool(ts > b["expires"])}))
-                for n in mine:
-                    set_ticket(n, new, ts, rid)
-        else:
-            number = c["ticket_number"]
-            t = tickets.get(number) if not _blank(number) else None
-            if _blank(number) and cmd != "SCAN":
-                reason = "MISSING_FIELDS"
-            elif t is None:
-                reason = "NOT_FOUND"
-            elif cmd == "CONFIRM_TICKET":
-                reason = None if t["status"] == "RESERVED" else "INVALID_STATUS"
-                if reason is None:
-                    emit("history", rid, cmd, None, None, number, "CONFIRMED", ts, c["action_by"], t["status"])
-                    set_ticket(number, "CONFIRMED", ts, rid)
-            elif cmd == "CANCEL_TICKET":
-                reason = None if t["status"] in ("RESERVED", "CONFIRMED") else "INVALID_STATUS"
-                if reason is None:
-                    emit("history", rid, cmd, None, None, number, "CANCELLED", ts, c["action_by"], t["status"])
-                    set_ticket(number, "CANCELLED", ts, rid)
-            elif t["status"] == "USED":
-                reason = "ALREADY_USED"
-            elif t["status"] != "CONFIRMED":
-                reason = "INVALID_STATUS"
-            elif start is not None and ts < start - GATE:
-                reason = "TOO_EARLY"
-            elif start is not None and ts > start + GATE:
-                reason = "TOO_LATE"
-            else:
-                emit("checkin", rid, cmd, None, None, number, "USED", ts, c["action_by"], t["status"])
-                set_ticket(number, "USED", ts, rid, c["action_by"])
-        emit("outcome", rid, cmd, reason is None, reason)
-    return pd.DataFrame(out, columns=["kind", "request_id", "command", "accepted", "reason", "entity_id",
-                                      "status", "at", "actor", "detail"])
+        new_bid = F.concat(F.lit("BK-"), rid)
+        b_book = F.map_concat(B, F.create_map(new_bid, F.struct(F.lit("PENDING").alias("status"),
+                                                                (ts + hold).alias("expires"))))
+        numbers = F.transform(seats, lambda x: F.concat(F.lit("TICKET-"), rid, F.lit("-"), x.cast("string")))
+        t_book = F.map_concat(T, F.map_from_arrays(numbers, F.transform(
+            seats, lambda x: F.struct(new_bid.alias("booking"), x.alias("seat"), F.lit("RESERVED").alias("status")))))
+        bk_new = F.when(is_pay, F.lit("CONFIRMED")).otherwise(F.lit("CANCELLED"))
+        b_bk = F.map_concat(F.map_filter(B, lambda k, v: k != bid),
+                            F.create_map(bid, F.struct(bk_new.alias("status"), b["expires"].alias("expires"))))
+        t_bk = F.transform_values(T, lambda k, v: F.when(v["booking"] == bid, F.struct(
+            v["booking"].alias("booking"), v["seat"].alias("seat"), bk_new.alias("status"))).otherwise(v))
+        mine = F.map_keys(F.map_filter(T, lambda k, v: v["booking"] == bid))
+        tk_new = (F.when(cmd == "CONFIRM_TICKET", F.lit("CONFIRMED"))
+                  .when(cmd == "CANCEL_TICKET", F.lit("CANCELLED")).otherwise(F.lit("USED")))
+        t_tk = F.map_concat(F.map_filter(T, lambda k, v: k != num), F.create_map(num, F.struct(
+            tk["booking"].alias("booking"), tk["seat"].alias("seat"), tk_new.alias("status"))))
+        new_b = F.when(ok & is_book, b_book).when(ok & is_bk, b_bk).otherwise(B)
+        new_t = F.when(ok & is_book, t_book).when(ok & is_bk, t_bk).when(ok, t_tk).otherwise(T)
 
+        none = F.array().cast(EVENTS)
+        book_events = F.array(_event("booking", rid, cmd, None, None, new_bid, "PENDING", ts, None,
+                                     F.to_json(F.struct(seats.alias("seats")))))
+        bk_events = F.concat(
+            F.array(_event("booking", rid, cmd, None, None, bid, bk_new, ts, None, F.to_json(F.struct(
+                F.size(mine).alias("tickets"), (ts > b["expires"]).alias("late"))))),
+            F.transform(mine, lambda k: _event("ticket", rid, None, None, None, k, bk_new, ts, None, None)),
+        )
+        tk_events = F.array(
+            _event(F.when(cmd == "SCAN", F.lit("checkin")).otherwise(F.lit("history")), rid, cmd, None, None,
+                   num, tk_new, ts, c["action_by"], ts_),
+            _event("ticket", rid, None, None, None, num, tk_new, ts,
+                   F.when(cmd == "SCAN", c["action_by"]), None),
+        )
+        changes = F.when(~ok, none).when(is_book, book_events).when(is_bk, bk_events).otherwise(tk_events)
+        events = F.concat(acc["out"], changes, F.array(_event("outcome", rid, cmd, ok, reason, None, None, None,
+                                                               None, None)))
+        return F.struct(new_b.alias("b"), new_t.alias("t"), events.alias("out"))
 
-def _state_rows(df: DataFrame, kind: str, **cols) -> DataFrame:
-    exprs = []
-    types = {
-        "request_ts": "timestamp", "start_time": "timestamp", "exists_from": "timestamp",
-        "expires_at": "timestamp", "base_price": "decimal(18,2)", "price_multiplier": "decimal(5,2)",
-        "total_amount": "decimal(18,2)", "final_amount": "decimal(18,2)", "paid_amount": "decimal(18,2)",
-        "seat_id": "bigint", "ticket_id": "bigint", "seat_ids": "array<bigint>",
-    }
-    for c in STATE_COLS:
-        if c == "kind":
-            exprs.append(F.lit(kind).alias(c))
-        elif c in cols:
-            exprs.append(cols[c].cast(types.get(c, "string")).alias(c))
-        elif c in df.columns:
-            exprs.append(F.col(c).cast(types.get(c, "string")).alias(c))
-        else:
-            exprs.append(F.lit(None).cast(types.get(c, "string")).alias(c))
-    return df.select(*exprs)
+    return F.aggregate(cmds, init, step)["out"]
 
 
 def apply_request_log(t: TableSet) -> ChangeSet:
@@ -206,17 +177,32 @@ def apply_request_log(t: TableSet) -> ChangeSet:
     routed = books.unionByName(by_booking).unionByName(by_ticket).checkpoint()
     keyed = routed.where(F.col("showtime_id").isNotNull())
     keys = keyed.select("showtime_id").distinct()
-    state = (
-        _state_rows(keyed, "C")
-        .unionByName(_state_rows(shows.join(keys, "showtime_id", "left_semi"), "S"))
-        .unionByName(_state_rows(
-            shows.join(keys, "showtime_id", "left_semi").select("showtime_id", "room_id")
-            .join(t.seats.select("room_id", "seat_id", "price_multiplier"), "room_id"), "E"))
-        .unionByName(_state_rows(t.bookings.join(keys, "showtime_id", "left_semi"), "B"))
-        .unionByName(_state_rows(t.tickets.join(keys, "showtime_id", "left_semi"), "T"))
+    show_info = shows.join(keys, "showtime_id", "left_semi").select(
+        "showtime_id", "room_id", "start_time", "exists_from", F.lit(True).alias("show_exists"))
+    room_seats = t.seats.groupBy("room_id").agg(F.collect_list("seat_id").alias("room_seats"))
+    booking_maps = t.bookings.join(keys, "showtime_id", "left_semi").groupBy("showtime_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            "booking_id", F.struct(F.col("status").alias("status"), F.col("expires_at").alias("expires"))))).alias("bm"))
+    ticket_maps = t.tickets.join(keys, "showtime_id", "left_semi").groupBy("showtime_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            "ticket_number", F.struct(F.col("booking_id").alias("booking"), F.col("seat_id").alias("seat"),
+                                      F.col("status").alias("status"))))).alias("tm"))
+    command_lists = keyed.groupBy("showtime_id").agg(F.sort_array(F.collect_list(F.struct(
+        "request_ts", "request_id", "command", "booking_id", "ticket_number", "seat_ids", "customer_email",
+        "payment_method", "paid_amount", "action_by"))).alias("cmds"))
+    groups = (
+        command_lists.join(show_info, "showtime_id", "left")
+        .join(room_seats, "room_id", "left")
+        .join(booking_maps, "showtime_id", "left")
+        .join(ticket_maps, "showtime_id", "left")
+    )
+    events = fold_showtime(
+        F.col("cmds"), F.coalesce("bm", F.create_map().cast(BOOKING_STATE)),
+        F.coalesce("tm", F.create_map().cast(TICKET_STATE)),
+        F.coalesce("room_seats", F.array().cast("array<bigint>")),
+        F.coalesce("show_exists", F.lit(False)), F.col("exists_from"), F.col("start_time"),
     )
-    ship_code(t.spark)
-    folded = state.groupBy("showtime_id").applyInPandas(_fold_showtime, OUT).checkpoint()
+    folded = groups.select(F.explode(events).alias("e")).select("e.*").checkpoint()
     unrouted = routed.where(F.col("showtime_id").isNull()).select(
         F.lit("outcome").alias("kind"), "request_id", "command", F.lit(False).alias("accepted"),
         F.when(F.col("command") == "BOOK", F.lit("MISSING_FIELDS"))

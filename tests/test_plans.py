@@ -64,3 +64,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_overlap_audit_joins_on_room_and_day(spark, small_dir):
     plan = _plan(catalog.showtime_conflicts(spark, small_dir))
     assert "_day" in plan and "room_id" in plan
+
+
+def test_change_jobs_run_without_python(spark, small_dir):
+    from marquee.operators import booking, request_log, scheduling
+    from marquee.sources.tables import TableSet
+
+    t = TableSet(spark, small_dir)
+    for cs in (scheduling.schedule_showtimes(t), booking.place_bookings(t), request_log.apply_request_log(t)):
+        for df in [cs.outcomes, *cs.tables.values(), *cs.appends.values()]:
+            plan = _formatted(df)
+            assert "Python" not in plan and "InPandas" not in plan
