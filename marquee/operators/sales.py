@@ -63,7 +63,7 @@ def write_seat_inventory(t: TableSet, inventory: DataFrame, path: str) -> str:
     dated = inventory.join(
         t.showtimes.select("showtime_id", F.to_date("start_time").alias("show_date")), "showtime_id"
     )
-    return write_partitions(dated, path, ["show_date"])
+    return write_partitions(dated, path, ["show_date"], within=["showtime_id", "seat_id"])
 
 
 def showtime_seat_map(t: TableSet, keys: DataFrame | None = None,

@@ -32,20 +32,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str],
+                     within: list[str] | None = None) -> str:
     """Write ``df`` into a partitioned table, replacing only the partitions present in ``df``.
 
     This is dynamic partition overwrite: a rerun over the same input rewrites the same
     partitions with the same rows, and partitions the run did not rebuild stay untouched.
     Rows are clustered by the partition columns first, so each partition is written by one
-    task as one file instead of one small file per task.
+    task as one file instead of one small file per task. When one partition can be large,
+    ``within`` names columns that range-split it across tasks (a few files per partition).
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(*partition_by).write.mode("overwrite").format("parquet") \
-            .partitionBy(*partition_by).save(path)
+        clustered = df.repartitionByRange(*partition_by, *within) if within else df.repartition(*partition_by)
+        clustered.write.mode("overwrite").format("parquet").partitionBy(*partition_by).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path
