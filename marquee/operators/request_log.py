@@ -78,7 +78,8 @@ def fold_showtime(cmds: F.Column, bookings: F.Column, tickets: F.Column, room_se
         book_reason = (
             F.when(_blank_col(c["customer_email"]) | (F.size(seats) == 0), F.lit("MISSING_FIELDS"))
             .when(~show_exists | (exists_from.isNotNull() & (ts < exists_from)), F.lit("SHOWTIME_NOT_FOUND"))
-            .when(~F.forall(seats, lambda x: F.array_contains(room_seats, x)), F.lit("INVALID_SEATS"))
+            .when(~F.forall(seats, lambda x: F.coalesce(F.array_contains(room_seats, x), F.lit(False))),
+                  F.lit("INVALID_SEATS"))
             .when(F.exists(F.map_values(T), lambda v: F.array_contains(seats, v["seat"]) & v["status"].isin(*live)),
                   F.lit("SEATS_UNAVAILABLE"))
         )

@@ -192,3 +192,25 @@ def test_seat_rounds_equal_fold_on_chains(spark):
     for rounds in (0, 2, 50):
         got = {r["request_id"]: r["accepted"] for r in booking.resolve_seat_competition(cands, rounds).collect()}
         assert got == expected
+
+
+def test_null_seat_id_is_invalid_in_both_booking_paths(spark, mid_dir):
+    """A made-up BOOK request naming a free seat and a null seat is refused as INVALID_SEATS."""
+    from marquee.operators import booking, request_log
+
+    t = TableSet(spark, mid_dir)
+    free = (
+        t.showtimes.join(t.seats, "room_id")
+        .join(t.tickets.where("status IN ('RESERVED','CONFIRMED','USED')").select("showtime_id", "seat_id"),
+              ["showtime_id", "seat_id"], "left_anti")
+        .orderBy("showtime_id", "seat_id").select("showtime_id", "seat_id").first()
+    )
+    row = {c: None for c in SCHEMAS["requests"].fieldNames()}
+    row.update(request_id="n1", request_ts=dt.datetime(2024, 12, 2, 9, 0, tzinfo=dt.timezone.utc),
+               command="BOOK", showtime_id=free["showtime_id"], customer_email="khach@example.test",
+               seat_ids=[free["seat_id"], None])
+    reqs = spark.createDataFrame([row], SCHEMAS["requests"])
+    direct = booking.place_bookings(t, reqs).outcomes.first()
+    assert (direct["accepted"], direct["reason"]) == (False, "INVALID_SEATS")
+    logged = request_log.apply_request_log(t.with_tables(requests=reqs)).outcomes.where("request_id = 'n1'").first()
+    assert (logged["accepted"], logged["reason"]) == (False, "INVALID_SEATS")
