@@ -162,7 +162,8 @@ def settle_payments(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
                 (not_pending, "NOT_PENDING"), (~show_ok, "SHOWTIME_NOT_FOUND")).alias("reason"),
         "booking_id",
         F.when(F.col("accepted"), F.col("request_ts") > F.col("expires_at")).alias("paid_late"),
-        F.when(F.col("accepted"), F.coalesce(F.col("paid_amount") != F.col("_final"), F.lit(True))).alias("amount_mismatch"),
+        F.when(F.col("accepted"), F.coalesce(F.col("paid_amount") != F.col("_final"), F.lit(True)))
+        .alias("amount_mismatch"),
         F.when(F.col("accepted"), F.coalesce("_n", F.lit(0))).cast("int").alias("ticket_count"),
     )
     done = j.where("accepted").select(

@@ -183,7 +183,8 @@ def apply_request_log(t: TableSet) -> ChangeSet:
     room_seats = t.seats.groupBy("room_id").agg(F.collect_list("seat_id").alias("room_seats"))
     booking_maps = t.bookings.join(keys, "showtime_id", "left_semi").groupBy("showtime_id").agg(
         F.map_from_entries(F.collect_list(F.struct(
-            "booking_id", F.struct(F.col("status").alias("status"), F.col("expires_at").alias("expires"))))).alias("bm"))
+            "booking_id",
+            F.struct(F.col("status").alias("status"), F.col("expires_at").alias("expires"))))).alias("bm"))
     ticket_maps = t.tickets.join(keys, "showtime_id", "left_semi").groupBy("showtime_id").agg(
         F.map_from_entries(F.collect_list(F.struct(
             "ticket_number", F.struct(F.col("booking_id").alias("booking"), F.col("seat_id").alias("seat"),
@@ -258,7 +259,8 @@ def _new_tables(t: TableSet, sched: ChangeSet, folded: DataFrame, keyed: DataFra
     )
     quotes = lines.groupBy("request_id", "booking_id", "showtime_id", "branch_id", "customer_email",
                            "customer_phone", "customer_name", "created_at").agg(
-        F.sum("unit_price").cast("decimal(18,2)").alias("total_amount"), F.count(F.lit(1)).cast("int").alias("ticket_quantity"))
+        F.sum("unit_price").cast("decimal(18,2)").alias("total_amount"),
+        F.count(F.lit(1)).cast("int").alias("ticket_quantity"))
     new_bookings = quotes.select(
         "booking_id", "showtime_id", "branch_id", "customer_email", "customer_phone", "customer_name",
         "total_amount", F.col("total_amount").alias("final_amount"), "ticket_quantity",
@@ -305,7 +307,8 @@ def _new_tables(t: TableSet, sched: ChangeSet, folded: DataFrame, keyed: DataFra
         tickets.select(F.col("ticket_number").alias("entity_id"), "ticket_id"), "entity_id").select(
         "ticket_id", F.col("entity_id").alias("ticket_number"), F.col("detail").alias("old_status"),
         F.col("status").alias("new_status"),
-        F.when(F.col("command") == "CONFIRM_TICKET", F.lit("MANUAL_CONFIRM")).otherwise(F.lit("MANUAL_CANCEL")).alias("action"),
+        F.when(F.col("command") == "CONFIRM_TICKET", F.lit("MANUAL_CONFIRM"))
+        .otherwise(F.lit("MANUAL_CANCEL")).alias("action"),
         F.col("actor").alias("action_by"), F.col("at").alias("action_timestamp"), "request_id")
     scans = folded.where(F.col("kind") == "checkin").join(
         tickets.select(F.col("ticket_number").alias("entity_id"), "ticket_id"), "entity_id").select(

@@ -190,10 +190,13 @@ def dashboard_kpis(t: TableSet, as_of: dt.datetime, branch_id: str | None = None
     if branch_id is not None:
         df = df.where(F.col("branch_id") == branch_id)
     is_today = F.col("revenue_date") == F.lit(today)
+    def today_sum(c: str, kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(is_today, F.col(c))), F.lit(0)).cast(kind)
+
     sales = df.agg(
-        F.coalesce(F.sum(F.when(is_today, F.col("total_revenue"))), F.lit(0)).cast("decimal(18,2)").alias("today_revenue"),
-        F.coalesce(F.sum(F.when(is_today, F.col("total_tickets_sold"))), F.lit(0)).cast("long").alias("today_tickets"),
-        F.coalesce(F.sum(F.when(is_today, F.col("total_bookings"))), F.lit(0)).cast("long").alias("today_bookings"),
+        today_sum("total_revenue", "decimal(18,2)").alias("today_revenue"),
+        today_sum("total_tickets_sold", "long").alias("today_tickets"),
+        today_sum("total_bookings", "long").alias("today_bookings"),
         _money_sum("total_revenue").alias("monthly_revenue"),
         _count_sum("total_tickets_sold").alias("monthly_tickets"),
     )
