@@ -10,19 +10,15 @@ Plan:
 
 1. Checks that depend on stored state only are joins (rooms, movies, existing ids) and an
    interval join keyed on (room, day) against the stored active showtimes.
-2. The survivors compete only with each other. Within a room, requests whose intervals do
-   not chain into each other cannot interact, so each room's survivors are cut into
-   overlap components with two running window aggregates (sorted by start). Each component
-   is folded in request order by :func:`_fold_component`, a SQL ``aggregate`` over the
-   component's requests; a component is one run of chained overlaps, not a whole room.
-3. Requests of different rooms interact only through a repeated showtime id. When the
-   survivors repeat no id, one fold is exact. Otherwise requests blocked by an earlier
-   accepted duplicate are taken out and the fold repeats until the blocked set is stable.
+2. The survivors compete only with each other, through a shared time bucket of a room or
+   a shared showtime id. They are decided in rounds of per-key aggregates
+   (:func:`_accepted_set`), so a room or a time wanted by a third of all requests is still
+   spread over many tasks and no request is ever paired with every other one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import is_blank, is_missing_amount, parse_start_time, request_order
@@ -30,73 +26,62 @@ from marquee.operators.changes import ChangeSet, _reason, commands
 from marquee.operators.schedule import overlapping_pairs
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
-ACCEPTED_TYPE = "array<struct<start:timestamp,end:timestamp>>"
-VERDICT_TYPE = "array<struct<request_id:string,accepted:boolean>>"
+def _conflict_keys(cands: DataFrame) -> DataFrame:
+    """``(request_id, ord, key)``: the keys through which two candidates can interact.
 
-
-def _fold_component(requests: F.Column) -> F.Column:
-    """Accept each request (in order) unless it overlaps one accepted before it.
-
-    ``requests`` is an array of (request_ts, request_id, start, end) structs; the fold is a
-    SQL ``aggregate`` whose state holds the accepted intervals and the verdicts so far.
+    Two candidates interact when they share their showtime id, or when their intervals in
+    one room overlap. Times parsed from request text are whole seconds and durations whole
+    minutes, so two half-open intervals overlap exactly when they share a time bucket of
+    the room: one-minute buckets when every start is on the minute, one-second buckets
+    otherwise.
     """
-    init = F.struct(F.array().cast(ACCEPTED_TYPE).alias("kept"), F.array().cast(VERDICT_TYPE).alias("out"))
-
-    def step(acc, r):
-        clash = F.exists(acc["kept"], lambda k: (k["start"] < r["end"]) & (k["end"] > r["start"]))
-        kept = F.when(clash, acc["kept"]).otherwise(
-            F.array_append(acc["kept"], F.struct(r["start"].alias("start"), r["end"].alias("end"))))
-        verdict = F.struct(r["request_id"].alias("request_id"), (~clash).alias("accepted"))
-        return F.struct(kept.alias("kept"), F.array_append(acc["out"], verdict).alias("out"))
-
-    return F.aggregate(F.sort_array(requests), init, step)["out"]
-
-
-def fold_room_requests(cands: DataFrame) -> DataFrame:
-    """Accepted flags for candidates ``(request_id, request_ts, room_id, start, end)``.
-
-    Components: sorted by start within the room, a request opens a new component when it
-    starts at or after the latest end seen before it.
+    unit = 60 if cands.where(F.second("start") != 0).limit(1).count() == 0 else 1
+    first = F.floor(F.unix_timestamp("start") / unit).cast("long")
+    last = (F.ceil(F.unix_timestamp("end") / unit) - 1).cast("long")
+    order = F.struct(F.col("request_ts").alias("ts"), F.col("request_id").alias("id"))
+    slots = cands.select(
+        "request_id", order.alias("ord"),
+        F.explode(F.sequence(first, F.greatest(first, last))).alias("slot"), "room_id",
+    ).select("request_id", "ord", F.concat_ws("|", F.lit("room"), "room_id", F.col("slot").cast("string")).alias("key"))
+    ids = cands.select("request_id", order.alias("ord"),
+                       F.concat_ws("|", F.lit("id"), F.col("showtime_id")).alias("key"))
+    return slots.unionByName(ids)
+
+
+def _accepted_set(cands: DataFrame) -> DataFrame:
+    """Request ids of the candidates accepted when applied one by one in request order.
+
+    Decided in rounds from per-key aggregates (never pairs of requests): a request is
+    accepted once it is the earliest not-refused request on every key it has, and refused
+    once an accepted earlier request shares a key with it. Both rules look only at final
+    decisions, and each round decides at least the earliest undecided request, so the
+    loop ends with the one-by-one result.
     """
-    w = Window.partitionBy("room_id").orderBy("start", "request_ts", "request_id")
-    prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (F.col("start") >= prev_end), 1).otherwise(0)
-    comps = cands.withColumn("_open", opens).withColumn(
-        "_comp", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    folded = comps.groupBy("room_id", "_comp").agg(
-        _fold_component(F.collect_list(F.struct("request_ts", "request_id", "start", "end"))).alias("v")
-    )
-    return folded.select(F.explode("v").alias("v")).select("v.request_id", "v.accepted")
-
-
-def _accepted_set(cands: DataFrame, spark, max_rounds: int) -> DataFrame:
-    repeats = cands.groupBy("showtime_id").count().where(F.col("count") > 1).limit(1).count()
-    accepted = fold_room_requests(cands).where("accepted").select("request_id")
-    if repeats == 0:
-        return accepted
-    blocked = cands.limit(0).select("request_id")
-    for _ in range(max_rounds):
-        free = cands.join(blocked, "request_id", "left_anti")
-        accepted = fold_room_requests(free).where("accepted").select("request_id").checkpoint()
-        firsts = cands.join(accepted, "request_id").groupBy("showtime_id").agg(
-            F.min(request_order()).alias("_acc")
-        )
-        new_blocked = (
-            cands.join(firsts, "showtime_id").where(request_order() > F.col("_acc"))
-            .select("request_id").checkpoint()
-        )
-        changed = (
-            new_blocked.join(blocked, "request_id", "left_anti").limit(1).count()
-            + blocked.join(new_blocked, "request_id", "left_anti").limit(1).count()
+    wants = _conflict_keys(cands).checkpoint()
+    decided = cands.limit(0).select("request_id", F.lit(None).cast("boolean").alias("accepted"))
+    total = cands.count()
+    while decided.count() < total:
+        w = wants.join(decided, "request_id", "left")
+        first_live = w.where(F.coalesce("accepted", F.lit(True))).groupBy("key").agg(F.min("ord").alias("_first"))
+        taken = w.where(F.col("accepted")).groupBy("key").agg(F.min("ord").alias("_taken"))
+        verdicts = (
+            w.where(F.col("accepted").isNull())
+            .join(first_live, "key")
+            .join(taken, "key", "left")
+            .groupBy("request_id")
+            .agg(
+                F.bool_and(F.col("_first") == F.col("ord")).alias("_all_first"),
+                F.bool_or(F.coalesce(F.col("_taken") < F.col("ord"), F.lit(False))).alias("_blocked"),
+            )
+            .select("request_id",
+                    F.when(F.col("_blocked"), F.lit(False)).when(F.col("_all_first"), F.lit(True)).alias("accepted"))
+            .where(F.col("accepted").isNotNull())
         )
-        blocked = new_blocked
-        if changed == 0:
-            return accepted
-    raise RuntimeError("duplicate showtime ids did not settle; split the batch")
+        decided = decided.unionByName(verdicts).checkpoint()
+    return decided.where("accepted").select("request_id")
 
 
-def schedule_showtimes(t: TableSet, requests: DataFrame | None = None, max_rounds: int = 32) -> ChangeSet:
+def schedule_showtimes(t: TableSet, requests: DataFrame | None = None) -> ChangeSet:
     """Apply SCHEDULE requests. Accepted showtimes are ACTIVE with no seats sold."""
     req = (requests if requests is not None else commands(t, "SCHEDULE")).select(
         "request_id", "request_ts", "showtime_id", "movie_id", "branch_id", "room_id",
@@ -146,7 +131,7 @@ def schedule_showtimes(t: TableSet, requests: DataFrame | None = None, max_round
     cands = passed.join(clashing, "request_id", "left_anti").select(
         "request_id", "request_ts", "showtime_id", "room_id", "start", "end"
     )
-    accepted = _accepted_set(cands, t.spark, max_rounds).withColumn("accepted", F.lit(True))
+    accepted = _accepted_set(cands).withColumn("accepted", F.lit(True))
     firsts = cands.join(accepted, "request_id").groupBy("showtime_id").agg(
         F.min(request_order()).alias("_acc")
     )

@@ -214,3 +214,28 @@ def test_null_seat_id_is_invalid_in_both_booking_paths(spark, mid_dir):
     assert (direct["accepted"], direct["reason"]) == (False, "INVALID_SEATS")
     logged = request_log.apply_request_log(t.with_tables(requests=reqs)).outcomes.where("request_id = 'n1'").first()
     assert (logged["accepted"], logged["reason"]) == (False, "INVALID_SEATS")
+
+
+def test_schedule_with_second_level_starts(spark, mid_dir):
+    """Starts off the minute: touching by the second is free, one second of overlap clashes."""
+    t = TableSet(spark, mid_dir)
+    room = t.rooms.where("status = 'ACTIVE'").orderBy("room_id").first()
+    movie = t.movies.where("status = 'ACTIVE' AND duration > 0").orderBy("movie_id").first()
+    dur = movie["duration"]
+    t0 = dt.datetime(2025, 4, 1, 10, 0, 30)
+    ts = dt.datetime(2024, 12, 2, 9, 0, tzinfo=dt.timezone.utc)
+
+    def at(seconds):
+        return (t0 + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S")
+
+    reqs = [
+        _schedule_request(1, ts, "SEC-1", room["room_id"], room["branch_id"], movie["movie_id"], at(0)),
+        _schedule_request(2, ts + dt.timedelta(seconds=1), "SEC-2", room["room_id"], room["branch_id"],
+                          movie["movie_id"], at(60 * dur)),
+        _schedule_request(3, ts + dt.timedelta(seconds=2), "SEC-3", room["room_id"], room["branch_id"],
+                          movie["movie_id"], at(2 * 60 * dur - 1)),
+    ]
+    df = spark.createDataFrame(reqs, SCHEMAS["requests"])
+    got = _outcomes(scheduling.schedule_showtimes(t, df).outcomes, ["accepted", "reason"])
+    assert got == {"r001": (True, None), "r002": (True, None), "r003": (False, "CONFLICT")}
+    assert got == sequential.schedule_showtimes(mid_dir, reqs)
