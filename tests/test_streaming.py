@@ -102,3 +102,18 @@ def test_ticket_lifecycle_with_restart(spark, mid_dir):
     live = tickets.stream_ticket_lifecycle(spark, source, t.tickets, t.showtimes, sink, ckpt,
                                            max_files_per_trigger=1)
     assert _lifecycle(live) == sequential.ticket_lifecycle(mid_dir)
+
+
+def test_redelivery_in_a_later_batch_counts_once(spark, small_dir):
+    """A second file repeating rows already streamed (made-up redelivery) changes no count."""
+    work = tempfile.mkdtemp(prefix="stream-redelivery-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    table = pq.read_table(table_path(small_dir, "checkin_history"))
+    pq.write_table(table, os.path.join(source, "part-000.parquet"))
+    t = TableSet(spark, small_dir)
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    first = sorted(spark_rows(checkins.stream_checkins_by_hour(spark, source, t.tickets, sink, ckpt)))
+    pq.write_table(table.slice(0, table.num_rows // 2), os.path.join(source, "part-001.parquet"))
+    again = sorted(spark_rows(checkins.stream_checkins_by_hour(spark, source, t.tickets, sink, ckpt)))
+    assert again == first
