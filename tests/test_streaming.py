@@ -117,3 +117,29 @@ def test_redelivery_in_a_later_batch_counts_once(spark, small_dir):
     pq.write_table(table.slice(0, table.num_rows // 2), os.path.join(source, "part-001.parquet"))
     again = sorted(spark_rows(checkins.stream_checkins_by_hour(spark, source, t.tickets, sink, ckpt)))
     assert again == first
+
+
+def test_redelivered_commands_and_payments_change_nothing(spark, mid_dir):
+    """Later files repeating commands and payments (made-up redelivery) leave outcomes unchanged."""
+    work = tempfile.mkdtemp(prefix="stream-redelivery2-")
+    dirs = {k: os.path.join(work, k) for k in ["req", "bk", "pay"]}
+    for d in dirs.values():
+        os.makedirs(d)
+    req = pq.read_table(table_path(mid_dir, "requests"))
+    pay = pq.read_table(table_path(mid_dir, "payments"))
+    pq.write_table(req, os.path.join(dirs["req"], "part-000.parquet"))
+    pq.write_table(pq.read_table(table_path(mid_dir, "bookings")), os.path.join(dirs["bk"], "part-000.parquet"))
+    pq.write_table(pay, os.path.join(dirs["pay"], "part-000.parquet"))
+    t = TableSet(spark, mid_dir)
+
+    def run():
+        life = tickets.stream_ticket_lifecycle(spark, dirs["req"], t.tickets, t.showtimes,
+                                               os.path.join(work, "s1"), os.path.join(work, "c1"))
+        expired = holds.stream_expired_holds(spark, dirs["bk"], dirs["pay"],
+                                             os.path.join(work, "s2"), os.path.join(work, "c2"))
+        return sorted(spark_rows(life)), sorted(spark_rows(expired))
+
+    first = run()
+    pq.write_table(req.slice(0, req.num_rows // 2), os.path.join(dirs["req"], "part-001.parquet"))
+    pq.write_table(pay.slice(0, pay.num_rows // 2), os.path.join(dirs["pay"], "part-001.parquet"))
+    assert run() == first
