@@ -77,3 +77,23 @@ def test_ingest_refuses_mismatched_schema(spark):
                    os.path.join(folder, "genres.parquet"))
     with pytest.raises(ingest.SchemaMismatch):
         ingest.read_checked(spark, folder, "genres")
+
+
+def test_seat_inventory_written_by_show_date(spark, small_dir):
+    t = TableSet(spark, small_dir)
+    path = os.path.join(tempfile.mkdtemp(prefix="inventory-"), "showtime_seats")
+    inventory = sales.expand_seat_inventory(t)
+    sales.write_seat_inventory(t, inventory, path)
+    folders = sorted(f for f in os.listdir(path) if f.startswith("show_date="))
+    shows = t.showtimes.selectExpr("to_date(start_time)").distinct()
+    assert len(folders) == shows.count()
+    stored = spark.read.parquet(path)
+    assert stored.count() == inventory.count()
+    # Rebuilding the first show date only leaves every other date as it was.
+    first_date = folders[0].split("=", 1)[1]
+    some = t.showtimes.where(f"to_date(start_time) = DATE'{first_date}'")
+    before_other = sorted(spark_rows(stored.where(f"show_date <> DATE'{first_date}'")))
+    sales.write_seat_inventory(t, sales.expand_seat_inventory(t, some), path)
+    after = spark.read.parquet(path)
+    assert sorted(spark_rows(after.where(f"show_date <> DATE'{first_date}'"))) == before_other
+    assert after.count() == inventory.count()
