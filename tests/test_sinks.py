@@ -97,3 +97,16 @@ def test_seat_inventory_written_by_show_date(spark, small_dir):
     after = spark.read.parquet(path)
     assert sorted(spark_rows(after.where(f"show_date <> DATE'{first_date}'"))) == before_other
     assert after.count() == inventory.count()
+
+
+def test_reports_over_ingested_log_equal_raw(spark, odd_dir):
+    from marquee.operators import checkins
+
+    folder = tempfile.mkdtemp(prefix="clean-log-")
+    target = os.path.join(folder, "history")
+    ingest.ingest_checkin_history(spark, odd_dir, target, os.path.join(folder, "quarantine"))
+    clean = spark.read.parquet(target).drop("action_date")
+    raw = TableSet(spark, odd_dir)
+    ingested = TableSet(spark, odd_dir, {"checkin_history": clean}, clean_logs=True)
+    for job in (checkins.checkin_summary_daily, checkins.checkins_by_hour, checkins.latest_ticket_action):
+        assert sorted(spark_rows(job(ingested))) == sorted(spark_rows(job(raw)))
