@@ -19,7 +19,6 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -31,18 +30,22 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables, set once per session.
 
-    On a cluster this is ``spark.checkpoint.dir``, which the cluster names. Only when it is
-    unset (local runs and tests) is a fresh scratch folder created and registered.
+    On a cluster this is ``spark.checkpoint.dir``, which the cluster names. Only a local
+    master, whose executors share the machine's disk, gets a scratch folder when it is unset.
     """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="marquee-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    context.setCheckpointDir(path)
+    return context.getCheckpointDir()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marquee") -> SparkSession:

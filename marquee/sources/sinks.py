@@ -42,14 +42,9 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str],
     task as one file instead of one small file per task. When one partition can be large,
     ``within`` names columns that range-split it across tasks (a few files per partition).
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clustered = df.repartitionByRange(*partition_by, *within) if within else df.repartition(*partition_by)
-        clustered.write.mode("overwrite").format("parquet").partitionBy(*partition_by).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    clustered = df.repartitionByRange(*partition_by, *within) if within else df.repartition(*partition_by)
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
     return path
 
 
