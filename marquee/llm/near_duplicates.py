@@ -134,7 +134,7 @@ def _details(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Rec
             signatures = [_signature(x, CHECKS) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
-                 pa.array([(x >> np.uint64(56)).astype(np.uint8).tobytes() for x in signatures], pa.binary()),
+                 pa.array([mix(x).astype(np.uint8).tobytes() for x in signatures], pa.binary()),
                  pa.array([_band_keys(x).tobytes() for x in signatures], pa.binary())],
                 ["node", "shingles", "checks", "bands"])
 

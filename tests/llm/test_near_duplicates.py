@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm.components import connected_components
-from marquee.llm.near_duplicates import near_duplicate_groups, near_duplicates
+from marquee.llm.near_duplicates import _details, _matrix, near_duplicate_groups, near_duplicates, survivors
 
 
 def brute_force(rows, size, percent):
@@ -38,6 +40,18 @@ def brute_force(rows, size, percent):
     return {d: (len(s), find(d), find(d) == d) for d, s in sets.items()}
 
 
+def test_signatures_tell_pairs_apart():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 2**63, (200, 300), dtype=np.uint64)
+    pairs = {}
+    for percent, n in ((60, 100), (90, 16)):  # n values of each side are its own
+        texts = [" ".join(map(str, [*row[: 300 - n].tolist(), *rng.integers(0, 2**60, n).tolist()])) for row in common for _ in "ab"]
+        batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(texts)], ["doc_id", "text"])
+        checks = np.concatenate([_matrix(b.column("checks")) for b in _details(iter([batch]), 1)])
+        pairs[percent] = len(survivors(checks[::2], checks[1::2], 80, 1e-4))
+    assert pairs == {60: 0, 90: 200}
+
+
 def as_dict(df):
     return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in df.collect()}
 
