@@ -116,24 +116,15 @@ class _Texts:
         return rule.rejects(*(self.values[c][rows] for c in rule.columns))
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> tuple[Rule, ...]:
-    """Sort rules by rejections per second of running time on at most ``sample_rows`` documents."""
-
-    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.arange(batch.num_rows)
-            for k, rule in enumerate(rules):
-                began = time.perf_counter()
-                failed = int(_Texts(batch.column("text")).rejected(rule, rows).sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int32()), pa.array([failed], pa.int64()),
-                     pa.array([time.perf_counter() - began])], ["rule", "failed", "seconds"])
-
-    prepare(docs.sparkSession)
-    sample = docs.select("text").limit(sample_rows).mapInArrow(trial, "rule int, failed long, seconds double")
-    gain = {r.rule: r.gain for r in sample.groupBy("rule").agg(
-        (F.sum("failed") / F.greatest(F.sum("seconds"), F.lit(1e-9))).alias("gain")).collect()}
-    return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: (-gain.get(k, 0.0), k)))
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> tuple[Rule, ...]:
+    """Sort rules by rejections per second of running time on the first ``sample_rows`` documents."""
+    texts = pa.array([r.text for r in docs.select("text").head(sample_rows)], pa.string())
+    gain = []
+    for rule in rules:
+        began = time.perf_counter()
+        failed = _Texts(texts).rejected(rule, np.arange(len(texts))).sum()
+        gain.append(failed / max(time.perf_counter() - began, 1e-9))
+    return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain[k]))
 
 
 def _cascade(texts: _Texts, rules: tuple[Rule, ...]) -> np.ndarray:

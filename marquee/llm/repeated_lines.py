@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.stage import documents, stored
+from marquee.llm.stage import documents, small, stored
 
 WHITE = " \t\n\v\f\r"
 
@@ -38,6 +38,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     lines = stored(lines, "repeated-lines")
     shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
               .where(F.col("n") >= min_docs).drop("n"))
+    shared = small(stored(shared, "repeated-lines"))
     dropped = (lines.join(shared, ["h1", "h2"]).where("doc_id != keeper")
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
     dropped = stored(dropped, "repeated-lines")
