@@ -6,6 +6,8 @@ they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ __all__ = [
     "staff_field",
     "surrogate_key",
     "request_order",
+    "utc",
 ]
 
 #: Ticket statuses that hold a seat.
@@ -38,6 +41,14 @@ def ts(value: str) -> Column:
     return F.to_timestamp(F.lit(value))
 
 
+def utc(value: dt.datetime) -> Column:
+    """A timestamp literal for a moment given without a zone, which is read as UTC.
+
+    ``F.lit`` alone would read it in the zone of the operating system.
+    """
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
+
+
 def contains_ci(col: Column | str, term: str) -> Column:
     """Case-insensitive literal substring test (no wildcards, accents significant).
 
@@ -104,8 +115,7 @@ def minute_offset(start: Column | str, at: Column | str) -> Column:
 
 def trunc_div(total: Column, count: Column) -> Column:
     """Integer mean truncated toward zero: -7 div 2 is -3 (``avg`` would give -3.5)."""
-    exact = total.cast("decimal(38,0)") / count.cast("decimal(38,0)")
-    return F.when(count != 0, exact.cast("long"))
+    return F.when(count != 0, F.call_function("div", total.cast("long"), count.cast("long")))
 
 
 def qr_payload(ticket_number: Column | str, at_millis: int) -> Column:

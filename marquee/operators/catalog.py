@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.exprs import utc
 from marquee.sources.tables import TableSet
 
 
@@ -62,7 +63,7 @@ def movie_catalog(t: TableSet, keys: DataFrame | None = None, active_only: bool
 def active_movies(t: TableSet, as_of: dt.datetime) -> DataFrame:
     """Active movies with genre and their count of active showtimes starting after ``as_of``."""
     future = (
-        t.showtimes.where((F.col("status") == "ACTIVE") & (F.col("start_time") > F.lit(as_of)))
+        t.showtimes.where((F.col("status") == "ACTIVE") & (F.col("start_time") > utc(as_of)))
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -3,10 +3,9 @@
 Requests carry ``request_id`` and ``request_ts``; every job returns a
 :class:`~marquee.operators.changes.ChangeSet` with one outcome per request.
 
-Two keys at once (username and e-mail; room id and branch-plus-code) give no single
-partition for an in-order fold, so imports use a stricter batch rule: among valid rows
-new to the table, a row is accepted only when it is the earliest of the batch on *every*
-key; otherwise it is refused as DUPLICATE_IN_BATCH.
+Imports have two keys at once (username and e-mail; room id and branch-plus-code). Rows are
+accepted as if they came one by one: a row is refused as DUPLICATE_IN_BATCH only if an
+accepted earlier row has one of its keys.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from marquee.functions.exprs import is_blank, parse_start_time, request_order, surrogate_key
 from marquee.operators.changes import ChangeSet, _reason
 from marquee.operators.schedule import overlapping_pairs
+from marquee.operators.scheduling import decide_in_order
 from marquee.sources.tables import SCHEMAS, TableSet, typed
 
 # -- key checks -------------------------------------------------------------------------
@@ -99,17 +99,15 @@ def _batch_rule(rows: DataFrame, existing: DataFrame, table: str) -> DataFrame:
         "request_id", F.lit(True).alias("_new")
     )
     r = r.join(valid_new, "request_id", "left").withColumn("_new", F.coalesce("_new", F.lit(False)))
-    first_everywhere = F.lit(True)
-    for i, key in enumerate(key_sets):
-        names = [f"_b{i}_{j}" for j in range(len(key))]
-        r = r.select("*", *[c.alias(n) for c, n in zip(_key_cols(r, key), names)])
-        firsts = r.where(F.col("_new")).groupBy(*names).agg(F.min(request_order()).alias(f"_f{i}"))
-        r = r.join(firsts, names, "left")
-        first_everywhere = first_everywhere & F.coalesce(request_order() == F.col(f"_f{i}"), F.lit(False))
+    r = r.checkpoint()
+    keys = F.array(*[F.to_json(F.struct(F.lit(i).alias("i"), *_key_cols(r, key))) for i, key in enumerate(key_sets)])
+    wants = r.where(F.col("_new")).select("request_id", request_order().alias("ord"), F.explode(keys).alias("key"))
+    accepted = decide_in_order(wants).withColumn("_first", F.lit(True))
+    r = r.join(accepted, "request_id", "left")
     return r.withColumn("reason", _reason(
         (F.col("_missing"), "MISSING_FIELDS"),
         (~F.col("_new"), "DUPLICATE_KEY"),
-        (~first_everywhere, "DUPLICATE_IN_BATCH"),
+        (F.col("_first").isNull(), "DUPLICATE_IN_BATCH"),
     )).withColumn("accepted", F.col("reason").isNull())
 
 
@@ -247,6 +245,15 @@ def _apply_map(base: DataFrame, maps: DataFrame, key: str, columns: list[str],
     return m.select(*out)
 
 
+def _unreadable(base: DataFrame, columns: list[str]) -> Column:
+    """Whether a patch sets a column to text that its type can't hold."""
+    bad = F.lit(False)
+    for c in columns:
+        value = F.col("patch").getItem(c)
+        bad = bad | value.isNotNull() & value.try_cast(base.schema[c].dataType).isNull()
+    return F.coalesce(bad, F.lit(False))
+
+
 def _patch_outcomes(patches: DataFrame, base: DataFrame, key: str, allowed: list[str],
                     required: list[str] | None = None) -> DataFrame:
     known = base.select(key, F.lit(True).alias("_found"))
@@ -259,7 +266,9 @@ def _patch_outcomes(patches: DataFrame, base: DataFrame, key: str, allowed: list
     return p.select(
         "request_id", F.col(key).alias("id"),
         _reason((~F.coalesce("_found", F.lit(False)), "NOT_FOUND"), (empty, "EMPTY_PATCH"),
-                (unknown_col, "INVALID_FIELD"), (missing, "MISSING_FIELDS")).alias("reason"),
+                (unknown_col, "INVALID_FIELD"), (missing, "MISSING_FIELDS"),
+                (_unreadable(base, [c for c in allowed if c in base.columns and c != "start_time"]), "INVALID_VALUE"),
+                ).alias("reason"),
     ).withColumn("accepted", F.col("reason").isNull())
 
 
@@ -278,8 +287,9 @@ def patch_catalog(t: TableSet, entity: str, patches: DataFrame) -> ChangeSet:
     outcomes = _patch_outcomes(patches, base, key, allowed, required).withColumn("entity", F.lit(entity))
     ok = patches.join(outcomes.where("accepted").select("request_id"), "request_id", "left_semi")
     if table == "genres":
-        ok = ok.withColumn("patch", F.map_concat(F.map_from_arrays(
-            F.array(F.lit("description")), F.array(F.lit(None).cast("string"))), F.col("patch")))
+        no_text = F.create_map(F.lit("description"), F.lit(None).cast("string"))
+        ok = ok.withColumn("patch", F.when(F.map_contains_key("patch", F.lit("description")), F.col("patch"))
+                           .otherwise(F.map_concat("patch", no_text)))
     maps = merged_patches(ok, key, allowed)
     extra = None
     if table == "movies":
@@ -301,11 +311,19 @@ def patch_users(t: TableSet, patches: DataFrame) -> ChangeSet:
     allowed = PATCHABLE["users"] + staff_keys
     outcomes = _patch_outcomes(patches, t.users, "user_id", allowed)
     ok = patches.join(outcomes.where("accepted").select("request_id"), "request_id", "left_semi")
+    # A role without staff duties deletes the staff record, so what came before it is gone.
+    new_role = F.col("patch").getItem("role")
+    left = (ok.where(new_role.isNotNull() & ~new_role.isin(*STAFF_ROLES))
+            .groupBy("user_id").agg(F.max(request_order()).alias("_left")))
+    ok = ok.join(left, "user_id", "left")
+    later = F.map_filter("patch", lambda k, v: ~k.isin(*staff_keys))
+    ok = ok.withColumn("patch", F.when(request_order() <= F.col("_left"), later).otherwise(F.col("patch")))
     maps = merged_patches(ok, "user_id", allowed)
     latest = ok.groupBy("user_id").agg(F.max("request_ts").alias("_ts"))
     maps = maps.join(latest, "user_id")
     updated = _apply_map(t.users, maps, "user_id", PATCHABLE["users"], {"updated_at": F.col("_ts")})
-    m = updated.join(maps.select("user_id", "changes", "_ts"), "user_id", "left")
+    m = updated.join(maps.select("user_id", "changes", "_ts"), "user_id", "left").join(left, "user_id", "left")
+    m = m.withColumn("staff", F.when(F.col("_left").isNull(), F.col("staff")))
 
     def has(c):
         return F.coalesce(F.map_contains_key("changes", F.lit(c)), F.lit(False))
@@ -323,7 +341,8 @@ def patch_users(t: TableSet, patches: DataFrame) -> ChangeSet:
         pick("employee_code").alias("employee_code"), pick("department").alias("department"),
         F.coalesce(F.col("staff.start_date"), F.col("_ts").cast("date")).alias("start_date"),
         F.col("staff.end_date").alias("end_date"),
-        F.coalesce(F.col("staff.is_active"), F.lit(True)).alias("is_active"),
+        F.coalesce(F.when(has("is_active"), val("is_active").cast("boolean")), F.col("staff.is_active"),
+                   F.lit(True)).alias("is_active"),
     )
     touched = F.col("changes").isNotNull()
     staff = (
@@ -399,6 +418,10 @@ def reschedule_showtimes(t: TableSet, patches: DataFrame) -> ChangeSet:
     p = patches.join(base.select("request_id", "reason"), "request_id")
     p = p.withColumn("reason", F.coalesce(F.col("reason"), F.when(bad_start, F.lit("INVALID_START"))))
     ok = p.where(F.col("reason").isNull()).drop("reason")
+    # A price or status without a value, or a price of zero, leaves the showtime as it is.
+    given = F.map_filter("patch", lambda k, v: ~k.isin("base_price", "status") | (
+        v.isNotNull() & ((k != "base_price") | (v.try_cast("decimal(18,2)") > 0))))
+    ok = ok.withColumn("patch", given)
     maps = merged_patches(ok, "showtime_id", allowed)
     latest = ok.groupBy("showtime_id").agg(F.max("request_ts").alias("_ts"))
     maps = maps.join(latest, "showtime_id").withColumn(

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import is_blank, is_missing_amount, qr_payload, request_order, surrogate_key
+from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, is_missing_amount, qr_payload, request_order, surrogate_key
 from marquee.sources.tables import SEAT_INVENTORY, TICKET_HISTORY, TableSet, typed
 
 
@@ -39,7 +39,7 @@ class ChangeSet:
 
 def commands(t: TableSet, name: str) -> DataFrame:
     """Requests of one command, each request once."""
-    return t.requests.where(F.col("command") == name)
+    return t.where("requests", F.col("command") == name)
 
 
 def earliest(df: DataFrame, key: str, eligible: Column, alias: str = "_first") -> DataFrame:
@@ -72,6 +72,11 @@ def _replace(table: DataFrame, changes: DataFrame, key: str | list[str], new_col
     ])
 
 
+def holding(tickets: DataFrame) -> DataFrame:
+    """The tickets that hold their seat; a cancelled ticket's seat may be another customer's by now."""
+    return tickets.where(F.col("status").isin(*LIVE_TICKET_STATUSES))
+
+
 def seat_rows(tickets: DataFrame, status: str | Column, booking: Column | None,
               locked_until: Column | None) -> DataFrame:
     """New seat-inventory rows for the seats of the given tickets."""
@@ -125,7 +130,7 @@ def cancel_bookings(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
     tk = t.tickets.join(done, "booking_id")
     tickets = _replace(t.tickets, tk.select("ticket_id", "request_ts").withColumn("_s", F.lit("CANCELLED")),
                        "ticket_id", {"status": "_s", "updated_at": "request_ts"})
-    seats = seat_rows(tk, "AVAILABLE", None, None)
+    seats = seat_rows(holding(tk), "AVAILABLE", None, None)
     return ChangeSet(outcomes, {"bookings": bookings, "tickets": tickets}, {"showtime_seats": seats})
 
 
@@ -181,7 +186,7 @@ def settle_payments(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
     tk = t.tickets.join(done.select("booking_id", "request_ts"), "booking_id")
     tickets = _replace(t.tickets, tk.select("ticket_id", "request_ts").withColumn("_s", F.lit("CONFIRMED")),
                        "ticket_id", {"status": "_s", "updated_at": "request_ts"})
-    seats = seat_rows(tk, "BOOKED", F.col("booking_id"), None)
+    seats = seat_rows(holding(tk), "BOOKED", F.col("booking_id"), None)
     moved = done.groupBy("showtime_id").agg(F.sum("_n").alias("_n"), F.max("request_ts").alias("_ts"))
     s = t.showtimes.join(moved, "showtime_id", "left")
     showtimes = s.select(*[
@@ -236,7 +241,7 @@ def confirm_tickets(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
                        "ticket_id", {"status": "_s", "updated_at": "request_ts"})
     # Every seat of the booking becomes BOOKED, not only the confirmed ticket's.
     same_booking = t.tickets.join(done.select("booking_id").distinct(), "booking_id")
-    seats = seat_rows(same_booking, "BOOKED", F.col("booking_id"), None)
+    seats = seat_rows(holding(same_booking), "BOOKED", F.col("booking_id"), None)
     history = history_rows(done, "MANUAL_CONFIRM", F.col("_tstatus"), F.lit("CONFIRMED"))
     return ChangeSet(outcomes, {"tickets": tickets}, {"ticket_history": history, "showtime_seats": seats})
 

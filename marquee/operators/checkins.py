@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import minute_offset, sunday_week, trunc_div
+from marquee.functions.exprs import minute_offset, sunday_week, trunc_div, utc
 from marquee.sources.tables import TableSet
 
 
@@ -43,9 +43,9 @@ def _in_period(history: DataFrame, period: str | None, as_of, date=None) -> Data
     if period is None:
         return history
     lo, hi = period_start(period, as_of, date)
-    history = history.where(F.col("action_timestamp") >= F.lit(lo))
+    history = history.where(F.col("action_timestamp") >= utc(lo))
     if hi is not None:
-        history = history.where(F.col("action_timestamp") < F.lit(hi))
+        history = history.where(F.col("action_timestamp") < utc(hi))
     return history
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.exprs import utc
 from marquee.operators.changes import ChangeSet, _reason
 from marquee.operators.schedule import delete_blockers
 from marquee.sources.tables import TableSet
@@ -49,7 +50,9 @@ def retire_catalog(t: TableSet, entity: str, requests: DataFrame, as_of: dt.date
         (~restore & (F.col("blocker_count") > 0), "HAS_BLOCKERS"),
     )).withColumn("accepted", F.col("reason").isNull())
     outcomes = j.select("id", "action", "accepted", "reason", "blocker_count")
-    done = j.where("accepted").select(F.col("id").alias(key), "action", "request_ts")
+    order = F.struct("request_ts", *(["request_id"] if "request_id" in j.columns else []), "action")
+    last = j.where("accepted").groupBy(F.col("id").alias(key)).agg(F.max(order).alias("last"))
+    done = last.select(key, "last.action", "last.request_ts")
     if entity == "genre":
         new = base.join(done.where(F.col("action") == "RETIRE"), key, "left_anti")
     else:
@@ -77,7 +80,7 @@ def retire_finished_movies(t: TableSet, as_of: dt.datetime) -> ChangeSet:
     """
     req = t.movies.where(
         (F.col("status") == "ACTIVE") & (F.col("end_date") < F.lit(as_of.date()))
-    ).select(F.col("movie_id").alias("id"), F.lit(as_of).alias("request_ts"))
+    ).select(F.col("movie_id").alias("id"), utc(as_of).alias("request_ts"))
     cs = retire_catalog(t, "movie", req, as_of)
     outcomes = cs.outcomes.select(
         F.col("id").alias("movie_id"),

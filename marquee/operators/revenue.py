@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.exprs import ratio_pct, utc
 from marquee.sources.tables import TableSet
 
 
@@ -28,10 +29,10 @@ def _show_range(showtimes: DataFrame, start: str | dt.date | None, end: str | dt
     """Showtimes whose UTC show date lies in ``[start, end]``, as a start_time range."""
     if start is not None:
         lo = dt.datetime.combine(_as_date(start), dt.time())
-        showtimes = showtimes.where(F.col("start_time") >= F.lit(lo))
+        showtimes = showtimes.where(F.col("start_time") >= utc(lo))
     if end is not None:
         hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
-        showtimes = showtimes.where(F.col("start_time") < F.lit(hi))
+        showtimes = showtimes.where(F.col("start_time") < utc(hi))
     return showtimes
 
 
@@ -200,7 +201,7 @@ def dashboard_kpis(t: TableSet, as_of: dt.datetime, branch_id: str | None = None
         _money_sum("total_revenue").alias("monthly_revenue"),
         _count_sum("total_tickets_sold").alias("monthly_tickets"),
     )
-    at = F.lit(as_of)
+    at = utc(as_of)
     movies = t.movies.where(
         (F.col("status") == "ACTIVE")
         & (F.col("release_date").cast("timestamp") <= at)
@@ -300,7 +301,6 @@ def genre_stats(t: TableSet) -> DataFrame:
 
 def movie_stats(t: TableSet) -> DataFrame:
     """Per movie: showtimes, seats sold, cached revenue and occupancy from showtime counters."""
-    from marquee.functions.exprs import ratio_pct
 
     booked = F.col("booked_seats")
     avail = F.col("available_seats")

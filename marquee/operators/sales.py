@@ -85,7 +85,7 @@ def showtime_seat_map(t: TableSet, keys: DataFrame | None = None,
 
 def book_requests(t: TableSet) -> DataFrame:
     """BOOK commands, each request once."""
-    return t.requests.where(F.col("command") == "BOOK")
+    return t.where("requests", F.col("command") == "BOOK")
 
 
 def requested_seats(requests: DataFrame) -> DataFrame:

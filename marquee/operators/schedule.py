@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import remaining_seats
+from marquee.functions.exprs import remaining_seats, utc
 from marquee.sources.tables import TableSet
 
 SCHEDULE_COLUMNS = [
@@ -41,7 +41,7 @@ def branch_schedule(t: TableSet, branch_id: str | None = None, start=None, end=N
     if start is not None and end is not None:
         lo = dt.datetime.combine(dt.date.fromisoformat(str(start)), dt.time())
         hi = dt.datetime.combine(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1), dt.time())
-        s = s.where((F.col("start_time") >= F.lit(lo)) & (F.col("start_time") < F.lit(hi)))
+        s = s.where((F.col("start_time") >= utc(lo)) & (F.col("start_time") < utc(hi)))
     return (
         showtime_star(t, s)
         .withColumn("remaining_seats", remaining_seats())
@@ -53,7 +53,7 @@ def branch_schedule(t: TableSet, branch_id: str | None = None, start=None, end=N
 def upcoming_showtimes(t: TableSet, as_of: dt.datetime, movie_id: str | None = None,
                        branch_id: str | None = None, target_date=None) -> DataFrame:
     """Active showtimes starting after ``as_of``, soonest first."""
-    s = t.showtimes.where((F.col("status") == "ACTIVE") & (F.col("start_time") > F.lit(as_of)))
+    s = t.showtimes.where((F.col("status") == "ACTIVE") & (F.col("start_time") > utc(as_of)))
     if movie_id is not None:
         s = s.where(F.col("movie_id") == movie_id)
     if branch_id is not None:
@@ -61,8 +61,8 @@ def upcoming_showtimes(t: TableSet, as_of: dt.datetime, movie_id: str | None = N
     if target_date is not None:
         d = dt.date.fromisoformat(str(target_date))
         lo = dt.datetime.combine(d, dt.time())
-        s = s.where((F.col("start_time") >= F.lit(lo))
-                    & (F.col("start_time") < F.lit(lo + dt.timedelta(days=1))))
+        s = s.where((F.col("start_time") >= utc(lo))
+                    & (F.col("start_time") < utc(lo + dt.timedelta(days=1))))
     return (
         showtime_star(t, s)
         .withColumn("remaining_seats", remaining_seats())
@@ -143,7 +143,7 @@ def showtime_conflicts(t: TableSet, candidates: DataFrame | None = None) -> Data
 def delete_blockers(t: TableSet, as_of: dt.datetime) -> DataFrame:
     """(entity, id, blocker_count): rows that block deleting genres, movies, rooms, showtimes."""
     future = t.showtimes.where(
-        (F.col("status") == "ACTIVE") & (F.col("start_time") > F.lit(as_of))
+        (F.col("status") == "ACTIVE") & (F.col("start_time") > utc(as_of))
     )
     parts = [
         t.movies.groupBy(F.col("genre_id").alias("id")).agg(F.count(F.lit(1)).alias("blocker_count"))

@@ -57,7 +57,17 @@ def _accepted_set(cands: DataFrame) -> DataFrame:
     decisions, and each round decides at least the earliest undecided request, so the
     loop ends with the one-by-one result.
     """
-    wants = _conflict_keys(cands).checkpoint()
+    cands = cands.dropDuplicates(["request_id"])
+    return decide_in_order(_conflict_keys(cands))
+
+
+def decide_in_order(wants: DataFrame) -> DataFrame:
+    """Ids of the requests accepted one by one, where each takes all its keys or is refused.
+
+    ``wants`` has (request_id, ord, key), the keys that each request needs for itself.
+    """
+    wants = wants.distinct().checkpoint()
+    cands = wants.select("request_id").distinct()
     decided = cands.limit(0).select("request_id", F.lit(None).cast("boolean").alias("accepted"))
     total = cands.count()
     while decided.count() < total:
@@ -77,7 +87,9 @@ def _accepted_set(cands: DataFrame) -> DataFrame:
                     F.when(F.col("_blocked"), F.lit(False)).when(F.col("_all_first"), F.lit(True)).alias("accepted"))
             .where(F.col("accepted").isNotNull())
         )
-        decided = decided.unionByName(verdicts).checkpoint()
+        before, decided = decided.count(), decided.unionByName(verdicts).checkpoint()
+        if decided.count() == before:
+            raise ValueError("requests with the same id differ in their order")
     return decided.where("accepted").select("request_id")
 
 

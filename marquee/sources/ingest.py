@@ -112,5 +112,7 @@ def _existing_keys(spark: SparkSession, path: str) -> DataFrame | None:
     """history_ids already stored at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path).select("history_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -206,6 +206,15 @@ class TableSet:
         df = self.raw(name)
         return df.dropDuplicates([REDELIVERED_KEYS[name]]) if self.has_copies(name) else df
 
+    def where(self, name: str, condition) -> DataFrame:
+        """Rows of a table that meet ``condition``, each once.
+
+        Copies are equal rows, so the filter comes first: it reaches the scan, and only what
+        passes is shuffled.
+        """
+        df = self.raw(name).where(condition)
+        return df.dropDuplicates([REDELIVERED_KEYS[name]]) if self.has_copies(name) else df
+
     def distinct_rows(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` (derived from the raw log ``name``) without copies.
 
