@@ -202,13 +202,31 @@ class _Ids(dict):
         words = text.split(" ")
         new = [w for w in dict.fromkeys(words) if w not in self]
         if new:
-            if len(self) + len(new) > CACHE:
+            if len(self) + 2 * len(new) > CACHE:
                 self.clear()
                 new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+            parts = [_stem(w) for w in new]
+            self._learn([x for x in dict.fromkeys(x for p in parts for x in p) if x not in self])
+            for word, (stem, end) in zip(new, parts):
+                self[word] = self[stem] + self[end]
         return b"".join(map(self.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """A word without full stops and commas at its end, and those.
+
+    After a letter they are tokens of their own, and letter case counts for nothing, so both
+    parts are likely to be known already.
+    """
+    stem = word.rstrip(".,")
+    if not stem or not stem[-1].isalpha():
+        stem = word
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> _Ids:
