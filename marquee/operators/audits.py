@@ -125,3 +125,35 @@ def showtime_occupancy(t: TableSet) -> DataFrame:
                    ).alias("occupancy_pct"),
         )
     )
+
+
+#: Every link between tables: child table, its column, parent table and the parent's key.
+LINKS = (
+    ("rooms", "branch_id", "branches", "branch_id"), ("seats", "room_id", "rooms", "room_id"),
+    ("movies", "genre_id", "genres", "genre_id"), ("showtimes", "movie_id", "movies", "movie_id"),
+    ("showtimes", "branch_id", "branches", "branch_id"), ("showtimes", "room_id", "rooms", "room_id"),
+    ("bookings", "showtime_id", "showtimes", "showtime_id"), ("bookings", "branch_id", "branches", "branch_id"),
+    ("tickets", "booking_id", "bookings", "booking_id"), ("tickets", "showtime_id", "showtimes", "showtime_id"),
+    ("tickets", "branch_id", "branches", "branch_id"), ("tickets", "seat_id", "seats", "seat_id"),
+    ("payments", "booking_id", "bookings", "booking_id"), ("checkin_history", "ticket_id", "tickets", "ticket_id"),
+    ("users", "staff.branch_id", "branches", "branch_id"), ("branches", "manager_id", "users", "staff.staff_id"),
+)
+
+
+def orphan_references(t: TableSet) -> DataFrame:
+    """Per link between tables, the rows whose parent doesn't exist.
+
+    Rows are counted per key before the join, so a key with very many rows is one row there.
+    """
+    out = None
+    for child, column, parent, key in LINKS:
+        keys = t[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
+        known = t[parent].select(F.col(key).alias("key"), F.lit(True).alias("known")).where("key is not null").distinct()
+        orphan = F.col("known").isNull()
+        counts = keys.join(known, "key", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("linked_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(orphan).alias("missing_keys"),
+        ).select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "linked_rows", "orphan_rows", "missing_keys")
+        out = counts if out is None else out.unionByName(counts)
+    return out

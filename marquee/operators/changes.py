@@ -14,12 +14,14 @@ map-side, so a hot booking or ticket never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, is_missing_amount, qr_payload, request_order, surrogate_key
+from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, is_missing_amount, qr_payload, request_order, surrogate_key, utc
+from marquee.operators.sales import expand_seat_inventory
 from marquee.sources.tables import SEAT_INVENTORY, TICKET_HISTORY, TableSet, typed
 
 
@@ -348,3 +350,39 @@ def backfill_qr_payloads(t: TableSet, at_millis: int) -> ChangeSet:
         for c in tk.columns
     ])
     return ChangeSet(outcomes, {"tickets": tickets})
+
+
+def scans_outside_window(t: TableSet, requests: DataFrame | None = None) -> DataFrame:
+    """Scans refused as too early or too late, and by how many minutes they missed the gate's hours."""
+    requests = requests if requests is not None else commands(t, "SCAN")
+    refused = check_in_tickets(t, requests).outcomes.where(F.col("reason").isin("TOO_EARLY", "TOO_LATE"))
+    shows = t.tickets.select("ticket_number", "showtime_id").join(t.showtimes.select("showtime_id", "start_time"), "showtime_id")
+    seconds = F.abs(F.unix_micros("request_ts") - F.unix_micros("start_time")) / 1_000_000 - 60 * GATE_MINUTES
+    return (refused.select("request_id", "reason").join(requests.select("request_id", "request_ts", "ticket_number"), "request_id")
+            .join(shows, "ticket_number")
+            .select("request_id", "ticket_number", "showtime_id", "start_time", "reason",
+                    F.floor(seconds / 60 + 0.5).cast("int").alias("minutes_off")))
+
+
+def release_expired_holds(t: TableSet, as_of: dt.datetime) -> ChangeSet:
+    """Cancel pending bookings without a successful payment whose hold ended before ``as_of``.
+
+    All their tickets are cancelled, and the seats that the inventory holds for them go back
+    on sale. Showtime counters don't change, as they only count paid seats.
+    """
+    paid = t.payments.where(F.col("payment_status") == "SUCCESS").select("booking_id")
+    due = (t.bookings.where((F.col("status") == "PENDING") & (F.col("expires_at") < utc(as_of)))
+           .join(paid, "booking_id", "left_anti").select("booking_id", "showtime_id", "expires_at")).checkpoint()
+    shows = t.showtimes.join(due.select("showtime_id"), "showtime_id", "left_semi")
+    seats = expand_seat_inventory(t, shows).join(due.select("booking_id"), "booking_id", "left_semi")
+    cancelled = t.tickets.join(due.select("booking_id"), "booking_id", "left_semi")
+    outcomes = due
+    for rows, name in ((cancelled, "tickets_cancelled"), (seats, "seats_released")):
+        outcomes = outcomes.join(rows.groupBy("booking_id").agg(F.count("*").alias(name)), "booking_id", "left")
+    outcomes = outcomes.na.fill(0, ["tickets_cancelled", "seats_released"])
+    gone = {"status": "_s", "updated_at": "_at"}
+    marks = {"_s": F.lit("CANCELLED"), "_at": utc(as_of)}
+    return ChangeSet(outcomes, {
+        "bookings": _replace(t.bookings, due.select("booking_id").withColumns(marks), "booking_id", gone),
+        "tickets": _replace(t.tickets, cancelled.select("ticket_id").withColumns(marks), "ticket_id", gone),
+    }, {"showtime_seats": seat_rows(seats, "AVAILABLE", None, None)})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import contains_ci, page_count, staff_field
@@ -165,3 +165,29 @@ def branch_entitlements(t: TableSet) -> DataFrame:
         F.explode(F.array(F.lit("edit_rooms"), F.lit("manage_showtimes"))).alias("capability"),
     )
     return local.unionByName(everywhere).distinct()
+
+
+def customer_value(t: TableSet) -> DataFrame:
+    """Per mailbox, what its paid bookings are worth; case and padding of the address don't matter."""
+    def mailbox(column: str) -> Column:
+        return F.lower(F.trim(F.col(column))).alias("email_key")
+
+    spent = (t.payments.where(F.col("payment_status") == "SUCCESS")
+             .groupBy("booking_id").agg(F.sum("final_amount").alias("spent")))
+    genres = t.showtimes.select("showtime_id", "movie_id").join(t.movies.select("movie_id", "genre_id"), "movie_id")
+    paid = (t.bookings.where(F.col("status") == "CONFIRMED")
+            .select("booking_id", "showtime_id", mailbox("customer_email"), "ticket_quantity", "created_at")
+            .join(spent, "booking_id").join(genres.select("showtime_id", "genre_id"), "showtime_id", "left"))
+    # One row per mailbox and genre first; the favourite is then a minimum, not a sorted window.
+    per_genre = paid.groupBy("email_key", "genre_id").agg(
+        F.count("*").alias("bookings"), F.sum("ticket_quantity").alias("tickets"), F.sum("spent").alias("spent"),
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    liked = F.when(F.col("genre_id").isNotNull(), F.struct((-F.coalesce("tickets", F.lit(0))).alias("n"), "genre_id"))
+    totals = per_genre.groupBy("email_key").agg(
+        F.sum("bookings").alias("booking_count"), F.coalesce(F.sum("tickets"), F.lit(0)).alias("ticket_count"),
+        F.sum("spent").cast("decimal(18,2)").alias("total_spent"), F.min("first").alias("first_booking_at"),
+        F.max("last").alias("last_booking_at"), F.min(liked)["genre_id"].alias("favourite_genre_id"))
+    accounts = t.users.groupBy(mailbox("email")).agg(F.min("user_id").alias("user_id"))
+    return totals.join(accounts, "email_key", "left").select(
+        "email_key", "user_id", "booking_count", "ticket_count", "total_spent", "first_booking_at", "last_booking_at",
+        "favourite_genre_id")

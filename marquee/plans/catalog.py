@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import catalog, people, schedule
 from marquee.plans.params import SNAPSHOT, TOP_K, USER_SEARCH_TERM, USERS_PAGE_SIZE
 from marquee.session import configure
-from marquee.sources.tables import TableSet
+from marquee.sources.tables import TableSet, table_path
 
 GENRE_LIST_SQL = """
 SELECT genre_id, genre_name, description FROM genres ORDER BY genre_name, genre_id"""
@@ -254,3 +254,34 @@ def showtime_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocker counts at the snapshot."""
     return schedule.delete_blockers(_t(spark, data_dir), SNAPSHOT)
+
+
+PAYMENT_METHOD_LIST_SQL = """
+SELECT method_name, display_name FROM payment_methods WHERE is_active ORDER BY method_name"""
+
+CUSTOMER_VALUE_SQL = """
+WITH spent AS (
+  SELECT booking_id, SUM(final_amount) AS spent FROM payments WHERE payment_status = 'SUCCESS' GROUP BY booking_id
+), paid AS (
+  SELECT lower(trim(b.customer_email)) AS email_key, b.*, spent.spent, m.genre_id
+  FROM bookings b JOIN spent USING (booking_id) LEFT JOIN showtimes s ON s.showtime_id = b.showtime_id
+  LEFT JOIN movies m ON m.movie_id = s.movie_id WHERE b.status = 'CONFIRMED'
+), liked AS (
+  SELECT email_key, genre_id, row_number() OVER (PARTITION BY email_key ORDER BY SUM(ticket_quantity) DESC, genre_id) AS rank
+  FROM paid WHERE genre_id IS NOT NULL GROUP BY email_key, genre_id
+)
+SELECT p.email_key, (SELECT MIN(user_id) FROM users u WHERE lower(trim(u.email)) = p.email_key) AS user_id,
+       COUNT(*) AS booking_count, SUM(ticket_quantity)::BIGINT AS ticket_count, SUM(spent)::DECIMAL(18,2) AS total_spent,
+       MIN(created_at) AS first_booking_at, MAX(created_at) AS last_booking_at, MAX(l.genre_id) AS favourite_genre_id
+FROM paid p LEFT JOIN liked l ON l.email_key = p.email_key AND l.rank = 1 GROUP BY p.email_key"""
+
+
+def payment_method_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active payment methods by name."""
+    methods = configure(spark).read.parquet(table_path(data_dir, "payment_methods"))
+    return methods.where("is_active").select("method_name", "display_name").orderBy("method_name")
+
+
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid bookings, tickets and money per customer mailbox."""
+    return people.customer_value(TableSet(configure(spark), data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import booking, changes, request_log, scheduling
-from marquee.plans.params import SNAPSHOT_MILLIS
+from marquee.plans.params import SNAPSHOT, SNAPSHOT_MILLIS
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import run_folder, write_change_set
 from marquee.sources.tables import TableSet
@@ -179,3 +179,13 @@ def place_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole command log in event order and write the new state of every table."""
     return _run(spark, "apply_request_log", request_log.apply_request_log(_t(spark, data_dir)))
+
+
+def scans_outside_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes by which refused door scans missed the admission window."""
+    return changes.scans_outside_window(_t(spark, data_dir))
+
+
+def release_expired_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancel unpaid bookings whose hold ended before the snapshot, and free their seats."""
+    return _run(spark, "release_expired_holds", changes.release_expired_holds(_t(spark, data_dir), SNAPSHOT))

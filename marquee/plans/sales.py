@@ -306,3 +306,8 @@ def expired_holds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _t(spark, data_dir)
     return report(t.bookings, t.payments)
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that point to no parent, per link between tables."""
+    return audits.orphan_references(TableSet(configure(spark), data_dir))
