@@ -162,8 +162,11 @@ def apply_request_log(t: TableSet) -> ChangeSet:
         "showtime_id", "left",
     ).select("*", F.when(F.col("_new"), F.col("_from")).alias("exists_from")).drop("_new", "_from") \
         .dropDuplicates(["showtime_id"])
-    log = t.requests.where(F.col("command") != "SCHEDULE")
-    books = log.where(F.col("command") == "BOOK")
+    log = t.requests.where(F.coalesce("command", F.lit("")) != "SCHEDULE")
+    unknown = log.where(~F.coalesce(F.col("command").isin(
+        "BOOK", "PAY", "CANCEL_BOOKING", "CONFIRM_TICKET", "CANCEL_TICKET", "SCAN"), F.lit(False)))
+    named = F.when(~_blank_col(F.col("showtime_id")), F.col("showtime_id"))
+    books = log.where(F.col("command") == "BOOK").withColumn("showtime_id", named)
     # Where each booking and ticket lives, including those created by BOOK commands of the log.
     booking_home = t.bookings.select("booking_id", "showtime_id").unionByName(
         books.select(F.concat(F.lit("BK-"), F.col("request_id")).alias("booking_id"), "showtime_id"))
@@ -221,6 +224,8 @@ def apply_request_log(t: TableSet) -> ChangeSet:
     outcomes = (
         folded.where(F.col("kind") == "outcome").select("request_id", "command", "accepted", "reason")
         .unionByName(unrouted.drop("kind"))
+        .unionByName(unknown.select("request_id", "command", F.lit(False).alias("accepted"),
+                                    F.lit("UNKNOWN_COMMAND").alias("reason")))
         .unionByName(sched.outcomes.select("request_id", F.lit("SCHEDULE").alias("command"), "accepted", "reason"))
     )
     tables = _new_tables(t, sched, folded, keyed)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import booking, changes, request_log, scheduling
+from marquee.operators import booking, changes, mixed_logs, request_log, scheduling
 from marquee.plans.params import SNAPSHOT, SNAPSHOT_MILLIS
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import run_folder, write_change_set
-from marquee.sources.tables import TableSet
+from marquee.sources.tables import TableSet, table_path
 
 
 # Each single-command batch has a closed form: per booking or ticket, only the earliest
@@ -189,3 +189,20 @@ def scans_outside_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_expired_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel unpaid bookings whose hold ended before the snapshot, and free their seats."""
     return _run(spark, "release_expired_holds", changes.release_expired_holds(_t(spark, data_dir), SNAPSHOT))
+
+
+def _log(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """A request log, each request once (copies are identical rows)."""
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).dropDuplicates(["request_id"])
+
+
+def apply_catalog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the back office's log of changes to genres, movies, rooms and showtimes."""
+    log = _log(spark, data_dir, "catalog_requests", mixed_logs.CATALOG_REQUESTS)
+    return _run(spark, "apply_catalog_requests", mixed_logs.apply_catalog_requests(_t(spark, data_dir), log))
+
+
+def apply_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log of registrations, account patches and deactivations to the users."""
+    log = _log(spark, data_dir, "account_requests", mixed_logs.ACCOUNT_REQUESTS)
+    return _run(spark, "apply_account_requests", mixed_logs.apply_account_requests(_t(spark, data_dir), log))

@@ -73,10 +73,14 @@ def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_tables(spark, data_dir, run_folder(spark, "ingest_tables"))
 
 
-def ingest_checkin_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the scan log into a clean history table partitioned by scan date."""
+def ingest_checkin_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the scan log into a clean history table partitioned by scan date.
+
+    ``target_dir`` holds the lasting history and quarantine tables, to which a rerun on the same
+    files adds nothing; without it both go to a new run folder.
+    """
     _t(spark, data_dir)
-    folder = run_folder(spark, "ingest_checkin_history")
+    folder = target_dir or run_folder(spark, "ingest_checkin_history")
     target = os.path.join(folder, "checkin_history")
     ingest.ingest_checkin_history(spark, data_dir, target, os.path.join(folder, "quarantine"))
     return spark.read.parquet(target).select(*SCHEMAS["checkin_history"].fieldNames())

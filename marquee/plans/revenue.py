@@ -152,22 +152,30 @@ def write_fact_table(facts: DataFrame, path: str) -> str:
     return write_partitions(facts, path, ["revenue_date"])
 
 
-def build_daily_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the daily branch revenue facts over the whole history."""
+def build_daily_branch_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build and store the daily branch revenue facts over the whole history.
+
+    ``target`` is the lasting fact table, of which a rerun replaces only the dates that it
+    builds; without it the facts go to a new run folder. Returns the stored table.
+    """
     t = _tables(spark, data_dir)
-    path = os.path.join(run_folder(spark, "daily_branch_revenue"), "daily_branch_revenue")
+    path = target or os.path.join(run_folder(spark, "daily_branch_revenue"), "daily_branch_revenue")
     facts = ops.build_daily_branch_revenue(t).select(*BRANCH_FACT_COLUMNS)
     write_fact_table(facts, path)
-    return facts
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
+
 
+def build_daily_movie_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build and store the daily movie revenue facts over the whole history.
 
-def build_daily_movie_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the daily movie revenue facts over the whole history."""
+    ``target`` is the lasting fact table, of which a rerun replaces only the dates that it
+    builds; without it the facts go to a new run folder. Returns the stored table.
+    """
     t = _tables(spark, data_dir)
-    path = os.path.join(run_folder(spark, "daily_movie_revenue"), "daily_movie_revenue")
+    path = target or os.path.join(run_folder(spark, "daily_movie_revenue"), "daily_movie_revenue")
     facts = ops.build_daily_movie_revenue(t).select(*MOVIE_FACT_COLUMNS)
     write_fact_table(facts, path)
-    return facts
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
 
 def branch_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,9 @@ def ingest_checkin_history(spark: SparkSession, data_dir: str, target: str, quar
         bad = bad.join(seen, "history_id", "left_anti")
     # Fix this run's rows before appending: re-reading them afterwards would see them as old.
     clean = clean.checkpoint()
-    clean.withColumn("action_date", F.to_date("action_timestamp")).write.mode("append") \
-        .partitionBy("action_date").parquet(target)
+    # One date's rows go to few tasks, so that each date gets few files; adaptive execution splits busy dates.
+    dated = clean.withColumn("action_date", F.to_date("action_timestamp")).hint("rebalance", F.col("action_date"))
+    dated.write.mode("append").partitionBy("action_date").parquet(target)
     bad.write.mode("append").parquet(quarantine)
     return clean
 

@@ -125,3 +125,23 @@ def test_results_do_not_depend_on_the_clock_zone(small_dir):
     runs = [subprocess.run([sys.executable, "-c", code, small_dir], env=os.environ | {"TZ": zone, "PYTHONPATH": top},
                            capture_output=True, text=True, check=True).stdout for zone in ("UTC", "Asia/Ho_Chi_Minh")]
     assert "total_revenue" in runs[0] and runs[0] == runs[1]
+
+
+def test_every_request_of_the_log_has_an_outcome(spark):
+    from marquee.operators import request_log
+
+    made_up = [{"request_id": f"r{k}", "request_ts": ts(AT + str(k)), "command": c, "showtime_id": "", "seat_ids": [1],
+                "customer_email": "a@x.example"} for k, c in enumerate(("BOOK", "REFUND", None))]
+    got = request_log.apply_request_log(tables(spark, requests=made_up)).outcomes.collect()
+    assert {r.request_id: r.reason for r in got} == {"r0": "MISSING_FIELDS", "r1": "UNKNOWN_COMMAND", "r2": "UNKNOWN_COMMAND"}
+
+
+def test_reruns_keep_lasting_tables(spark, small_dir, tmp_path):
+    from marquee.plans import masterdata as jobs
+    from marquee.plans import revenue
+
+    facts, history = str(tmp_path / "facts"), str(tmp_path / "history")
+    first = revenue.build_daily_branch_revenue(spark, small_dir, facts).count()
+    assert revenue.build_daily_branch_revenue(spark, small_dir, facts).count() == first > 0
+    first = jobs.ingest_checkin_history(spark, small_dir, history).count()
+    assert jobs.ingest_checkin_history(spark, small_dir, history).count() == first > 0
