@@ -44,15 +44,18 @@ def seat_holds(t: TableSet, tickets: DataFrame | None = None, with_lock: bool =
     )
 
 
-def expand_seat_inventory(t: TableSet, showtimes: DataFrame | None = None) -> DataFrame:
-    """One row per showtime (any status) and seat of its room, with the sale state."""
+def expand_seat_inventory(t: TableSet, showtimes: DataFrame | None = None, with_lock: bool = True) -> DataFrame:
+    """One row per showtime (any status) and seat of its room, with the sale state.
+
+    Without ``with_lock`` the column ``locked_until`` is left out, and bookings are not read.
+    """
     s = (showtimes if showtimes is not None else t.showtimes).select("showtime_id", "room_id")
     seats = t.seats.select("seat_id", "room_id")
     grid = s.join(seats, "room_id").select("showtime_id", "seat_id")
-    return grid.join(seat_holds(t), ["showtime_id", "seat_id"], "left").select(
+    return grid.join(seat_holds(t, with_lock=with_lock), ["showtime_id", "seat_id"], "left").select(
         "showtime_id", "seat_id",
         F.coalesce("status", F.lit("AVAILABLE")).alias("status"),
-        "booking_id", "locked_until",
+        "booking_id", *(["locked_until"] if with_lock else []),
     )
 
 
@@ -72,7 +75,7 @@ def showtime_seat_map(t: TableSet, keys: DataFrame | None = None,
     s = t.showtimes
     if keys is not None:
         s = s.join(keys.select("showtime_id"), "showtime_id", "left_semi")
-    inv = inventory if inventory is not None else expand_seat_inventory(t, s)
+    inv = inventory if inventory is not None else expand_seat_inventory(t, s, with_lock=False)
     seats = t.seats.select(
         "seat_id", "seat_row", "seat_number", "seat_type_id", "type_name", "price_multiplier",
         "color_code", F.col("status").alias("seat_status"),

@@ -7,8 +7,9 @@ not recompute the batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.operators import booking, changes, mixed_logs, request_log, scheduling
+from marquee.operators import booking, catalog_changes, changes, mixed_logs, request_log, scheduling
 from marquee.plans.params import SNAPSHOT, SNAPSHOT_MILLIS
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import run_folder, write_change_set
@@ -206,3 +207,21 @@ def apply_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log of registrations, account patches and deactivations to the users."""
     log = _log(spark, data_dir, "account_requests", mixed_logs.ACCOUNT_REQUESTS)
     return _run(spark, "apply_account_requests", mixed_logs.apply_account_requests(_t(spark, data_dir), log))
+
+
+def new_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations and creations whose keys are all new to the stored users, rooms, movies and genres.
+
+    Returns table_name, request_id and key (the username or the entity's id).
+    """
+    t = _t(spark, data_dir)
+    created = _log(spark, data_dir, "catalog_requests", mixed_logs.CATALOG_REQUESTS).where("command = 'CREATE'")
+    registered = _log(spark, data_dir, "account_requests", mixed_logs.ACCOUNT_REQUESTS).where("command = 'REGISTER'")
+    candidates = {"users": (registered, "username")}
+    for entity, table in (("ROOM", "rooms"), ("MOVIE", "movies"), ("GENRE", "genres")):
+        key = catalog_changes.KEYS[table]
+        candidates[table] = (created.where(F.col("entity") == entity).withColumn(key, F.col("entity_id")), key)
+    found = [catalog_changes.new_keys_only(rows, t[table], catalog_changes.KEY_SETS[table])
+             .select(F.lit(table).alias("table_name"), "request_id", F.col(key).alias("key"))
+             for table, (rows, key) in candidates.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.operators import mixed_logs
+from marquee.plans import changes as jobs
 from marquee.sources.tables import TableSet
 from tests.sequential import load
 
@@ -170,3 +171,18 @@ def test_account_log(spark, which, request):
                                staff and staff["branch_id"], staff and staff["is_active"])))
 
     assert sorted(map(account, new)) == sorted(map(account, users.values()))
+
+
+def test_new_keys_only(spark, mid_dir):
+    stored = {"users": set(), "rooms": {(r["branch_id"], r["room_code"]) for r in load(mid_dir, "rooms")}}
+    for u in load(mid_dir, "users"):
+        stored["users"] |= {("name", u["username"].lower()), ("mail", u["email"].lower())}
+    expected = {("users", r["request_id"]) for r in log(mid_dir, "account_requests") if r["command"] == "REGISTER"
+                and not {("name", (r["username"] or "").lower()), ("mail", (r["email"] or "").lower())} & stored["users"]}
+    for entity, table, key in (("ROOM", "rooms", "room_id"), ("MOVIE", "movies", "movie_id"), ("GENRE", "genres", "genre_id")):
+        ids = {r[key] for r in load(mid_dir, table)}
+        expected |= {(table, r["request_id"]) for r in log(mid_dir, "catalog_requests")
+                     if (r["command"], r["entity"]) == ("CREATE", entity) and r["entity_id"] not in ids
+                     and (table != "rooms" or (r["branch_id"], r["room_code"]) not in stored["rooms"])}
+    got = jobs.new_keys_only(spark, mid_dir).collect()
+    assert {(r.table_name, r.request_id) for r in got} == expected and len(got) == len(expected)
