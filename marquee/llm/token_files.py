@@ -235,7 +235,11 @@ def _tokenizer(path: str) -> _Ids:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Ids of every text with ``end_id`` after them: doc_id, n, ids (packed as 32-bit little-endian)."""
+    """Ids of every text with ``end_id`` after them: doc_id, n, ids (packed as 32-bit little-endian).
+
+    The texts are dealt out by ranges of doc_id first. Spark reads the input of such a split
+    twice, once to find the ranges, so a split after this step would tokenize twice.
+    """
     prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,16 +251,17 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                     [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, ids binary")
+    return docs.select("doc_id", "text").repartitionByRange("doc_id").mapInArrow(run, "doc_id long, n long, ids binary")
 
 
 def write_ids(encoded: DataFrame, path: str) -> np.ndarray:
     """Write the ids of :func:`tokenize` to ``path`` in ascending doc_id order; returns the order-0 table.
 
-    Documents are sorted by ranges of doc_id, so no task holds them all. The table is also
-    written, to ``path``/frequencies, since files can't be read without it.
+    Partitions hold ranges of doc_id, as :func:`tokenize` leaves them, and are sorted one by one,
+    so no task holds all documents. The table is also written, to ``path``/frequencies, since
+    files can't be read without it.
     """
-    encoded = stored(encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encoded = stored(encoded.sortWithinPartitions("doc_id")
                      .withColumn("part", F.spark_partition_id()), "token-files")
     parts = encoded.groupBy("part").agg(F.sum("n").alias("total"))
     before = parts.select("part", (F.sum("total").over(W.orderBy("part")) - F.col("total")).alias("before"))
