@@ -7,7 +7,8 @@ and the general frequency of ids (order 0). The mixture gives the id's interval
 step. Many blocks are coded side by side, one array element each.
 
 Files are Parquet tables of segments, so any store that Spark writes to will do. A segment
-holds whole documents: their ids, lengths, first place among all ids, and coded blocks.
+holds whole documents: their ids, lengths, place in their part of the corpus, and coded
+blocks. Texts are tokenized and coded in one pass, so ids are never stored or moved uncoded.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,26 +26,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marquee.llm.stage import documents, prepare, small, stored
+from marquee.llm.stage import documents, prepare, small
 from marquee.llm.words import slices
 from marquee.sources.sinks import run_folder, write_table
 
-#: Ids in a block, and blocks coded side by side at most.
-BLOCK, LANES = 2048, 2048
+#: Ids in a block, blocks in a segment of short documents, and blocks coded side by side.
+BLOCK, SEGMENT_BLOCKS, LANES = 2048, 8, 2048
 #: Bits of the order-0 frequencies and of the mixing weights; their sum is the coder's resolution.
 FREQUENCY_BITS, WEIGHT_BITS = 20, 8
-#: Contexts that a block remembers, per order.
-SLOTS = 4096
+#: Bits of the number of contexts that a block remembers, per order.
+SLOT_BITS = 10
 #: Documents whose ids give the order-0 frequencies.
 FREQUENCY_DOCS = 500
 #: Cached words per worker; the cache starts anew when full.
-CACHE = 400_000
+CACHE = 600_000
+#: Words given to the tokenizer in one text.
+JOINED = 512
 
-_TOP, _LEAST = np.uint64(48), np.uint64(1 << 48)
-_WORD = np.uint64(16)
+_WORD, _WORD_MASK = np.uint64(32), np.uint64((1 << 32) - 1)
 _TOTAL_BITS = np.uint64(FREQUENCY_BITS + WEIGHT_BITS)
+_FACTORS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 
-SEGMENT_SCHEMA = ("start long, doc_ids array<long>, lengths array<int>, blocks array<binary>, checksums array<long>")
+SEGMENT_SCHEMA = ("part int, start long, n long, doc_ids array<long>, lengths array<int>, blocks array<binary>, "
+                  "checksums array<long>")
 
 
 def cumulative(counts: np.ndarray) -> np.ndarray:
@@ -50,140 +56,132 @@ def cumulative(counts: np.ndarray) -> np.ndarray:
     free = (1 << FREQUENCY_BITS) - len(counts)
     shares = 1 + (counts * (free / max(1, counts.sum()))).astype(np.int64)
     shares[np.argmax(counts)] += (1 << FREQUENCY_BITS) - shares.sum()
-    return np.append(0, np.cumsum(shares)).astype(np.uint64)
+    return np.append(0, np.cumsum(shares)).astype(np.int32)
 
 
 class _Mixer:
-    """Predictions of order 1 and 2 for many blocks, and the weights that they have earned."""
+    """Predictions of order 1 and 2 (in this order) for many blocks, and the weights that they have earned.
+
+    A cell holds the id that last followed a context, times four, plus how often in a row it
+    did so (three at most). Weights are the rates at which predictions of this certainty came
+    true, out of 256; what they leave goes to order 0, which never gets nothing.
+    """
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.next = [np.full(lanes * SLOTS, -1, np.int32) for _ in "12"]
-        self.sure = [np.zeros(lanes * SLOTS, np.uint8) for _ in "12"]
-        self.hits = [np.full(lanes * 4, 64, np.int64) for _ in "12"]  # per certainty, out of 256
-
-    def predict(self, n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """For the first ``n`` blocks: the ids predicted, and the weights of order 1, 2 and 0."""
-        lane = self.lane[:n]
-        keys = (self.last[:n] * 0x9E3779B1, self.last[:n] * 0x9E3779B1 + self.before[:n] * 0x85EBCA77)
-        self.at = [lane * SLOTS + ((key >> 9) ^ key) % SLOTS for key in keys]
-        ids = [table[at] for table, at in zip(self.next, self.at)]
-        self.row = [lane * 4 + sure[at] for sure, at in zip(self.sure, self.at)]
-        first, second = (np.where(i >= 0, hits[row], 0) for i, hits, row in zip(ids, self.hits, self.row))
-        second = second * 15 >> 4
-        first = (256 - second) * first * 15 >> 12
-        return ids, [first, second, 256 - first - second]
-
-    def learn(self, n: int, ids: list[np.ndarray], actual: np.ndarray) -> None:
-        for k in range(2):
-            right = ids[k] == actual
-            rate = self.hits[k][self.row[k]]
-            self.hits[k][self.row[k]] = np.where(ids[k] >= 0, rate + ((right * 255 - rate) >> 4), rate)
-            sure = self.sure[k][self.at[k]]
-            self.sure[k][self.at[k]] = np.where(right, np.minimum(sure + 1, 3), 0)
-            self.next[k][self.at[k]] = actual
-        self.before[:n], self.last[:n] = self.last[:n], actual
-
-
-def _interval(ids: np.ndarray, predicted: list, weights: list, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each id's share of the mixture begins, and how wide it is."""
-    general = weights[2].astype(np.uint64)
-    begin, width = table[ids] * general, (table[ids + 1] - table[ids]) * general
-    for guess, weight in zip(predicted, weights):
-        share = weight.astype(np.uint64) << np.uint64(FREQUENCY_BITS)
-        begin, width = begin + share * (guess < ids), width + share * (guess == ids)
+        places = np.arange(2 * lanes).reshape(2, lanes)
+        self.cells, self.first_cell = np.zeros(2 * lanes << SLOT_BITS, np.int32), places << SLOT_BITS
+        self.rates, self.first_rate = np.tile(np.array([16, 96, 160, 208], np.int32), 2 * lanes), places * 4
+        self.context = np.zeros((2, lanes), np.uint32)
+
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the first ``n`` blocks: the two ids predicted, their shares, and the weight of order 0."""
+        self.at = self.first_cell[:, :n] + (self.context[:, :n] * _FACTORS[0] >> np.uint32(32 - SLOT_BITS))
+        self.cell = self.cells[self.at]
+        self.row = self.first_rate[:, :n] + (self.cell & 3)
+        self.rate = self.rates[self.row]
+        weights = self.rate.copy()
+        weights[0] = (256 - weights[1]) * weights[0] >> 8
+        self.guess = self.cell >> 2
+        return self.guess, weights << FREQUENCY_BITS, 256 - weights[0] - weights[1]
+
+    def learn(self, n: int, actual: np.ndarray) -> None:
+        right = self.guess == actual
+        self.rates[self.row] = self.rate + ((right * np.int32(255) - self.rate) >> 4)
+        self.cells[self.at] = np.where(right, np.minimum(self.cell + 1, self.cell | 3), actual << 2)
+        last = actual.astype(np.uint32) + np.uint32(1)
+        self.context[1, :n] = self.context[0, :n] * _FACTORS[1] + last
+        self.context[0, :n] = last
+
+
+def _interval(ids: np.ndarray, guess: np.ndarray, shares: np.ndarray, general: np.ndarray,
+              table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each id's part of the mixture begins, and how wide it is."""
+    first = table[ids]
+    begin = first * general + (shares * (guess < ids)).sum(axis=0, dtype=np.int32)
+    width = (table[ids + 1] - first) * general + (shares * (guess == ids)).sum(axis=0, dtype=np.int32)
     return begin, width
 
 
-def _find(target: np.ndarray, predicted: list, weights: list, table: np.ndarray) -> np.ndarray:
-    """The id whose interval holds ``target``."""
-    low, high = np.minimum(*predicted).astype(np.int64), np.maximum(*predicted).astype(np.int64)
-    swapped = predicted[0] > predicted[1]
-    shares = [np.where(swapped, weights[1], weights[0]), np.where(swapped, weights[0], weights[1])]
-    general, rest, found = weights[2].astype(np.uint64), target, np.full(len(target), -1, np.int64)
-    for guess, share in zip((low, high), shares):
-        share = share.astype(np.uint64) << np.uint64(FREQUENCY_BITS)
-        begin = table[np.maximum(guess, 0)] * general
-        end = table[guess + 1] * general + share
-        passed = (found < 0) & (rest >= begin) & (guess >= 0)
-        found = np.where(passed & (rest < end), guess, found)
-        rest = np.where(passed & (rest >= end), rest - share, rest)
-    return np.where(found < 0, np.searchsorted(table, rest // general, side="right") - 1, found)
+def _find(target: np.ndarray, guess: np.ndarray, shares: np.ndarray, general: np.ndarray, table: np.ndarray,
+          id_at: np.ndarray) -> np.ndarray:
+    """The id whose interval holds ``target``: take out the predictions' shares, then look up order 0."""
+    low, high = guess.min(axis=0), guess.max(axis=0)
+    low_share = np.where(guess[0] <= guess[1], shares[0], shares[1])
+    for one, share in ((low, low_share), (high, shares[0] + shares[1] - low_share)):
+        target = target - np.minimum(np.maximum(target - table[one] * general, 0), share)
+    return id_at[target // general]
+
+
+def _by_length(sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the blocks from the longest to the shortest, their sizes, and how many reach each step."""
+    order = np.argsort(-np.array(sizes, np.int64), kind="stable")
+    sizes = np.array(sizes, np.int64)[order]
+    return order, sizes, np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))
 
 
 def encode_blocks(blocks: list[np.ndarray], table: np.ndarray) -> list[bytes]:
     """Code each block of ids by itself, all of them side by side."""
-    order = np.argsort([-len(b) for b in blocks], kind="stable")
-    sizes = np.array([len(blocks[k]) for k in order])
-    ids = np.zeros((sizes.max(initial=0), len(blocks)), np.int64)
+    order, sizes, reach = _by_length([len(b) for b in blocks])
+    ids = np.zeros((len(reach), len(blocks)), np.int32)
     for lane, k in enumerate(order):
         ids[: sizes[lane], lane] = blocks[k]
-    mixer, lanes = _Mixer(len(blocks)), np.arange(len(blocks))
+    mixer = _Mixer(len(blocks))
     low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
-    out, used = np.zeros((len(blocks), 2 * len(ids) + 8), np.uint16), np.zeros(len(blocks), np.int64)
-    for step in range(len(ids)):
-        n = int(np.searchsorted(-sizes, -step))  # blocks that still have ids
+    out, used = np.zeros((len(blocks), len(ids) + 1), np.uint32), np.zeros(len(blocks), np.int64)
+    for step, n in enumerate(reach.tolist()):
         actual = ids[step, :n]
-        predicted, weights = mixer.predict(n)
-        begin, share = _interval(actual, predicted, weights, table)
+        begin, share = _interval(actual, *mixer.predict(n), table)
+        mixer.learn(n, actual)
         unit = width[:n] >> _TOTAL_BITS
-        low[:n] += unit * begin
-        width[:n] = unit * share
-        mixer.learn(n, predicted, actual)
-        while len(going := _full(low[:n], width[:n])):
-            out[going, used[going]] = low[going] >> _TOP
+        low[:n] += unit * begin.astype(np.uint64)
+        width[:n] = unit * share.astype(np.uint64)
+        going = np.flatnonzero(width[:n] <= _WORD_MASK)
+        if len(going):
+            out[going, used[going]] = low[going] >> _WORD
             used[going] += 1
-            low[going] <<= _WORD
-            width[going] <<= _WORD
-    for _ in range(4):
-        out[lanes, used] = low >> _TOP
-        used += 1
-        low <<= _WORD
+            _widen(low, width, going)
+    out[np.arange(len(blocks)), used] = (low + _WORD_MASK) >> _WORD  # the interval's first value that ends in zeros
     coded: list[bytes] = [b""] * len(blocks)
     for lane, k in enumerate(order):
-        coded[k] = out[lane, : used[lane]].astype("<u2").tobytes()
+        coded[k] = out[lane, : used[lane] + 1].astype("<u4").tobytes()
     return coded
 
 
-def _full(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose leading word is settled; a narrow interval across a border is cut to settle it."""
-    settled = (low ^ (low + width)) >> _TOP == 0
-    narrow = ~settled & (width < _LEAST)
-    width[narrow] = (~low[narrow] + np.uint64(1)) & (_LEAST - np.uint64(1))
-    return np.flatnonzero(settled | narrow)
+def _widen(low: np.ndarray, width: np.ndarray, going: np.ndarray) -> None:
+    """Drop the leading word of narrow intervals; one that crosses a border is cut there to settle the word."""
+    start = low[going]
+    room = (~start & _WORD_MASK) + np.uint64(1)
+    width[going] = np.minimum(width[going], room) << _WORD
+    low[going] = start << _WORD
 
 
 def decode_blocks(coded: list[bytes], sizes: list[int], table: np.ndarray) -> list[np.ndarray]:
     """The ids of each block, of which there are ``sizes``."""
-    order = np.argsort([-n for n in sizes], kind="stable")
-    count = np.array([sizes[k] for k in order])
-    words = np.zeros((len(coded), max(map(len, coded), default=0) // 2 + 4), np.uint64)
+    order, count, reach = _by_length(sizes)
+    words = np.zeros((len(coded), max([len(x) // 4 for x in coded] + [len(reach)]) + 3), np.uint32)
     for lane, k in enumerate(order):
-        words[lane, : len(coded[k]) // 2] = np.frombuffer(coded[k], "<u2")
-    mixer, used = _Mixer(len(coded)), np.full(len(coded), 4)
+        words[lane, : len(coded[k]) // 4] = np.frombuffer(coded[k], "<u4")
+    id_at = np.repeat(np.arange(len(table) - 1, dtype=np.int32), np.diff(table))
+    mixer, used = _Mixer(len(coded)), np.full(len(coded), 2)
     low, width = np.zeros(len(coded), np.uint64), np.full(len(coded), 2**64 - 1, np.uint64)
-    value = np.zeros(len(coded), np.uint64)
-    for k in range(4):
-        value = value << _WORD | words[:, k]
-    ids = np.zeros((count.max(initial=0), len(coded)), np.int64)
+    value = words[:, 0].astype(np.uint64) << _WORD | words[:, 1]
+    ids = np.zeros((len(reach), len(coded)), np.int32)
     most = np.uint64((1 << int(_TOTAL_BITS)) - 1)
-    for step in range(len(ids)):
-        n = int(np.searchsorted(-count, -step))
-        predicted, weights = mixer.predict(n)
+    for step, n in enumerate(reach.tolist()):
+        mixed = mixer.predict(n)
         unit = width[:n] >> _TOTAL_BITS
-        actual = _find(np.minimum((value[:n] - low[:n]) // unit, most), predicted, weights, table)
-        begin, share = _interval(actual, predicted, weights, table)
-        ids[step, :n] = actual
-        low[:n] += unit * begin
-        width[:n] = unit * share
-        mixer.learn(n, predicted, actual)
-        while len(going := _full(low[:n], width[:n])):
+        target = np.minimum((value[:n] - low[:n]) // unit, most).astype(np.int32)
+        actual = ids[step, :n] = _find(target, *mixed, table, id_at)
+        begin, share = _interval(actual, *mixed, table)
+        mixer.learn(n, actual)
+        low[:n] += unit * begin.astype(np.uint64)
+        width[:n] = unit * share.astype(np.uint64)
+        going = np.flatnonzero(width[:n] <= _WORD_MASK)
+        if len(going):
             value[going] = value[going] << _WORD | words[going, used[going]]
             used[going] += 1
-            low[going] <<= _WORD
-            width[going] <<= _WORD
-    out: list[np.ndarray] = [np.empty(0, np.int64)] * len(coded)
+            _widen(low, width, going)
+    out: list[np.ndarray] = [np.empty(0, np.int32)] * len(coded)
     for lane, k in enumerate(order):
         out[k] = ids[: count[lane], lane]
     return out
@@ -197,35 +195,48 @@ class _Ids(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if new:
-            if len(self) + 2 * len(new) > CACHE:
-                self.clear()
-                new = list(dict.fromkeys(words))
-            parts = [_stem(w) for w in new]
-            self._learn([x for x in dict.fromkeys(x for p in parts for x in p) if x not in self])
-            for word, (stem, end) in zip(new, parts):
-                self[word] = self[stem] + self[end]
-        return b"".join(map(self.__getitem__, words))
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_word[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self]
+        if len(self) + 2 * len(new) > CACHE:
+            self.clear()
+            new = list(dict.fromkeys(chain.from_iterable(split)))
+        parts = [_stem(w) for w in new]
+        self._learn([x for x in dict.fromkeys(chain.from_iterable(parts)) if x not in self])
+        for word, (stem, end) in zip(new, parts):
+            self[word] = self[stem] + self[end]
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+        """Encode new words. Plain ones are given to the tokenizer many at a time, as each ends in one word end."""
+        plain = [w for w in words if w.isalpha() and max(w) < "\u0250"]
+        other = [w for w in words if not (w.isalpha() and max(w) < "\u0250")]
+        groups = [plain[k : k + JOINED] for k in range(0, len(plain), JOINED)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(group):
+                packed, ends = ids.tobytes(), (4 * ends).tolist()
+                self.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
+            else:
+                other += group
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
 
 def _stem(word: str) -> tuple[str, str]:
-    """A word without full stops and commas at its end, and those.
+    """A word without the punctuation at its end, and that.
 
-    After a letter they are tokens of their own, and letter case counts for nothing, so both
-    parts are likely to be known already.
+    After a letter, punctuation is tokens of its own, and letter case counts for nothing, so
+    both parts are likely to be known already.
     """
-    stem = word.rstrip(".,")
+    stem = word.rstrip(".,;:!?*$%&#")
     if not stem or not stem[-1].isalpha():
         stem = word
-    return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
+    return stem.lower() if stem.isalpha() and max(stem) < "\u0250" else stem, word[len(stem):]
 
 
 @lru_cache(maxsize=1)
@@ -234,75 +245,91 @@ def _tokenizer(path: str) -> _Ids:
     return _Ids(path)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Ids of every text with ``end_id`` after them: doc_id, n, ids (packed as 32-bit little-endian).
-
-    The texts are dealt out by ranges of doc_id first. Spark reads the input of such a split
-    twice, once to find the ranges, so a split after this step would tokenize twice.
-    """
-    prepare(docs.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                ids = [_tokenizer(tokenizer_path).encode(x) + end for x in batch.column("text").fill_null("").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "n", "ids"])
-
-    return docs.select("doc_id", "text").repartitionByRange("doc_id").mapInArrow(run, "doc_id long, n long, ids binary")
-
-
-def write_ids(encoded: DataFrame, path: str) -> np.ndarray:
-    """Write the ids of :func:`tokenize` to ``path`` in ascending doc_id order; returns the order-0 table.
-
-    Partitions hold ranges of doc_id, as :func:`tokenize` leaves them, and are sorted one by one,
-    so no task holds all documents. The table is also written, to ``path``/frequencies, since
-    files can't be read without it.
+class _Segment(NamedTuple):
+    start: int
+    doc_ids: list[int | None]
+    lengths: list[int]
+    ids: np.ndarray
+
+
+def _segments(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[_Segment]:
+    """Tokenize texts in their order; a segment ends with the document that fills its blocks."""
+    end, start = np.array([end_id], "<u4").tobytes(), 0
+    doc_ids, found, size = [], [], 0
+    for batch in chain.from_iterable(slices(whole, "text") for whole in batches):
+        texts = batch.column("text").fill_null("").to_pylist()
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _tokenizer(tokenizer_path).encode(texts)):
+            doc_ids.append(doc_id)
+            found.append(ids + end)
+            size += len(ids) // 4 + 1
+            if size >= SEGMENT_BLOCKS * BLOCK:
+                yield _Segment(start, doc_ids, [len(x) // 4 for x in found], np.frombuffer(b"".join(found), "<u4"))
+                start += size
+                doc_ids, found, size = [], [], 0
+    if doc_ids:
+        yield _Segment(start, doc_ids, [len(x) // 4 for x in found], np.frombuffer(b"".join(found), "<u4"))
+
+
+def _coded(part: int, segments: list[_Segment], table: np.ndarray) -> pa.RecordBatch:
+    """Rows of the segment table."""
+    cut = [[s.ids[k : k + BLOCK] for k in range(0, len(s.ids), BLOCK)] for s in segments]
+    blocks = list(chain.from_iterable(cut))
+    coded = iter([x for k in range(0, len(blocks), 2 * LANES) for x in encode_blocks(blocks[k : k + 2 * LANES], table)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part] * len(segments), pa.int32()), pa.array([s.start for s in segments], pa.int64()),
+         pa.array([len(s.ids) for s in segments], pa.int64()), pa.array([s.doc_ids for s in segments], pa.list_(pa.int64())),
+         pa.array([s.lengths for s in segments], pa.list_(pa.int32())),
+         pa.array([[next(coded) for _ in own] for own in cut], pa.list_(pa.binary())),
+         pa.array([[zlib.crc32(b.tobytes()) for b in own] for own in cut], pa.list_(pa.int64()))],
+        ["part", "start", "n", "doc_ids", "lengths", "blocks", "checksums"])
+
+
+def frequencies(docs: DataFrame, tokenizer_path: str, end_id: int) -> np.ndarray:
+    """How often each id of the vocabulary stands in the first ``FREQUENCY_DOCS`` documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in _segments(batches, tokenizer_path, end_id):
+            ids, n = np.unique(segment.ids, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(n.astype(np.int64))], ["id", "n"])
+
+    rows = docs.select("doc_id", "text").limit(FREQUENCY_DOCS).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n"))
+    counts = np.zeros(max(len(_tokenizer(tokenizer_path).ends_word), end_id + 1), np.int64)
+    for id_, n in rows.collect():  # one row per id of the vocabulary at most
+        counts[id_] = n
+    return counts
+
+
+def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+    """Write the ids of every text, each followed by ``end_id``, to ``path`` in ascending doc_id order.
+
+    ``docs`` needs doc_id (long) and text; other columns are ignored. Null text is empty; rows
+    without doc_id come first; rows that repeat a doc_id stand side by side. The documents are
+    dealt out by ranges of doc_id and sorted range by range, so no task holds all of them. Next
+    to the segments, ``path`` holds the order-0 frequencies and the place of each range.
     """
-    encoded = stored(encoded.sortWithinPartitions("doc_id")
-                     .withColumn("part", F.spark_partition_id()), "token-files")
-    parts = encoded.groupBy("part").agg(F.sum("n").alias("total"))
-    before = parts.select("part", (F.sum("total").over(W.orderBy("part")) - F.col("total")).alias("before"))
-    place = F.sum("n").over(W.partitionBy("part").orderBy("doc_id", "ids").rowsBetween(W.unboundedPreceding, -1))
-    placed = (encoded.withColumn("within", F.coalesce(place, F.lit(0))).join(small(stored(before, "token-files")), "part")
-              .select("doc_id", "n", "ids", (F.col("before") + F.col("within")).alias("start")))
-
-    sample = np.frombuffer(b"".join(bytes(r.ids) for r in encoded.select("ids").head(FREQUENCY_DOCS)), "<u4")
-    counts = np.bincount(sample, minlength=1 << 16)
+    spark = prepare(docs.sparkSession)
+    counts = frequencies(docs, tokenizer_path, end_id)
     table = cumulative(counts)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            segments, blocks = [], []
-            lengths, starts = batch.column("n").to_numpy(), batch.column("start").to_numpy()
-            ends = np.cumsum(lengths)
-            gaps = np.append(np.flatnonzero(np.diff(starts) != lengths[:-1]) + 1, len(starts))
-            first = 0
-            while first < batch.num_rows:  # a segment ends at a gap or once it has filled a few blocks
-                last = int(np.searchsorted(ends, ends[first] - lengths[first] + 8 * BLOCK)) + 1
-                last = min(last, int(gaps[np.searchsorted(gaps, first, side="right")]))
-                rows = batch.slice(first, last - first)
-                ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), "<u4")
-                cut = [ids[k : k + BLOCK] for k in range(0, len(ids), BLOCK)]
-                segments.append((int(starts[first]), rows.column("doc_id").to_pylist(), rows.column("n").to_pylist(), len(cut)))
-                blocks += cut
-                first = last
-            coded = [x for k in range(0, len(blocks), LANES) for x in encode_blocks(blocks[k : k + LANES], table)]
-            sums, done = [zlib.crc32(b.tobytes()) for b in blocks], 0
-            for start, doc_ids, sizes, n in segments:
-                part = slice(done, done + n)
-                done += n
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([start], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())),
-                     pa.array([coded[part]], pa.list_(pa.binary())), pa.array([sums[part]], pa.list_(pa.int64()))],
-                    ["start", "doc_ids", "lengths", "blocks", "checksums"])
-
-    write_table(placed.mapInArrow(code, SEGMENT_SCHEMA), f"{path}/segments")
-    frequencies = encoded.sparkSession.createDataFrame([(counts.tolist(),)], "counts array<long>")
-    write_table(frequencies, f"{path}/frequencies")
-    return table
+        first = next(batches, None)
+        if first is None or not first.num_rows:
+            return
+        part, waiting, blocks = first.column("part")[0].as_py(), [], 0
+        for segment in _segments(chain([first], batches), tokenizer_path, end_id):
+            waiting.append(segment)
+            blocks += -(-len(segment.ids) // BLOCK)
+            if blocks >= LANES:
+                yield _coded(part, waiting, table)
+                waiting, blocks = [], 0
+        if waiting:
+            yield _coded(part, waiting, table)
+
+    order = ["doc_id", F.xxhash64("text")]
+    ranges = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    write_table(ranges.withColumn("part", F.spark_partition_id()).mapInArrow(code, SEGMENT_SCHEMA), f"{path}/segments")
+    parts = spark.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum("n").alias("n"))
+    write_table(parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before")), f"{path}/parts")
+    write_table(spark.createDataFrame([(counts.tolist(),)], "counts array<long>"), f"{path}/frequencies")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -314,16 +341,17 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     table = cumulative(np.array(spark.read.parquet(f"{path}/frequencies").first().counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        rows = LANES // SEGMENT_BLOCKS
+        for batch in (whole.slice(k, rows) for whole in batches for k in range(0, whole.num_rows, rows)):
             coded = [x for row in batch.column("blocks").to_pylist() for x in row]
             lengths = batch.column("lengths").to_pylist()
-            sizes = [min(BLOCK, sum(row) - k) for row in lengths for k in range(0, sum(row), BLOCK)]
-            blocks = [x.astype("<u4").tobytes() for k in range(0, len(coded), LANES)
-                      for x in decode_blocks(coded[k : k + LANES], sizes[k : k + LANES], table)]
+            sizes = [min(BLOCK, n - k) for n in map(sum, lengths) for k in range(0, n, BLOCK)]
+            blocks = [x.astype("<u4").tobytes() for k in range(0, len(coded), 2 * LANES)
+                      for x in decode_blocks(coded[k : k + 2 * LANES], sizes[k : k + 2 * LANES], table)]
             if [zlib.crc32(x) for x in blocks] != batch.column("checksums").flatten().to_pylist():
                 raise ValueError("a block of token ids is damaged")
-            data, ends = b"".join(blocks), np.cumsum([n for row in lengths for n in row])
-            n = np.diff(np.append(0, ends))
+            data, n = b"".join(blocks), np.concatenate(lengths).astype(np.int64)
+            ends = np.cumsum(n)
             within = np.concatenate([np.cumsum(row) - row for row in lengths])
             start = np.repeat(batch.column("start").to_numpy(), [len(row) for row in lengths]) + within
             yield pa.RecordBatch.from_arrays(
@@ -331,13 +359,14 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                  pa.array([data[4 * (e - k) : 4 * e] for e, k in zip(ends.tolist(), n.tolist())], pa.binary())],
                 ["doc_id", "start", "n", "ids"])
 
-    return spark.read.parquet(f"{path}/segments").mapInArrow(run, "doc_id long, start long, n long, ids binary")
+    placed = (spark.read.parquet(f"{path}/segments").join(small(spark.read.parquet(f"{path}/parts")), "part")
+              .select("doc_ids", "lengths", "blocks", "checksums", (F.col("start") + F.col("before")).alias("start")))
+    return placed.mapInArrow(run, "doc_id long, start long, n long, ids binary")
 
 
 def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back, and list each document's place and checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    prepare(spark)
     path = run_folder(spark, "token-ids")
-    write_ids(tokenize(documents(spark, data_dir), tokenizer, 2), path)
+    write_ids(documents(spark, data_dir), path, tokenizer, 2)
     return read_ids(spark, path).select("doc_id", "start", F.col("n").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

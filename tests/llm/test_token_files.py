@@ -9,9 +9,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm.token_files import cumulative, decode_blocks, encode_blocks, read_ids, token_file_report, tokenize, write_ids
+from marquee.llm.token_files import cumulative, decode_blocks, encode_blocks, read_ids, token_file_report, write_ids
 from tests.llm.corpus import ODD, random_texts
 
+#: Made up: letters whose case or composition changes, joined and cut by punctuation.
+SPECIAL = ["ΣΑΣ ΟΔΟΣ. İstanbul, ǅ ŉa ǰ ẞ", "A\u030angstrom e\u0301 x\n\u0301y", "dogs' it's*** 'S !!! a$%& <|endoftext|>, b<|endoftext|>c",
+           "wasth.\nHash ***\n\n...", "K Å Ω ſs ªb ºc", "a\u00adb \u1100\u1161 क़ख"]
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -43,16 +47,17 @@ def test_whole_corpus(spark, library, folder, request):
 
 
 def test_odd_texts_empty_tables_and_damage(spark, library, tmp_path):
-    texts = [t for t in ODD if t != "<|endoftext|>"] + random_texts(500)
+    texts = ODD + SPECIAL + random_texts(500)
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, n int")
-    encoded = tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
-    write_ids(encoded, str(tmp_path / "a"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_ids(docs, str(tmp_path / "a"), tokenizer, 2)
     for r in read_ids(spark, str(tmp_path / "a")).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == [*library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2]
-    write_ids(encoded.limit(0), str(tmp_path / "b"))
+    write_ids(docs.limit(0), str(tmp_path / "b"), tokenizer, 2)
     assert read_ids(spark, str(tmp_path / "b")).count() == 0
-    wrong = spark.read.parquet(str(tmp_path / "a/segments")).selectExpr("start", "doc_ids", "lengths", "blocks", "transform(checksums, x -> x + 1) as checksums")
+    wrong = spark.read.parquet(str(tmp_path / "a/segments")).selectExpr("part", "start", "n", "doc_ids", "lengths", "blocks", "transform(checksums, x -> x + 1) as checksums")
     wrong.write.parquet(str(tmp_path / "c/segments"))
     spark.read.parquet(str(tmp_path / "a/frequencies")).write.parquet(str(tmp_path / "c/frequencies"))
+    spark.read.parquet(str(tmp_path / "a/parts")).write.parquet(str(tmp_path / "c/parts"))
     with pytest.raises(Exception, match="damaged"):
         read_ids(spark, str(tmp_path / "c")).collect()
