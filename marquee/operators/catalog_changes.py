@@ -10,6 +10,9 @@ accepted earlier row has one of its keys.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,17 +56,32 @@ def new_keys_only(rows: DataFrame, existing: DataFrame, key_sets: list[list[tupl
 
 def append_rows(existing: DataFrame, rows: DataFrame, natural_key: list[str], id_col: str,
                 path: str | None = None) -> DataFrame:
-    """Insert rows under keys derived from their natural key; return what was inserted.
+    """Insert rows whose natural key is new, under ids derived from it; return what was inserted.
 
-    The key is the first 15 hex digits of ``md5`` of the lower-cased natural key, so a rerun
-    derives the same ids; rows whose natural key or derived id is already present are
-    skipped, which makes reruns safe. With ``path`` the inserted rows are appended there.
+    Rows are told apart by their natural key without regard to case, so a rerun inserts
+    nothing, and of rows that repeat a key one is inserted. An id is the first 15 hex digits of
+    ``md5`` of the lower-cased key. Where another row holds that id, the next one is derived
+    from the key and the number of attempts, so different keys never cost a row. With ``path``
+    the inserted rows are appended there.
     """
-    keyed = rows.withColumn(id_col, surrogate_key(*[F.lower(F.col(c)) for c in natural_key]))
-    fresh = new_keys_only(keyed, existing, [[(c, True) for c in natural_key], [(id_col, False)]])
-    fresh = fresh.dropDuplicates([id_col])
+    names = [f"_n{i}" for i in range(len(natural_key))]
+    lowered = [F.lower(F.col(c)).alias(n) for c, n in zip(natural_key, names)]
+    have = existing.select(*lowered).distinct().toDF(*[f"_have{n}" for n in names])
+    same = reduce(and_, [F.col(n).eqNullSafe(F.col(f"_have{n}")) for n in names])
+    waiting = (rows.select("*", *lowered).dropDuplicates(names).join(have, same, "left_anti")
+               .withColumn(id_col, F.lit(None).cast("long")).checkpoint())
+    taken, inserted, attempt = existing.select(id_col), waiting.limit(0), 0
+    while not waiting.isEmpty():  # clashes are rare, so a second round is, too
+        keyed = waiting.withColumn(id_col, surrogate_key(*names, *([F.lit(attempt)] if attempt else [])))
+        free = (keyed.groupBy(id_col).agg(F.min(F.struct(*names)).alias("_first"))
+                .join(taken, id_col, "left_anti"))
+        keyed = (keyed.join(free, id_col, "left")
+                 .withColumn("_wins", F.col("_first").isNotNull() & F.struct(*names).eqNullSafe(F.col("_first"))).checkpoint())
+        won = keyed.where("_wins").select(waiting.columns)
+        waiting = keyed.where("not _wins").select(waiting.columns)
+        taken, inserted, attempt = taken.unionByName(won.select(id_col)), inserted.unionByName(won), attempt + 1
+    fresh = inserted.drop(*names)
     if path is not None:
-        fresh = fresh.checkpoint()
         fresh.write.mode("append").parquet(path)
     return fresh
 

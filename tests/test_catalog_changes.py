@@ -144,3 +144,17 @@ def test_room_import_defaults_and_facilities_json(spark, small_dir):
     new = cs.tables["rooms"].where(F.col("room_id") == "NEW-R").first()
     assert (new["room_type"], new["screen_type"], new["status"]) == ("STANDARD", "2D", "ACTIVE")
     assert new["facilities"] == '["3D","Dolby"]'
+
+
+def test_appended_rows_survive_clashing_ids(spark, monkeypatch, tmp_path):
+    # Made up: ids from the key's length only, so most keys clash.
+    monkeypatch.setattr(cc, "surrogate_key", lambda *key: F.length(F.concat_ws("", *key)).cast("long") + 100 * (len(key) - 1))
+    existing = spark.createDataFrame([("ann", 3), ("old", 4)], "name string, id long")
+    rows = spark.createDataFrame([("ANN",), ("bob",), ("Bob",), ("cat",), ("dora",), (None,), (None,)], "name string")
+    path = str(tmp_path / "people")
+    existing.write.parquet(path)
+    added = cc.append_rows(existing, rows, ["name"], "id", path).collect()
+    assert sorted((r.name or "").lower() for r in added) == ["", "bob", "cat", "dora"]
+    stored = spark.read.parquet(path)
+    assert stored.count() == 6 == stored.select("id").distinct().count()
+    assert cc.append_rows(stored, rows, ["name"], "id", path).count() == 0
