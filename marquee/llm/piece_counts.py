@@ -23,54 +23,59 @@ from marquee.llm.words import slices
 WORD_START = "▁"
 #: Counts kept per worker; the cache starts anew when full.
 CACHE = 500_000
-FIRST, LATER = 0, 1
+ROOT = 0
 
 
 class PieceCounter:
-    """Greedy piece counts for the words of a vocabulary, whose word-initial pieces start with ``▁``."""
+    """Greedy piece counts for the words of a vocabulary with byte fallback.
+
+    A word is read with ``▁`` before it. A character that no piece covers counts as its UTF-8 bytes.
+    """
 
     def __init__(self, pieces: Iterable[str]):
-        self.next: list[dict[str, int]] = [{}, {}]
+        self.next: list[dict[str, int]] = [{}]
         ends = set()
-        for piece in pieces:
-            node, text = (FIRST, piece[1:]) if piece.startswith(WORD_START) else (LATER, piece)
-            for char in text:
+        for piece in (WORD_START, *pieces):
+            node = ROOT
+            for char in piece:
                 node = self.next[node].setdefault(char, len(self.next))
                 if node == len(self.next):
                     self.next.append({})
-            if text:
+            if piece:
                 ends.add(node)
-        self.link: list[int | None] = [None] * len(self.next)
+        self.link = [ROOT] * len(self.next)
         self.popped = [0] * len(self.next)
-        queue = deque((root, char, node) for root in (FIRST, LATER) for char, node in self.next[root].items())
+        queue = deque((ROOT, char, node) for char, node in self.next[ROOT].items())
         while queue:
             parent, char, node = queue.popleft()
             if node in ends:
-                self.link[node], self.popped[node] = LATER, 1
+                self.popped[node] = 1
+            elif parent == ROOT:
+                self.popped[node] = len(char.encode())
             else:
                 self.link[node], self.popped[node] = self._follow(self.link[parent], char, self.popped[parent])
             queue.extend((node, c, child) for c, child in self.next[node].items())
 
-    def _follow(self, node: int | None, char: str, count: int) -> tuple[int | None, int]:
-        """From ``node``, take failure links until ``char`` can go on; None if it never can."""
-        while node is not None:
-            if char in self.next[node]:
-                return self.next[node][char], count
+    def _follow(self, node: int, char: str, count: int) -> tuple[int, int]:
+        """From ``node``, take failure links until ``char`` can go on, or add its bytes if no piece begins with it."""
+        while char not in self.next[node]:
+            if node == ROOT:
+                return ROOT, count + len(char.encode())
             count += self.popped[node]
             node = self.link[node]
-        return None, 0
+        return self.next[node][char], count
 
     def count(self, word: str) -> int:
-        """The number of pieces of a word; 1 for a word that the vocabulary can't cover, 0 for none."""
-        node, count = FIRST, 0
+        """The number of pieces of a word; 0 for none."""
+        if not word:
+            return 0
+        node, count = self.next[ROOT][WORD_START], 0
         for char in word:
             node, count = self._follow(node, char, count)
-            if node is None:
-                return 1
-        while node not in (LATER, None):
+        while node != ROOT:
             count += self.popped[node]
             node = self.link[node]
-        return count if node == LATER else min(1, len(word))
+        return count
 
 
 class _Counts(dict):
@@ -98,8 +103,8 @@ def _counts(path: str) -> _Counts:
 def count_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Words and greedy word pieces of every text: doc_id, n_words, n_tokens.
 
-    ``model_path`` names a sentencepiece model that every worker can open; its pieces are the
-    vocabulary. Words end at ASCII white space. ``docs`` needs doc_id and text; other columns
+    ``model_path`` names a sentencepiece model with byte fallback that every worker can open; its
+    pieces are the vocabulary. Words end at ASCII white space. ``docs`` needs doc_id and text; other columns
     are ignored. One row comes back for each row given. Null and empty text have no words.
     """
     prepare(docs.sparkSession)

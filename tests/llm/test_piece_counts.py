@@ -12,24 +12,27 @@ from tests.llm.corpus import ODD
 
 
 def greedy(word, vocabulary):
-    start, n = 0, 0
-    while start < len(word):
-        for end in range(len(word), start, -1):
-            if ("▁" if start == 0 else "") + word[start:end] in vocabulary:
-                start, n = end, n + 1
-                break
-        else:
-            return 1
+    text, start, n = "▁" + word if word else "", 0, 0
+    while start < len(text):
+        end = next((end for end in range(len(text), start, -1) if text[start:end] in vocabulary), None)
+        n += 1 if end else len(text[start].encode())
+        start = end or start + 1
     return n
 
 
+def test_words_without_a_piece_for_their_start_or_a_character():
+    counter = PieceCounter(["▁", "▁a", "ab", "2", "0", "4", "世", "éa"])
+    words = {"2024": 5, "a": 1, "世2世": 4, "界": 4, "a界ab": 5, "é": 3, "éa": 2, "aé2": 4, "": 0}
+    assert {w: counter.count(w) for w in words} == words
+
+
 def test_random_vocabularies():
     rng = random.Random(2)
     for _ in range(300):
-        vocabulary = {rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=rng.randrange(1, 6))) for _ in range(rng.randrange(25))} | {"▁"}
+        vocabulary = {rng.choice(["", "▁"]) + "".join(rng.choices("abcé", weights=[9, 9, 9, 1], k=rng.randrange(1, 6))) for _ in range(rng.randrange(25))} | {"▁"}
         counter = PieceCounter(vocabulary)
         for _ in range(60):
-            word = "".join(rng.choices("abcd", weights=[9, 9, 9, 1], k=rng.randrange(12)))
+            word = "".join(rng.choices("abcé▁", weights=[9, 9, 9, 1, 1], k=rng.randrange(12)))
             assert counter.count(word) == greedy(word, vocabulary), (word, vocabulary)
 
 
