@@ -25,7 +25,7 @@ from marquee.llm.words import NOT_ALPHANUMERIC, hash_words, slices
 PASS_BYTES = 32 << 20
 
 INDEX_SCHEMA = ("doc_id array<long>, first array<int>, terms array<long>, ends array<int>, postings array<int>")
-MATCH_SCHEMA = ("doc_id long, n_words long, spans array<struct<begin:int,end:int>>, items array<string>, near_items array<string>")
+MATCH_SCHEMA = ("block long, place int, doc_id long, n_words long, spans array<struct<begin:int,end:int>>, items array<string>, near_items array<string>")
 
 
 class Windows(NamedTuple):
@@ -55,7 +55,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
 
     A position counts the words of all documents in the block; ``first`` has where each
     document begins, so position and document need one number. ``ends`` has where each
-    term's postings end. With ``vocabulary`` (sorted word hashes), only those terms are kept.
+    term's postings end; ``block`` numbers the blocks once the index is stored. With ``vocabulary`` (sorted word hashes), only those terms are kept.
     Null or empty text gives a document without words.
     """
     prepare(docs.sparkSession)
@@ -78,7 +78,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
                         (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()))],
                     ["doc_id", "first", "terms", "ends", "postings"])
 
-    return docs.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA).withColumn("block", F.monotonically_increasing_id())
 
 
 def _starts(lists: list[np.ndarray], places: np.ndarray, slop: int) -> np.ndarray:
@@ -139,7 +139,7 @@ def _search(block: dict, windows: Windows, slop: int) -> dict[str, list]:
 
 
 def search_index(index: DataFrame, windows: Windows, slop: int = 0) -> DataFrame:
-    """Per document: its number of words, the word spans that windows cover, and the items found.
+    """Per document: its block and place there, its number of words, the word spans that windows cover, and the items found.
 
     ``items`` have a window that stands in the document word for word. ``near_items`` also
     have those whose window's words all stand within ``slop`` words of their places.
@@ -154,10 +154,11 @@ def search_index(index: DataFrame, windows: Windows, slop: int = 0) -> DataFrame
                 block["terms"] = one.column("terms").flatten().to_numpy().view(np.uint64)
                 found = _search(block, windows, slop)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.diff(block["first"]), pa.int64()),
+                    [pa.array(np.full(len(ids), one.column("block")[0].as_py()), pa.int64()), pa.array(np.arange(len(ids)), pa.int32()),
+                     ids, pa.array(np.diff(block["first"]), pa.int64()),
                      pa.array(found["spans"], pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))),
                      pa.array(found["items"], pa.list_(pa.string())), pa.array(found["near_items"], pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "spans", "items", "near_items"])
+                    ["block", "place", "doc_id", "n_words", "spans", "items", "near_items"])
 
     return index.mapInArrow(search, MATCH_SCHEMA)
 
@@ -189,7 +190,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 13, slop:
         for part in parts[1:]:
             found = found.unionByName(part)
         merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("spans", "items", "near_items")]
-        found = found.groupBy("doc_id", "n_words").agg(*merged)
+        found = found.groupBy("block", "place", "doc_id", "n_words").agg(*merged)
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda acc, s: F.struct((acc["n"] + F.greatest(s["end"] - F.greatest(s["begin"], acc["end"]), F.lit(0))).alias("n"),

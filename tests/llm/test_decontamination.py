@@ -59,6 +59,15 @@ def test_short_items_overlaps_ties_and_passes(spark, monkeypatch, pass_bytes):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == brute_force(docs, items)
 
 
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 9])
+def test_repeated_and_missing_ids_keep_their_rows(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
+    docs = spark.createDataFrame([(1, "a cat"), (1, "a dog"), (1, "a cat"), (None, "a dog"), (None, "a cow")], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, t) for k, t in enumerate(["cat", "dog", "horse", "sheep"])], "item_id int, text string")
+    found = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in find_benchmark(docs, bench).collect()]
+    assert sorted(found, key=str) == sorted([(1, 2, 1, ["0"]), (1, 2, 1, ["1"]), (1, 2, 1, ["0"]), (None, 2, 1, ["1"]), (None, 2, 0, [])], key=str)
+
+
 def test_proximity_and_empty_tables(spark):
     text = " ".join(f"w{k}" for k in range(13))
     docs = spark.createDataFrame([(1, text.replace("w6", "w6 new")), (2, text.replace("w6", "w6 b c d")), (3, text)], "doc_id long, text string")
