@@ -6,19 +6,16 @@ SEATS_UNAVAILABLE (a seat held by a live ticket, or taken by an earlier accepted
 of the batch). Accepted requests create a PENDING booking priced by the seat types, one
 RESERVED ticket per distinct seat and seat holds that lapse after 15 minutes.
 
-Requests compete only within one showtime, and only through shared seats. Everything
-that depends on stored state is set-based. The survivors are then decided in rounds from
-per-seat and per-request aggregates, never from pairs of requests, so a showtime or a
-seat wanted by a third of all requests is still spread over many tasks:
+Requests compete only through shared seats. Everything that depends on stored state is
+set-based. The survivors are then decided in rounds (:func:`decide_seats`) from minima per
+seat, never from pairs of requests, so a showtime or a seat wanted by a third of all requests
+is still spread over many tasks:
 
-* a request is accepted once it is the earliest not-refused requester of every seat it
-  wants (every earlier rival was refused, so its seats are still free when its turn comes);
-* a request is refused once an accepted, earlier request holds one of its seats.
+* a request is accepted once it is the earliest one left for every seat that it wants;
+* a request is refused once an accepted one holds one of its seats at its time.
 
-Both rules look only at final decisions, so each round is exact, and each round decides
-at least the earliest undecided request of every showtime. Requests still undecided after
-``max_rounds`` (long alternating chains) are folded in request order per showtime by
-:func:`_fold_showtime`, a SQL ``aggregate``, together with the accepted ones.
+Decided requests leave, so each round carries less. Every round accepts a request in each
+showtime that still has some, so there are at most as many rounds as seats are given away there.
 """
 
 from __future__ import annotations
@@ -26,8 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, seat_price, surrogate_key
+from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, request_order, seat_price
 from marquee.operators.changes import ChangeSet, _reason, commands
+from marquee.operators.keys import with_free_ids
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
 HOLD_MINUTES = 15
@@ -37,64 +35,29 @@ def _hold():
     return F.make_interval(mins=F.lit(HOLD_MINUTES))
 
 
-TAKEN_TYPE = "array<bigint>"
-VERDICT_TYPE = "array<struct<request_id:string,accepted:boolean>>"
+def decide_seats(wants: DataFrame) -> DataFrame:
+    """request_id of the requests that get all their seats when they are applied in order.
 
-
-def _fold_showtime(requests: F.Column) -> F.Column:
-    """Accept each request (in order) unless one of its seats was taken before it.
-
-    ``requests`` is an array of (request_ts, request_id, seats) structs, folded by a SQL
-    ``aggregate`` whose state is the seats taken so far and the verdicts.
+    ``wants`` has a row per request and seat: request_id, ord (its place in the order),
+    showtime_id, seat_id and holds, the times for which the request would keep that seat
+    (an array of ``starts`` and ``ends``; a null end is never).
     """
-    init = F.struct(F.array().cast(TAKEN_TYPE).alias("taken"), F.array().cast(VERDICT_TYPE).alias("out"))
-
-    def step(acc, r):
-        clash = F.arrays_overlap(acc["taken"], r["seats"])
-        taken = F.when(clash, acc["taken"]).otherwise(F.concat(acc["taken"], r["seats"]))
-        verdict = F.struct(r["request_id"].alias("request_id"), (~clash).alias("accepted"))
-        return F.struct(taken.alias("taken"), F.array_append(acc["out"], verdict).alias("out"))
-
-    return F.aggregate(F.sort_array(requests), init, step)["out"]
-
-
-def resolve_seat_competition(cands: DataFrame, max_rounds: int = 8) -> DataFrame:
-    """``(request_id, accepted)`` for candidates ``(request_id, request_ts, showtime_id, seats)``."""
-    order = F.struct(F.col("request_ts").alias("ts"), F.col("request_id").alias("id"))
-    wants = cands.select("request_id", "showtime_id", order.alias("ord"),
-                         F.explode("seats").alias("seat_id")).checkpoint()
-    decided = cands.limit(0).select("request_id", F.lit(None).cast("boolean").alias("accepted"))
-    total = cands.count()
-    for _ in range(max_rounds):
-        w = wants.join(decided, "request_id", "left")
-        live = w.where(F.coalesce("accepted", F.lit(True)))
-        first_live = live.groupBy("showtime_id", "seat_id").agg(F.min("ord").alias("_first"))
-        taken = w.where(F.col("accepted")).groupBy("showtime_id", "seat_id").agg(F.min("ord").alias("_taken"))
-        open_ = (
-            w.where(F.col("accepted").isNull())
-            .join(first_live, ["showtime_id", "seat_id"])
-            .join(taken, ["showtime_id", "seat_id"], "left")
-        )
-        verdicts = open_.groupBy("request_id").agg(
-            F.bool_and(F.col("_first") == F.col("ord")).alias("_all_first"),
-            F.bool_or(F.coalesce(F.col("_taken") < F.col("ord"), F.lit(False))).alias("_blocked"),
-        ).select(
-            "request_id",
-            F.when(F.col("_blocked"), F.lit(False)).when(F.col("_all_first"), F.lit(True)).alias("accepted"),
-        ).where(F.col("accepted").isNotNull())
-        decided = decided.unionByName(verdicts).checkpoint()
-        if decided.count() == total:
-            return decided
-    rest = cands.join(decided.where(~F.col("accepted")), "request_id", "left_anti")
-    folded = rest.groupBy("showtime_id").agg(
-        _fold_showtime(F.collect_list(F.struct("request_ts", "request_id", "seats"))).alias("v")
-    ).select(F.explode("v").alias("v")).select("v.request_id", "v.accepted")
-    return decided.where(F.col("accepted")).unionByName(
-        folded.join(decided.where(F.col("accepted")), "request_id", "left_anti")
-    ).unionByName(decided.where(~F.col("accepted")))
-
-
-def place_bookings(t: TableSet, requests: DataFrame | None = None, max_rounds: int = 8) -> ChangeSet:
+    place, won = ["showtime_id", "seat_id"], None
+    waiting = wants.checkpoint()
+    while won is None or not waiting.isEmpty():
+        first = waiting.groupBy(*place).agg(F.min("ord").alias("_first"))
+        ready = (waiting.join(first, place).groupBy("request_id").agg(F.bool_and(F.col("ord") == F.col("_first")).alias("_ready"))
+                 .where("_ready").select("request_id").checkpoint())
+        won = ready if won is None else won.unionByName(ready)
+        taken = waiting.join(ready, "request_id", "left_semi").select(*place, "holds")  # once per seat at most
+        rest = waiting.join(ready, "request_id", "left_anti")
+        held = F.exists("_holds", lambda h: (h["starts"] < F.col("ord")) & (h["ends"].isNull() | (F.col("ord") < h["ends"])))
+        lost = rest.join(taken.withColumnRenamed("holds", "_holds"), place).where(held).select("request_id").distinct()
+        waiting = rest.join(lost, "request_id", "left_anti").checkpoint()
+    return won
+
+
+def place_bookings(t: TableSet, requests: DataFrame | None = None) -> ChangeSet:
     """Apply BOOK requests as if one by one in ``(request_ts, request_id)`` order."""
     req = (requests if requests is not None else commands(t, "BOOK")).select(
         "request_id", "request_ts", "showtime_id", "customer_email", "customer_phone",
@@ -129,8 +92,11 @@ def place_bookings(t: TableSet, requests: DataFrame | None = None, max_rounds: i
         (F.col("_bad") > 0, "INVALID_SEATS"),
         (F.col("_taken") > 0, "SEATS_UNAVAILABLE"),
     )).checkpoint()
-    cands = j.where(F.col("_static").isNull()).select("request_id", "request_ts", "showtime_id", "seats")
-    won = resolve_seat_competition(cands, max_rounds)
+    order = request_order()
+    wants = j.where(F.col("_static").isNull()).select(
+        "request_id", order.alias("ord"), "showtime_id", F.explode("seats").alias("seat_id"),
+        F.array(F.struct(order.alias("starts"), F.lit(None).cast("struct<ts:timestamp,id:string>").alias("ends"))).alias("holds"))
+    won = decide_seats(wants).withColumn("accepted", F.lit(True))
     r = j.join(won, "request_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     reason = F.coalesce(F.col("_static"), F.when(~F.col("accepted"), F.lit("SEATS_UNAVAILABLE")))
     r = r.withColumn("reason", reason).withColumn(
@@ -161,8 +127,8 @@ def place_bookings(t: TableSet, requests: DataFrame | None = None, max_rounds: i
         (F.col("request_ts") + _hold()).alias("expires_at"), F.col("request_ts").alias("created_at"),
         F.lit(None).alias("updated_at"),
     ), t.bookings.schema)
-    tickets = typed(lines.join(done.select("request_id", "_branch"), "request_id").select(
-        surrogate_key(F.lit("TICKET"), F.col("request_id"), F.col("seat_id")).alias("ticket_id"),
+    tickets = lines.join(done.select("request_id", "_branch"), "request_id").select(
+        F.lit("TICKET").alias("_kind"),
         F.concat(F.lit("TICKET-"), F.col("request_id"), F.lit("-"), F.col("seat_id")).alias("ticket_number"),
         "booking_id", "showtime_id", F.col("_branch").alias("branch_id"), "seat_id",
         F.concat(F.col("seat_row"), F.col("seat_number").cast("string")).alias("seat_number"),
@@ -172,7 +138,8 @@ def place_bookings(t: TableSet, requests: DataFrame | None = None, max_rounds: i
         F.lit("RESERVED").alias("status"), F.lit(False).alias("checked_in"),
         F.lit(None).alias("checked_in_at"), F.lit(None).alias("checked_in_by"),
         F.col("request_ts").alias("created_at"), F.lit(None).alias("updated_at"),
-    ), t.tickets.schema)
+    )
+    tickets = typed(with_free_ids(tickets, "ticket_id", ["_kind", "ticket_number"], t.tickets), t.tickets.schema)
     holds = typed(lines.select(
         "showtime_id", "seat_id", F.lit("RESERVED").alias("status"), "booking_id",
         (F.col("request_ts") + _hold()).alias("locked_until"),

@@ -21,6 +21,7 @@ from marquee.functions.exprs import is_blank, parse_start_time, request_order, s
 from marquee.operators.changes import ChangeSet, _reason
 from marquee.operators.schedule import overlapping_pairs
 from marquee.operators.scheduling import decide_in_order
+from marquee.operators.keys import with_free_ids
 from marquee.sources.tables import SCHEMAS, TableSet, typed
 
 # -- key checks -------------------------------------------------------------------------
@@ -59,27 +60,15 @@ def append_rows(existing: DataFrame, rows: DataFrame, natural_key: list[str], id
     """Insert rows whose natural key is new, under ids derived from it; return what was inserted.
 
     Rows are told apart by their natural key without regard to case, so a rerun inserts
-    nothing, and of rows that repeat a key one is inserted. An id is the first 15 hex digits of
-    ``md5`` of the lower-cased key. Where another row holds that id, the next one is derived
-    from the key and the number of attempts, so different keys never cost a row. With ``path``
-    the inserted rows are appended there.
+    nothing, and of rows that repeat a key one is inserted. Ids come from
+    :func:`~marquee.operators.keys.with_free_ids`. With ``path`` the inserted rows are appended there.
     """
     names = [f"_n{i}" for i in range(len(natural_key))]
     lowered = [F.lower(F.col(c)).alias(n) for c, n in zip(natural_key, names)]
     have = existing.select(*lowered).distinct().toDF(*[f"_have{n}" for n in names])
     same = reduce(and_, [F.col(n).eqNullSafe(F.col(f"_have{n}")) for n in names])
-    waiting = (rows.select("*", *lowered).dropDuplicates(names).join(have, same, "left_anti")
-               .withColumn(id_col, F.lit(None).cast("long")).checkpoint())
-    taken, inserted, attempt = existing.select(id_col), waiting.limit(0), 0
-    while not waiting.isEmpty():  # clashes are rare, so a second round is, too
-        keyed = waiting.withColumn(id_col, surrogate_key(*names, *([F.lit(attempt)] if attempt else [])))
-        free = (keyed.groupBy(id_col).agg(F.min(F.struct(*names)).alias("_first"))
-                .join(taken, id_col, "left_anti"))
-        keyed = (keyed.join(free, id_col, "left")
-                 .withColumn("_wins", F.col("_first").isNotNull() & F.struct(*names).eqNullSafe(F.col("_first"))).checkpoint())
-        won = keyed.where("_wins").select(waiting.columns)
-        waiting = keyed.where("not _wins").select(waiting.columns)
-        taken, inserted, attempt = taken.unionByName(won.select(id_col)), inserted.unionByName(won), attempt + 1
+    waiting = rows.select("*", *lowered).dropDuplicates(names).join(have, same, "left_anti")
+    inserted = with_free_ids(waiting, id_col, names, existing)
     fresh = inserted.drop(*names)
     if path is not None:
         fresh.write.mode("append").parquet(path)

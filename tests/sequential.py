@@ -270,14 +270,24 @@ def place_bookings(data_dir, extra_requests=None):
     return out
 
 
-def request_log(data_dir):
-    """Every command of the log applied in one global loop over dictionaries."""
+def request_log(data_dir, state=None):
+    """Every command of the log applied in one global loop over dictionaries.
+
+    ``state`` (a dictionary) gets the bookings and tickets as they are at the end, and the seats
+    that changed, payments and log entries.
+    """
+    inventory, payments, entries = {}, set(), set()
+
+    def seats_of(booking_id):
+        return [(t["showtime_id"], t["seat_id"]) for t in tickets.values()
+                if t["booking_id"] == booking_id and t["status"] in ("RESERVED", "CONFIRMED", "USED")]
+
     sched = schedule_showtimes(data_dir)
     shows = {s["showtime_id"]: dict(s, exists_from=None) for s in load(data_dir, "showtimes")}
     for r in requests(data_dir, "SCHEDULE"):
         if sched[r["request_id"]][0]:
             shows[r["showtime_id"]] = {"showtime_id": r["showtime_id"], "room_id": r["room_id"],
-                                       "start_time": parse_start(r["start_time"]), "exists_from": r["request_ts"]}
+                                       "start_time": parse_start(r["start_time"]), "exists_from": (r["request_ts"], r["request_id"])}
     seats = {s["seat_id"]: s for s in load(data_dir, "seats")}
     bookings = {b["booking_id"]: dict(b) for b in load(data_dir, "bookings")}
     tickets = {t["ticket_number"]: dict(t) for t in load(data_dir, "tickets")}
@@ -295,7 +305,7 @@ def request_log(data_dir):
             show = shows.get(r["showtime_id"]) if not blank(r["showtime_id"]) else None
             if blank(r["showtime_id"]) or blank(r["customer_email"]) or not wanted:
                 reason = "MISSING_FIELDS"
-            elif show is None or (show["exists_from"] is not None and ts < show["exists_from"]):
+            elif show is None or (show["exists_from"] is not None and (ts, rid) < show["exists_from"]):
                 reason = "SHOWTIME_NOT_FOUND"
             elif any(s not in seats or seats[s]["room_id"] != show["room_id"] for s in wanted):
                 reason = "INVALID_SEATS"
@@ -307,6 +317,7 @@ def request_log(data_dir):
                 for s in wanted:
                     tickets[f"TICKET-{rid}-{s}"] = {"booking_id": "BK-" + rid, "seat_id": s, "status": "RESERVED",
                                                     "showtime_id": show["showtime_id"]}
+                    inventory[show["showtime_id"], s] = ("RESERVED", "BK-" + rid, ts + hold)
         elif cmd in ("PAY", "CANCEL_BOOKING"):
             b = bookings.get(r["booking_id"])
             if blank(r["booking_id"]) or (cmd == "PAY" and (blank(r["payment_method"]) or not r["paid_amount"])):
@@ -321,12 +332,17 @@ def request_log(data_dir):
                 reason = "ALREADY_CANCELLED"
             else:
                 b["status"] = "CONFIRMED" if cmd == "PAY" else "CANCELLED"
+                new = ("BOOKED", r["booking_id"], None) if cmd == "PAY" else ("AVAILABLE", None, None)
+                inventory.update(dict.fromkeys(seats_of(r["booking_id"]), new))
+                if cmd == "PAY":
+                    payments.add(("PAY-" + rid, r["booking_id"], r["paid_amount"]))
                 for t in tickets.values():
                     if t["booking_id"] == r["booking_id"]:
                         t["status"] = b["status"]
         else:
             n = r["ticket_number"]
             t = tickets.get(n) if not blank(n) else None
+            old = t and t["status"]
             if blank(n) and cmd != "SCAN":
                 reason = "MISSING_FIELDS"
             elif t is None:
@@ -348,6 +364,14 @@ def request_log(data_dir):
                 elif start is not None and ts > start + gate:
                     reason = "TOO_LATE"
                 else:
-                    t["status"] = "USED"
+                    t.update(status="USED", checked_in=True, checked_in_by=r["action_by"])
+            if reason is None:
+                entries.add((rid, n, old, t["status"], r["action_by"]))
+                if cmd == "CONFIRM_TICKET":
+                    inventory.update(dict.fromkeys(seats_of(t["booking_id"]), ("BOOKED", t["booking_id"], None)))
+                elif cmd == "CANCEL_TICKET":
+                    inventory[t["showtime_id"], t["seat_id"]] = ("AVAILABLE", None, None)
         out[rid] = (cmd, reason is None, reason)
+    if state is not None:
+        state.update(bookings=bookings, tickets=tickets, seats=inventory, payments=payments, entries=entries)
     return out

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import changes, scheduling
 from marquee.sources.tables import SCHEMAS, TableSet
@@ -161,8 +162,8 @@ def test_request_log_in_event_order(spark, which, request):
     assert tickets.count() == tickets.select("ticket_id").distinct().count()
 
 
-def test_seat_rounds_equal_fold_on_chains(spark):
-    """Chains of overlapping seat requests decided by rounds, by the fold, and by both."""
+def test_seat_rounds_equal_one_by_one_on_chains(spark):
+    """Random and chained seat requests, some of which give their seats back after a while."""
     import random
 
     from marquee.operators import booking
@@ -176,22 +177,21 @@ def test_seat_rounds_equal_fold_on_chains(spark):
             seats = sorted({rng.randint(1, 12) for _ in range(k)})
             rows.append((f"s{show}-r{i:02d}", ts0 + dt.timedelta(seconds=rng.randint(0, 30)), f"S{show}", seats))
     chain = [(f"c-r{i:02d}", ts0 + dt.timedelta(seconds=i), "SC", [i, i + 1]) for i in range(12)]
-    cands = spark.createDataFrame(rows + chain, "request_id string, request_ts timestamp, showtime_id string, seats array<bigint>")
-
-    def model():
-        out, taken = {}, {}
-        for rid, t, show, seats in sorted(rows + chain, key=lambda r: (r[1], r[0])):
-            mine = taken.setdefault(show, set())
-            ok = not any(s in mine for s in seats)
-            if ok:
-                mine.update(seats)
-            out[rid] = ok
-        return out
-
-    expected = model()
-    for rounds in (0, 2, 50):
-        got = {r["request_id"]: r["accepted"] for r in booking.resolve_seat_competition(cands, rounds).collect()}
-        assert got == expected
+    kept = {r[0]: rng.choice([None, None, 3, 9]) for r in rows + chain}  # seconds until the seats are free again
+    never = "struct<ts:timestamp,id:string>"
+    wants = spark.createDataFrame([(*r, r[1] + dt.timedelta(seconds=kept[r[0]]) if kept[r[0]] else None) for r in rows + chain],
+                                  "request_id string, request_ts timestamp, showtime_id string, seats array<bigint>, until timestamp")
+    order, end = F.struct(F.col("request_ts").alias("ts"), F.col("request_id").alias("id")), F.struct(F.col("until").alias("ts"), F.lit("").alias("id"))
+    wants = wants.select("request_id", order.alias("ord"), "showtime_id", F.explode("seats").alias("seat_id"), F.array(F.struct(
+        order.alias("starts"), F.when(F.col("until").isNotNull(), end).otherwise(F.lit(None).cast(never)).alias("ends"))).alias("holds"))
+
+    expected, taken = set(), {}
+    for rid, t, show, seats in sorted(rows + chain, key=lambda r: (r[1], r[0])):
+        if all(taken.get((show, s), t) <= t for s in seats):
+            expected.add(rid)
+            until = t + dt.timedelta(seconds=kept[rid]) if kept[rid] else dt.datetime.max.replace(tzinfo=dt.timezone.utc)
+            taken.update(((show, s), until) for s in seats)
+    assert {r["request_id"] for r in booking.decide_seats(wants).collect()} == expected
 
 
 def test_null_seat_id_is_invalid_in_both_booking_paths(spark, mid_dir):
