@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marquee.llm.stage import documents, prepare, small
-from marquee.llm.words import slices
+from marquee.llm.words import hash_words, slices, text_bytes
 from marquee.sources.sinks import run_folder, write_table
 
 #: Ids in a block, blocks in a segment of short documents, and blocks coded side by side.
@@ -43,6 +43,14 @@ CACHE = 600_000
 #: Words given to the tokenizer in one text.
 JOINED = 512
 
+#: Bytes between words: space and line feed.
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[0x20, 0x0A]] = True
+MARKS = np.zeros(256, dtype=bool)
+MARKS[list(b".,;:!?*$%&#")] = True
+ASCII_LETTERS = np.zeros(256, dtype=bool)
+ASCII_LETTERS[0x41:0x5B] = ASCII_LETTERS[0x61:0x7B] = True
+
 _WORD, _WORD_MASK = np.uint64(32), np.uint64((1 << 32) - 1)
 _TOTAL_BITS = np.uint64(FREQUENCY_BITS + WEIGHT_BITS)
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
@@ -187,56 +195,89 @@ def decode_blocks(coded: list[bytes], sizes: list[int], table: np.ndarray) -> li
     return out
 
 
-class _Ids(dict):
-    """Word to packed ids. Words between blanks are encoded apart, as no token crosses a blank."""
+class _Ids:
+    """Ids of words. Words between blanks are encoded apart, as no token crosses a blank.
+
+    Known words are found by a 64-bit hash of their bytes, all words of a batch at once, and
+    their ids are copied from one array. Only new words are handled one by one. Where the
+    tokenizer ignores the case of letters and parts them from punctuation, so does the look-up.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_word[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self]
-        if len(self) + 2 * len(new) > CACHE:
-            self.clear()
-            new = list(dict.fromkeys(chain.from_iterable(split)))
-        parts = [_stem(w) for w in new]
-        self._learn([x for x in dict.fromkeys(chain.from_iterable(parts)) if x not in self])
-        for word, (stem, end) in zip(new, parts):
-            self[word] = self[stem] + self[end]
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Plain ones are given to the tokenizer many at a time, as each ends in one word end."""
-        plain = [w for w in words if w.isalpha() and max(w) < "\u0250"]
-        other = [w for w in words if not (w.isalpha() and max(w) < "\u0250")]
+        one, two, both = (self._packed(x) for x in ("word", ".,", "Word.,"))
+        self.by_letters = one + two == both
+        self._forget()
+
+    def _packed(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _forget(self) -> None:
+        self.hashes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, "<u4")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text begins there, with one more entry."""
+        words = hash_words(texts, BLANKS, self.by_letters, _punctuation if self.by_letters else None)
+        found, place = np.unique(words.hash, return_inverse=True)
+        if len(self.hashes) + len(found) > CACHE:
+            self._forget()
+        at = np.searchsorted(self.hashes, found)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != found) if len(self.hashes) else np.arange(len(found))
+        if len(new):
+            some = np.empty(len(found), np.int64)
+            some[place] = np.arange(len(place))  # any word with this hash
+            data, some = text_bytes(texts)[0].tobytes(), some[new]
+            learned = self._learn([data[a:b].decode() for a, b in zip(words.begin[some].tolist(), words.end[some].tolist())])
+            sizes = np.fromiter(map(len, learned), np.int64, len(learned)) // 4
+            self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at[new], sizes)
+            self.hashes = np.insert(self.hashes, at[new], found[new])
+            self.ids = np.append(self.ids, np.frombuffer(b"".join(learned), "<u4"))
+            at = np.searchsorted(self.hashes, found)
+        known = at[place]
+        ends = np.append(0, np.cumsum(self.sizes[known]))
+        shift = np.repeat(self.begins[known] - ends[:-1], self.sizes[known])
+        return self.ids[shift + np.arange(ends[-1])], ends[words.first]
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Packed ids of new words. Plain ones are given to the tokenizer many at a time, as each ends in one word end."""
+        packed, plain, other = [b""] * len(words), [], []
+        for k, word in enumerate(words):
+            (plain if _plain(word) else other).append(k)
         groups = [plain[k : k + JOINED] for k in range(0, len(plain), JOINED)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        texts = [" ".join([words[k] for k in group]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(group):
-                packed, ends = ids.tobytes(), (4 * ends).tolist()
-                self.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
+                data, ends = ids.tobytes(), (4 * ends).tolist()
+                for k, a, b in zip(group, [0, *ends], ends):
+                    packed[k] = data[a:b]
             else:
                 other += group
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        for k, found in zip(other, self.tokenizer.encode_batch_fast([words[k] for k in other], add_special_tokens=False)):
+            packed[k] = np.array(found.ids, "<u4").tobytes()
+        return packed
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word without the punctuation at its end, and that.
+def _plain(word: str) -> bool:
+    """Whether a word is made of Latin letters alone."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
 
-    After a letter, punctuation is tokens of its own, and letter case counts for nothing, so
-    both parts are likely to be known already.
-    """
-    stem = word.rstrip(".,;:!?*$%&#")
-    if not stem or not stem[-1].isalpha():
-        stem = word
-    return stem.lower() if stem.isalpha() and max(stem) < "\u0250" else stem, word[len(stem):]
+
+def _punctuation(data: np.ndarray) -> np.ndarray:
+    """Marks punctuation that follows a Latin letter, where tokens always end."""
+    letter = ASCII_LETTERS[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # all but the signs for times and divided by
+    marks = MARKS[data]
+    marks[1:] &= letter[:-1]
+    marks[0] = False
+    return marks
 
 
 @lru_cache(maxsize=1)
@@ -254,20 +295,23 @@ class _Segment(NamedTuple):
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[_Segment]:
     """Tokenize texts in their order; a segment ends with the document that fills its blocks."""
-    end, start = np.array([end_id], "<u4").tobytes(), 0
-    doc_ids, found, size = [], [], 0
+    start, doc_ids, lengths, found, size = 0, [], [], [], 0
     for batch in chain.from_iterable(slices(whole, "text") for whole in batches):
-        texts = batch.column("text").fill_null("").to_pylist()
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _tokenizer(tokenizer_path).encode(texts)):
+        ids, at = _tokenizer(tokenizer_path).encode(batch.column("text"))
+        ids = np.insert(ids, at[1:], end_id)
+        at = at + np.arange(len(at))
+        begin = 0
+        for row, (doc_id, end) in enumerate(zip(batch.column("doc_id").to_pylist(), at[1:].tolist())):
             doc_ids.append(doc_id)
-            found.append(ids + end)
-            size += len(ids) // 4 + 1
+            lengths.append(end - int(at[row]))
+            size += lengths[-1]
             if size >= SEGMENT_BLOCKS * BLOCK:
-                yield _Segment(start, doc_ids, [len(x) // 4 for x in found], np.frombuffer(b"".join(found), "<u4"))
-                start += size
-                doc_ids, found, size = [], [], 0
+                yield _Segment(start, doc_ids, lengths, np.concatenate([*found, ids[begin:end]]))
+                start, begin = start + size, end
+                doc_ids, lengths, found, size = [], [], [], 0
+        found.append(ids[begin:])
     if doc_ids:
-        yield _Segment(start, doc_ids, [len(x) // 4 for x in found], np.frombuffer(b"".join(found), "<u4"))
+        yield _Segment(start, doc_ids, lengths, np.concatenate(found))
 
 
 def _coded(part: int, segments: list[_Segment], table: np.ndarray) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ is needed. Every function here works on one bounded batch inside a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -38,11 +38,16 @@ _PLACES = _RNG.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint6
 
 
 class Words(NamedTuple):
-    """Words in reading order. ``first`` has, per row, the index of its first word, and one more entry."""
+    """Words in reading order. ``first`` has, per row, the index of its first word, and one more entry.
+
+    ``begin`` and ``end`` are places in the bytes of all texts.
+    """
 
     row: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -88,9 +93,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return powers[0], powers[1]
 
 
-def hash_words(texts: pa.Array, ends_word: np.ndarray = SPACES, lower: bool = True) -> Words:
+def hash_words(texts: pa.Array, ends_word: np.ndarray = SPACES, lower: bool = True,
+               begins_word: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
     """Split texts at the bytes marked in ``ends_word`` and hash each word's (lower-cased) bytes.
 
+    ``begins_word`` marks bytes, given all of them, at which a word is cut in two.
+
     The hash of a word is a difference of two running sums of byte values times powers of an
     odd number, shifted back to the word's start, so its cost doesn't depend on word lengths.
     """
@@ -99,14 +107,17 @@ def hash_words(texts: pa.Array, ends_word: np.ndarray = SPACES, lower: bool = Tr
     inside[:-1] = ~ends_word[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
+    cuts = np.flatnonzero(begins_word(data) & inside[:-1]) if begins_word and len(data) else []
+    opens[cuts] = True
     begins = at[:-1][at[:-1] < at[1:]]
     opens[begins] = inside[begins]
     starts = np.flatnonzero(opens)
     first = np.searchsorted(starts, at)
     if not len(starts):
-        return Words(np.empty(0, np.int64), np.empty(0, np.uint64), first)
+        return Words(np.empty(0, np.int64), np.empty(0, np.uint64), first, starts, starts)
     closes = ~inside
     closes[1:] &= inside[:-1]
+    closes[cuts] = inside[np.asarray(cuts, np.int64) - 1] if len(cuts) else False
     closes[0] = False
     closes[begins[1:]] |= inside[begins[1:] - 1]
     ends = np.flatnonzero(closes)
@@ -114,7 +125,7 @@ def hash_words(texts: pa.Array, ends_word: np.ndarray = SPACES, lower: bool = Tr
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * power[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return Words(np.repeat(np.arange(len(at) - 1), np.diff(first)), hashes, first)
+    return Words(np.repeat(np.arange(len(at) - 1), np.diff(first)), hashes, first, starts, ends)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
