@@ -3,12 +3,12 @@
 Ids are coded in blocks of bounded length, each of which starts anew and has a checksum. For
 every id, three predictions are mixed: the ids that followed the last two ids and the last id
 before (order 2 and 1), each weighted by how often such predictions came true in this block,
-and the general frequency of ids (order 0). The mixture gives the id's interval in one coding
+and how often ids of each class stood in this block so far (order 0). The mixture gives the id's interval in one coding
 step. Many blocks are coded side by side, one array element each.
 
 Files are Parquet tables of segments, so any store that Spark writes to will do. A segment
-holds whole documents: their ids, lengths, place in their part of the corpus, and coded
-blocks. Texts are tokenized and coded in one pass, so ids are never stored or moved uncoded.
+holds whole documents: their ids, lengths, place in their part of the corpus, how often it uses
+each token id, and coded blocks. Texts are tokenized and coded in one pass, so ids are never stored or moved uncoded.
 """
 
 from __future__ import annotations
@@ -30,14 +30,12 @@ from marquee.llm.stage import documents, prepare, small
 from marquee.llm.words import hash_words, slices, text_bytes
 from marquee.sources.sinks import run_folder, write_table
 
-#: Ids in a block, blocks in a segment of short documents, and blocks coded side by side.
-BLOCK, SEGMENT_BLOCKS, LANES = 2048, 8, 2048
-#: Bits of the order-0 frequencies and of the mixing weights; their sum is the coder's resolution.
-FREQUENCY_BITS, WEIGHT_BITS = 20, 8
+#: Ids in a block, and blocks in a segment of short documents, which are coded side by side.
+BLOCK, SEGMENT_BLOCKS = 2048, 2048
+#: Classes of ids for order 0; bits of a class's frequency, of an id's place in its class, and of the mixing weights.
+CLASSES, CLASS_BITS, PLACE_BITS, WEIGHT_BITS = 16, 10, 14, 6
 #: Bits of the number of contexts that a block remembers, per order.
 SLOT_BITS = 10
-#: Documents whose ids give the order-0 frequencies.
-FREQUENCY_DOCS = 500
 #: Cached words per worker; the cache starts anew when full.
 CACHE = 600_000
 #: Words given to the tokenizer in one text.
@@ -52,19 +50,45 @@ ASCII_LETTERS = np.zeros(256, dtype=bool)
 ASCII_LETTERS[0x41:0x5B] = ASCII_LETTERS[0x61:0x7B] = True
 
 _WORD, _WORD_MASK = np.uint64(32), np.uint64((1 << 32) - 1)
-_TOTAL_BITS = np.uint64(FREQUENCY_BITS + WEIGHT_BITS)
+_ORDER_0_BITS = CLASS_BITS + PLACE_BITS
+_TOTAL_BITS = np.uint64(_ORDER_0_BITS + WEIGHT_BITS)
+_COLUMNS = {"part": pa.int32(), "start": pa.int64(), "n": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()),
+            "used": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()), "blocks": pa.list_(pa.binary()),
+            "checksums": pa.list_(pa.int64())}
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 
-SEGMENT_SCHEMA = ("part int, start long, n long, doc_ids array<long>, lengths array<int>, blocks array<binary>, "
-                  "checksums array<long>")
+SEGMENT_SCHEMA = ("part int, start long, n long, doc_ids array<long>, lengths array<int>, used array<int>, counts array<int>, "
+                  "blocks array<binary>, checksums array<long>")
 
 
-def cumulative(counts: np.ndarray) -> np.ndarray:
-    """Running order-0 frequencies; every id gets one at least, so every id can be coded."""
-    free = (1 << FREQUENCY_BITS) - len(counts)
-    shares = 1 + (counts * (free / max(1, counts.sum()))).astype(np.int64)
-    shares[np.argmax(counts)] += (1 << FREQUENCY_BITS) - shares.sum()
-    return np.append(0, np.cumsum(shares)).astype(np.int32)
+class Classes(NamedTuple):
+    """The class of each id, and the id's part of it."""
+
+    of: np.ndarray
+    begin: np.ndarray
+    width: np.ndarray
+    id_at: np.ndarray
+
+
+def id_classes(used: np.ndarray, counts: np.ndarray) -> Classes:
+    """Deal the ids of a segment, given in ascending order with their counts, out to classes of neighbours.
+
+    Classes are about equally frequent, and none has more ids than it has places.
+    """
+    most, load = 1 << PLACE_BITS, counts / counts.sum() + 1 / len(used)
+    own = np.minimum((np.cumsum(load) - load) * (CLASSES / 2), CLASSES - 1).astype(np.int64)
+    if len(used) > CLASSES // 4 * most:
+        raise ValueError(f"{len(used)} different ids are too many for {CLASSES} classes")
+    size, whole = np.bincount(own, minlength=CLASSES), np.bincount(own, counts, CLASSES)
+    width = 1 + (counts * ((most - size) / np.maximum(whole, 1))[own]).astype(np.int64)
+    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    width[first] += most - np.add.reduceat(width, first)  # what rounding left over
+    of, begin, wide = (np.zeros(int(used[-1]) + 1, np.int32) for _ in range(3))
+    ends = np.cumsum(width)
+    of[used], begin[used], wide[used] = own, (ends - width) % most, width
+    id_at = np.zeros((CLASSES, most), np.int32)
+    id_at[own[first]] = np.repeat(used, width).reshape(len(first), most)
+    return Classes(of, begin, wide, id_at)
 
 
 class _Mixer:
@@ -72,10 +96,16 @@ class _Mixer:
 
     A cell holds the id that last followed a context, times four, plus how often in a row it
     did so (three at most). Weights are the rates at which predictions of this certainty came
-    true, out of 256; what they leave goes to order 0, which never gets nothing.
+    true, out of 256; what they leave goes to order 0, which never gets nothing. Order 0 is a
+    running sum of class frequencies per block, which moves towards the class of each id.
     """
 
-    def __init__(self, lanes: int):
+    def __init__(self, lanes: int, classes: Classes):
+        self.classes, self.lanes = classes, np.arange(lanes)
+        steps = np.arange(CLASSES + 1, dtype=np.int32)
+        self.sums = np.tile(steps << CLASS_BITS >> (CLASSES.bit_length() - 1), (lanes, 1))
+        # Where the sums would go if an id of this class came for ever; every class keeps a share.
+        self.goals = steps + (steps > np.arange(CLASSES)[:, None]) * np.int32((1 << CLASS_BITS) - CLASSES)
         places = np.arange(2 * lanes).reshape(2, lanes)
         self.cells, self.first_cell = np.zeros(2 * lanes << SLOT_BITS, np.int32), places << SLOT_BITS
         self.rates, self.first_rate = np.tile(np.array([16, 96, 160, 208], np.int32), 2 * lanes), places * 4
@@ -87,37 +117,51 @@ class _Mixer:
         self.cell = self.cells[self.at]
         self.row = self.first_rate[:, :n] + (self.cell & 3)
         self.rate = self.rates[self.row]
-        weights = self.rate.copy()
-        weights[0] = (256 - weights[1]) * weights[0] >> 8
+        weights, whole = self.rate >> (8 - WEIGHT_BITS), 1 << WEIGHT_BITS
+        weights[0] = (whole - weights[1]) * weights[0] >> WEIGHT_BITS
         self.guess = self.cell >> 2
-        return self.guess, weights << FREQUENCY_BITS, 256 - weights[0] - weights[1]
+        return self.guess, weights << _ORDER_0_BITS, whole - weights[0] - weights[1]
+
+    def order_0(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id's part of order 0 begins in its block, and how wide it is."""
+        own, lanes = self.classes.of[ids], self.lanes[: len(ids)]
+        low = self.sums[lanes, own]
+        share = self.sums[lanes, own + 1] - low
+        return (low << PLACE_BITS) + share * self.classes.begin[ids], share * self.classes.width[ids]
+
+    def find(self, target: np.ndarray) -> np.ndarray:
+        """The id in whose part of order 0 each target lies."""
+        lanes = self.lanes[: len(target)]
+        own = (self.sums[: len(target), 1:] <= (target >> PLACE_BITS)[:, None]).sum(axis=1)
+        low = self.sums[lanes, own]
+        return self.classes.id_at[own, (target - (low << PLACE_BITS)) // (self.sums[lanes, own + 1] - low)]
 
     def learn(self, n: int, actual: np.ndarray) -> None:
         right = self.guess == actual
         self.rates[self.row] = self.rate + ((right * np.int32(255) - self.rate) >> 4)
+        self.sums[:n] += (self.goals[self.classes.of[actual]] - self.sums[:n]) >> 5
         self.cells[self.at] = np.where(right, np.minimum(self.cell + 1, self.cell | 3), actual << 2)
         last = actual.astype(np.uint32) + np.uint32(1)
         self.context[1, :n] = self.context[0, :n] * _FACTORS[1] + last
         self.context[0, :n] = last
 
 
-def _interval(ids: np.ndarray, guess: np.ndarray, shares: np.ndarray, general: np.ndarray,
-              table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _interval(ids: np.ndarray, mixer: _Mixer, guess: np.ndarray, shares: np.ndarray,
+              general: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each id's part of the mixture begins, and how wide it is."""
-    first = table[ids]
+    first, size = mixer.order_0(ids)
     begin = first * general + (shares * (guess < ids)).sum(axis=0, dtype=np.int32)
-    width = (table[ids + 1] - first) * general + (shares * (guess == ids)).sum(axis=0, dtype=np.int32)
+    width = size * general + (shares * (guess == ids)).sum(axis=0, dtype=np.int32)
     return begin, width
 
 
-def _find(target: np.ndarray, guess: np.ndarray, shares: np.ndarray, general: np.ndarray, table: np.ndarray,
-          id_at: np.ndarray) -> np.ndarray:
+def _find(target: np.ndarray, mixer: _Mixer, guess: np.ndarray, shares: np.ndarray, general: np.ndarray) -> np.ndarray:
     """The id whose interval holds ``target``: take out the predictions' shares, then look up order 0."""
     low, high = guess.min(axis=0), guess.max(axis=0)
     low_share = np.where(guess[0] <= guess[1], shares[0], shares[1])
     for one, share in ((low, low_share), (high, shares[0] + shares[1] - low_share)):
-        target = target - np.minimum(np.maximum(target - table[one] * general, 0), share)
-    return id_at[target // general]
+        target = target - np.minimum(np.maximum(target - mixer.order_0(one)[0] * general, 0), share)
+    return mixer.find(target // general)
 
 
 def _by_length(sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,18 +171,18 @@ def _by_length(sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, sizes, np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))
 
 
-def encode_blocks(blocks: list[np.ndarray], table: np.ndarray) -> list[bytes]:
+def encode_blocks(blocks: list[np.ndarray], classes: Classes) -> list[bytes]:
     """Code each block of ids by itself, all of them side by side."""
     order, sizes, reach = _by_length([len(b) for b in blocks])
     ids = np.zeros((len(reach), len(blocks)), np.int32)
     for lane, k in enumerate(order):
         ids[: sizes[lane], lane] = blocks[k]
-    mixer = _Mixer(len(blocks))
+    mixer = _Mixer(len(blocks), classes)
     low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
     out, used = np.zeros((len(blocks), len(ids) + 1), np.uint32), np.zeros(len(blocks), np.int64)
     for step, n in enumerate(reach.tolist()):
         actual = ids[step, :n]
-        begin, share = _interval(actual, *mixer.predict(n), table)
+        begin, share = _interval(actual, mixer, *mixer.predict(n))
         mixer.learn(n, actual)
         unit = width[:n] >> _TOTAL_BITS
         low[:n] += unit * begin.astype(np.uint64)
@@ -163,14 +207,13 @@ def _widen(low: np.ndarray, width: np.ndarray, going: np.ndarray) -> None:
     low[going] = start << _WORD
 
 
-def decode_blocks(coded: list[bytes], sizes: list[int], table: np.ndarray) -> list[np.ndarray]:
+def decode_blocks(coded: list[bytes], sizes: list[int], classes: Classes) -> list[np.ndarray]:
     """The ids of each block, of which there are ``sizes``."""
     order, count, reach = _by_length(sizes)
     words = np.zeros((len(coded), max([len(x) // 4 for x in coded] + [len(reach)]) + 3), np.uint32)
     for lane, k in enumerate(order):
         words[lane, : len(coded[k]) // 4] = np.frombuffer(coded[k], "<u4")
-    id_at = np.repeat(np.arange(len(table) - 1, dtype=np.int32), np.diff(table))
-    mixer, used = _Mixer(len(coded)), np.full(len(coded), 2)
+    mixer, used = _Mixer(len(coded), classes), np.full(len(coded), 2)
     low, width = np.zeros(len(coded), np.uint64), np.full(len(coded), 2**64 - 1, np.uint64)
     value = words[:, 0].astype(np.uint64) << _WORD | words[:, 1]
     ids = np.zeros((len(reach), len(coded)), np.int32)
@@ -179,8 +222,8 @@ def decode_blocks(coded: list[bytes], sizes: list[int], table: np.ndarray) -> li
         mixed = mixer.predict(n)
         unit = width[:n] >> _TOTAL_BITS
         target = np.minimum((value[:n] - low[:n]) // unit, most).astype(np.int32)
-        actual = ids[step, :n] = _find(target, *mixed, table, id_at)
-        begin, share = _interval(actual, *mixed, table)
+        actual = ids[step, :n] = _find(target, mixer, *mixed)
+        begin, share = _interval(actual, mixer, *mixed)
         mixer.learn(n, actual)
         low[:n] += unit * begin.astype(np.uint64)
         width[:n] = unit * share.astype(np.uint64)
@@ -224,7 +267,7 @@ class _Ids:
         """The ids of all texts in one array, and where each text begins there, with one more entry."""
         words = hash_words(texts, BLANKS, self.by_letters, _punctuation if self.by_letters else None)
         found, place = np.unique(words.hash, return_inverse=True)
-        if len(self.hashes) + len(found) > CACHE:
+        if max(len(self.hashes) + len(found), len(self.ids) // 8) > CACHE:
             self._forget()
         at = np.searchsorted(self.hashes, found)
         new = np.flatnonzero(np.append(self.hashes, 0)[at] != found) if len(self.hashes) else np.arange(len(found))
@@ -314,32 +357,14 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: in
         yield _Segment(start, doc_ids, lengths, np.concatenate(found))
 
 
-def _coded(part: int, segments: list[_Segment], table: np.ndarray) -> pa.RecordBatch:
-    """Rows of the segment table."""
-    cut = [[s.ids[k : k + BLOCK] for k in range(0, len(s.ids), BLOCK)] for s in segments]
-    blocks = list(chain.from_iterable(cut))
-    coded = iter([x for k in range(0, len(blocks), 2 * LANES) for x in encode_blocks(blocks[k : k + 2 * LANES], table)])
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part] * len(segments), pa.int32()), pa.array([s.start for s in segments], pa.int64()),
-         pa.array([len(s.ids) for s in segments], pa.int64()), pa.array([s.doc_ids for s in segments], pa.list_(pa.int64())),
-         pa.array([s.lengths for s in segments], pa.list_(pa.int32())),
-         pa.array([[next(coded) for _ in own] for own in cut], pa.list_(pa.binary())),
-         pa.array([[zlib.crc32(b.tobytes()) for b in own] for own in cut], pa.list_(pa.int64()))],
-        ["part", "start", "n", "doc_ids", "lengths", "blocks", "checksums"])
-
-
-def frequencies(docs: DataFrame, tokenizer_path: str, end_id: int) -> np.ndarray:
-    """How often each id of the vocabulary stands in the first ``FREQUENCY_DOCS`` documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in _segments(batches, tokenizer_path, end_id):
-            ids, n = np.unique(segment.ids, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(n.astype(np.int64))], ["id", "n"])
-
-    rows = docs.select("doc_id", "text").limit(FREQUENCY_DOCS).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n"))
-    counts = np.zeros(max(len(_tokenizer(tokenizer_path).ends_word), end_id + 1), np.int64)
-    for id_, n in rows.collect():  # one row per id of the vocabulary at most
-        counts[id_] = n
-    return counts
+def _coded(part: int, segment: _Segment) -> pa.RecordBatch:
+    """A row of the segment table."""
+    used, counts = np.unique(segment.ids, return_counts=True)
+    blocks = [segment.ids[k : k + BLOCK] for k in range(0, len(segment.ids), BLOCK)]
+    row = {"part": part, "start": segment.start, "n": len(segment.ids), "doc_ids": segment.doc_ids, "lengths": segment.lengths,
+           "used": used, "counts": counts, "blocks": encode_blocks(blocks, id_classes(used, counts)),
+           "checksums": [zlib.crc32(b.tobytes()) for b in blocks]}
+    return pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in _COLUMNS.items()], list(_COLUMNS))
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -348,32 +373,23 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> N
     ``docs`` needs doc_id (long) and text; other columns are ignored. Null text is empty; rows
     without doc_id come first; rows that repeat a doc_id stand side by side. The documents are
     dealt out by ranges of doc_id and sorted range by range, so no task holds all of them. Next
-    to the segments, ``path`` holds the order-0 frequencies and the place of each range.
+    to the segments, ``path`` holds the place of each range.
     """
     spark = prepare(docs.sparkSession)
-    counts = frequencies(docs, tokenizer_path, end_id)
-    table = cumulative(counts)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None or not first.num_rows:
             return
-        part, waiting, blocks = first.column("part")[0].as_py(), [], 0
+        part = first.column("part")[0].as_py()
         for segment in _segments(chain([first], batches), tokenizer_path, end_id):
-            waiting.append(segment)
-            blocks += -(-len(segment.ids) // BLOCK)
-            if blocks >= LANES:
-                yield _coded(part, waiting, table)
-                waiting, blocks = [], 0
-        if waiting:
-            yield _coded(part, waiting, table)
+            yield _coded(part, segment)
 
     order = ["doc_id", F.xxhash64("text")]
     ranges = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     write_table(ranges.withColumn("part", F.spark_partition_id()).mapInArrow(code, SEGMENT_SCHEMA), f"{path}/segments")
     parts = spark.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum("n").alias("n"))
     write_table(parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before")), f"{path}/parts")
-    write_table(spark.createDataFrame([(counts.tolist(),)], "counts array<long>"), f"{path}/frequencies")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -382,16 +398,13 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     Raises an error where a block doesn't match its checksum.
     """
     prepare(spark)
-    table = cumulative(np.array(spark.read.parquet(f"{path}/frequencies").first().counts))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = LANES // SEGMENT_BLOCKS
-        for batch in (whole.slice(k, rows) for whole in batches for k in range(0, whole.num_rows, rows)):
-            coded = [x for row in batch.column("blocks").to_pylist() for x in row]
+        for batch in (whole.slice(k, 1) for whole in batches for k in range(whole.num_rows)):
+            classes = id_classes(*(batch.column(x).flatten().to_numpy() for x in ("used", "counts")))
             lengths = batch.column("lengths").to_pylist()
-            sizes = [min(BLOCK, n - k) for n in map(sum, lengths) for k in range(0, n, BLOCK)]
-            blocks = [x.astype("<u4").tobytes() for k in range(0, len(coded), 2 * LANES)
-                      for x in decode_blocks(coded[k : k + 2 * LANES], sizes[k : k + 2 * LANES], table)]
+            total = sum(lengths[0])
+            sizes = [min(BLOCK, total - k) for k in range(0, total, BLOCK)]
+            blocks = [x.astype("<u4").tobytes() for x in decode_blocks(batch.column("blocks")[0].as_py(), sizes, classes)]
             if [zlib.crc32(x) for x in blocks] != batch.column("checksums").flatten().to_pylist():
                 raise ValueError("a block of token ids is damaged")
             data, n = b"".join(blocks), np.concatenate(lengths).astype(np.int64)
@@ -404,7 +417,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 ["doc_id", "start", "n", "ids"])
 
     placed = (spark.read.parquet(f"{path}/segments").join(small(spark.read.parquet(f"{path}/parts")), "part")
-              .select("doc_ids", "lengths", "blocks", "checksums", (F.col("start") + F.col("before")).alias("start")))
+              .select("doc_ids", "lengths", "used", "counts", "blocks", "checksums", (F.col("start") + F.col("before")).alias("start")))
     return placed.mapInArrow(run, "doc_id long, start long, n long, ids binary")
 
 
