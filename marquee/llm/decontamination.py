@@ -81,17 +81,22 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
     return docs.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA).withColumn("block", F.monotonically_increasing_id())
 
 
-def _starts(lists: list[np.ndarray], places: np.ndarray, slop: int) -> np.ndarray:
-    """Where a window starts: the rarest term's postings that every other term stands right next to."""
+def _starts(lists: list[np.ndarray], places: np.ndarray, slop: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a window starts, and in which document: the rarest term's postings that every other term stands near to.
+
+    ``first`` has the place of each document's first word; all terms must stand in one document.
+    """
     order = np.argsort([len(x) for x in lists], kind="stable")
-    starts = lists[order[0]] - places[order[0]]
+    rarest = lists[order[0]]
+    starts, doc = rarest - places[order[0]], np.searchsorted(first, rarest, side="right") - 1
     for k in order[1:]:
         postings, want = lists[k], starts + places[k]
-        near = np.searchsorted(postings, want - slop)
-        starts = starts[np.append(postings, np.iinfo(np.int32).max)[near] <= want + slop]
+        near = np.searchsorted(postings, np.maximum(want - slop, first[doc]))
+        there = np.append(postings, np.iinfo(np.int32).max)[near] <= np.minimum(want + slop, first[doc + 1] - 1)
+        starts, doc = starts[there], doc[there]
         if not len(starts):
             break
-    return starts
+    return starts, doc
 
 
 def _search(block: dict, windows: Windows, slop: int) -> dict[str, list]:
@@ -113,15 +118,12 @@ def _search(block: dict, windows: Windows, slop: int) -> dict[str, list]:
         for found, allowed in ((exact, 0), (near, slop)):
             if allowed == 0 and found is near:
                 continue
-            starts = _starts(lists, places, allowed)
-            starts = starts[(starts >= 0) & (starts + len(row) <= total)]
-            doc = np.searchsorted(first, starts, side="right") - 1
-            inside = starts + len(row) <= first[doc + 1]
-            for d in np.unique(doc[inside]):
+            starts, doc = _starts(lists, places, allowed, first)
+            for d in np.unique(doc):
                 found.setdefault(int(d), set()).add(windows.items[windows.item[w]])
             if found is exact:
-                np.add.at(change, starts[inside], 1)
-                np.add.at(change, starts[inside] + len(row), -1)
+                np.add.at(change, starts, 1)
+                np.add.at(change, starts + len(row), -1)
     hit = np.append(np.cumsum(change[:-1]) > 0, False)
     edge = np.append(False, hit[:-1]) != hit
     edge[first[:-1]] |= hit[first[:-1]]

@@ -97,9 +97,9 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         place[k, np.searchsorted(known, profiles[name])] = np.arange(len(profiles[name]))
 
     def closest(text: str | None) -> tuple[str, float]:
-        grams = ranking(ngrams(text))
-        if not len(grams) or not names:
+        if not names or not any(map(str.isalpha, text or "")):  # marks alone are no text
             return "und", 0.0
+        grams = ranking(ngrams(text))
         at = np.searchsorted(known, grams)
         at[np.append(known, 0)[at] != grams] = len(known)
         ranks = place[:, at]

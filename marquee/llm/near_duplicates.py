@@ -45,11 +45,36 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     ``docs`` needs doc_id (long) and text; other columns are ignored. Returns one row per
     input row: doc_id, n_shingles (size of its set), component_id (the smallest doc_id that
     links reach, itself included) and kept (doc_id = component_id). Rows that repeat a doc_id
-    are one document. Null text has an empty set; a null doc_id gives a null component and is
+    are one document, linked with all that any of its texts is linked with. Null text has an empty set; a null doc_id gives a null component and is
     kept.
     """
     prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
+    text = F.xxhash64("text")
+    several = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+                     .where("low != high").select("doc_id"), "near-duplicates")
+    if several.isEmpty():
+        return _groups(docs, None, shingle, percent, miss)
+
+    # Texts that share a doc_id are compared under ids of their own, above all others, and linked with it.
+    own = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    docs = docs.join(small(several.withColumn("shared", F.lit(True))), "doc_id", "left").withColumn(
+        "own", F.when(F.col("shared"), own).otherwise(F.col("doc_id")))
+    names = stored(docs.where("shared").select("own", F.col("doc_id").alias("named")).distinct(), "near-duplicates")
+    found = _groups(docs.select(F.col("own").alias("doc_id"), "text"), names.toDF("a", "b"), shingle, percent, miss)
+    found = stored(found.join(small(names), F.col("doc_id") == F.col("own"), "left").select(
+        F.coalesce("named", "doc_id").alias("doc_id"), "n_shingles", "named",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.coalesce("named", "doc_id")).alias("component_id")),
+        "near-duplicates")
+    least = found.where("named is not null").groupBy("named").agg(F.min("component_id").alias("least"))
+    component = F.coalesce("least", "component_id")
+    return found.join(small(stored(least, "near-duplicates")), "named", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def _groups(docs: DataFrame, known: DataFrame | None, shingle: int, percent: int, miss: float) -> DataFrame:
+    """:func:`near_duplicates` of rows whose texts are equal where their doc_id is; ``known`` links are added."""
     sketches = stored(docs.mapInArrow(
         lambda batches: _sketch(batches, shingle),
         "doc_id long, n_shingles long, class binary, bands array<long>"), "near-duplicates")
@@ -66,7 +91,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         "node long, shingles array<long>, checks binary, bands binary").dropDuplicates(["node"]), "near-duplicates")
 
     stars = members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(_confirm(_likely(stars, details, percent, miss), details, percent), "near-duplicates")
+    links = _confirm(_likely(stars, details, percent, miss), details, percent)
+    if known is not None:  # between representatives
+        known = (sketches.join(small(known), F.col("doc_id") == F.col("a")).join(classes, "class")
+                 .select(F.col("node").alias("a"), "b"))
+        links = links.unionByName(known)
+    links = stored(links, "near-duplicates")
     labels = stored(connected_components(links), "near-duplicates")
 
     rest = stored(_across(members, labels, details, percent, miss), "near-duplicates")

@@ -27,32 +27,33 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     Lines are compared without white space at both ends and with A-Z in lower case. The
     document with the largest doc_id keeps its copies. Returns (row, n_lines, n_dropped):
     ``row`` is the input row with its new text, so no column name can clash. Null text counts
-    as one empty line and stays null. Rows that repeat a doc_id are one document; a row
-    without doc_id counts for nothing and keeps its lines.
+    as one empty line and stays null. Rows that repeat a doc_id count as one document, and each
+    loses its own lines; a row without doc_id counts for nothing and keeps its lines.
     """
     key = F.btrim(F.col("line"), F.lit(WHITE))
-    lines = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
-             .select("doc_id", "pos", key.alias("key")).where(F.char_length("key") >= min_chars)
+    own = F.xxhash64("text").alias("own")  # tells rows of one doc_id apart
+    lines = (docs.select("doc_id", own, F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
+             .select("doc_id", "own", "pos", key.alias("key")).where(F.char_length("key") >= min_chars)
              .withColumn("key", F.translate("key", string.ascii_uppercase, string.ascii_lowercase))
-             .select("doc_id", "pos", F.xxhash64(F.lit(1), "key").alias("h1"), F.xxhash64(F.lit(2), "key").alias("h2")))
+             .select("doc_id", "own", "pos", F.xxhash64(F.lit(1), "key").alias("h1"), F.xxhash64(F.lit(2), "key").alias("h2")))
     lines = stored(lines, "repeated-lines")
     shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
               .where(F.col("n") >= min_docs).drop("n"))
     shared = small(stored(shared, "repeated-lines"))
     dropped = (lines.join(shared, ["h1", "h2"]).where("doc_id != keeper")
-               .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
+               .groupBy("doc_id", "own").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
     dropped = stored(dropped, "repeated-lines")
-    size = dropped.agg(F.coalesce(F.sum(F.size("dropped") + 2), F.lit(0))).first()[0]
+    size = dropped.agg(F.coalesce(F.sum(F.size("dropped") + 3), F.lit(0))).first()[0]
     dropped = F.broadcast(dropped) if size <= 4_000_000 else dropped
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    rows = rows.join(dropped.withColumnRenamed("doc_id", "id"), "id", "left")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), own)
+    rows = rows.join(dropped.withColumnRenamed("doc_id", "id"), ["id", "own"], "left")
     text = F.col("row.text")
     left = F.array_join(_without(_lines(text), F.col("dropped")), "\n")
     return rows.select(
         F.col("row").withField("text", F.when(F.col("dropped").isNull(), text).otherwise(left)).alias("row"),
         F.size(_lines(text)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"))
 
 
 def _without(lines: Column, dropped: Column) -> Column:

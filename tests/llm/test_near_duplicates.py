@@ -84,6 +84,16 @@ def test_empty_table_null_and_repeated_ids(spark):
     assert rows == [("9", "9", True), ("9", "9", True), ("None", "None", True), ("None", "None", True)]
 
 
+def test_different_texts_of_one_id_are_one_document(spark):
+    """Document 5 links 3 with 7 through its two texts; null and empty texts change nothing."""
+    one, two, far = "a b c d e f g h", "p q r s t u v w", "k l m n o"
+    rows = [(3, one), (5, one), (5, two), (5, None), (7, two), (8, far), (8, ""), (9, None), (9, far + " x"), (11, far)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == {(3, 3, True), (5, 3, False), (7, 3, False), (8, 8, True), (9, 9, True), (11, 8, False)}
+    assert near_duplicates(docs).count() == len(rows)
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, 9), (9, 8), (5, 5), (3, 200), (200, 139)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
