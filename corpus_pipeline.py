@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.byte_pairs import default_ranks, encode
+from marquee.llm.byte_pairs import decode, default_ranks, encode
 from marquee.llm.decontamination import CONTAMINATED, find_benchmark
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality_rules import keep_good
 from marquee.llm.repeated_lines import drop_repeated_lines
-from marquee.llm.stage import documents, stored, without
+from marquee.llm.stage import documents, small, stored, without
 
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,8 +29,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word runs."""
-    return without(docs, near_duplicates(docs).where("not kept"), "near-duplicates")
+    """Keep one document of each group that shares 80 % of its five-word runs, and one of fully equal rows."""
+    left = without(docs, near_duplicates(docs).where("not kept"), "near-duplicates")
+    repeated = stored(left.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "near-duplicates")
+    if repeated.isEmpty():
+        return left
+    return left.join(small(repeated), "doc_id", "left_anti").unionByName(
+        left.join(small(repeated), "doc_id", "left_semi").dropDuplicates()).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +45,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with the byte offset where each token ends."""
-    return encode(docs, default_ranks())
+    """Token ids of every document, with the byte offset where each token ends.
+
+    The ids are decoded again, and an error is raised if that doesn't give back all texts.
+    """
+    def digest(rows: DataFrame, data: str) -> tuple:
+        row = F.xxhash64("doc_id", F.coalesce(F.col(data).cast("binary"), F.lit(b"")))
+        return tuple(rows.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first())
+
+    encoded = stored(encode(docs, default_ranks()), "byte-pairs")
+    if digest(decode(encoded, default_ranks()), "data") != digest(docs, "text"):
+        raise ValueError("token ids don't decode to the texts that they were made from")
+    return encoded
 
 
 STAGES = [
