@@ -101,11 +101,9 @@ class _Mixer:
     """
 
     def __init__(self, lanes: int, classes: Classes):
-        self.classes, self.lanes = classes, np.arange(lanes)
-        steps = np.arange(CLASSES + 1, dtype=np.int32)
-        self.sums = np.tile(steps << CLASS_BITS >> (CLASSES.bit_length() - 1), (lanes, 1))
-        # Where the sums would go if an id of this class came for ever; every class keeps a share.
-        self.goals = steps + (steps > np.arange(CLASSES)[:, None]) * np.int32((1 << CLASS_BITS) - CLASSES)
+        self.classes, self.lanes, self.n = classes, np.arange(lanes, dtype=np.int32), lanes
+        self.steps = np.arange(CLASSES + 1, dtype=np.int16)[:, None]
+        self.sums = np.repeat(self.steps << CLASS_BITS >> (CLASSES.bit_length() - 1), lanes, axis=1)
         places = np.arange(2 * lanes).reshape(2, lanes)
         self.cells, self.first_cell = np.zeros(2 * lanes << SLOT_BITS, np.int32), places << SLOT_BITS
         self.rates, self.first_rate = np.tile(np.array([16, 96, 160, 208], np.int32), 2 * lanes), places * 4
@@ -124,22 +122,28 @@ class _Mixer:
 
     def order_0(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's part of order 0 begins in its block, and how wide it is."""
-        own, lanes = self.classes.of[ids], self.lanes[: len(ids)]
-        low = self.sums[lanes, own]
-        share = self.sums[lanes, own + 1] - low
+        at = self.classes.of[ids] * self.n + self.lanes[: ids.shape[-1]]
+        low = self.sums.take(at).astype(np.int32)
+        share = self.sums.take(at + self.n) - low
         return (low << PLACE_BITS) + share * self.classes.begin[ids], share * self.classes.width[ids]
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The id in whose part of order 0 each target lies."""
-        lanes = self.lanes[: len(target)]
-        own = (self.sums[: len(target), 1:] <= (target >> PLACE_BITS)[:, None]).sum(axis=1)
-        low = self.sums[lanes, own]
-        return self.classes.id_at[own, (target - (low << PLACE_BITS)) // (self.sums[lanes, own + 1] - low)]
+        own = np.add.reduce(self.sums[1:, : len(target)] <= (target >> PLACE_BITS).astype(np.int16), axis=0, dtype=np.int32)
+        at = own * self.n + self.lanes[: len(target)]
+        low = self.sums.take(at).astype(np.int32)
+        place = (target - (low << PLACE_BITS)) // (self.sums.take(at + self.n) - low)
+        return self.classes.id_at.take((own << PLACE_BITS) + place)
 
     def learn(self, n: int, actual: np.ndarray) -> None:
         right = self.guess == actual
         self.rates[self.row] = self.rate + ((right * np.int32(255) - self.rate) >> 4)
-        self.sums[:n] += (self.goals[self.classes.of[actual]] - self.sums[:n]) >> 5
+        # Where the sums would go if this class came for ever; every class keeps a share.
+        goals = (self.steps > self.classes.of[actual].astype(np.int16)) * np.int16((1 << CLASS_BITS) - CLASSES)
+        goals += self.steps
+        goals -= self.sums[:, :n]
+        goals >>= 5
+        self.sums[:, :n] += goals
         self.cells[self.at] = np.where(right, np.minimum(self.cell + 1, self.cell | 3), actual << 2)
         last = actual.astype(np.uint32) + np.uint32(1)
         self.context[1, :n] = self.context[0, :n] * _FACTORS[1] + last
@@ -157,10 +161,10 @@ def _interval(ids: np.ndarray, mixer: _Mixer, guess: np.ndarray, shares: np.ndar
 
 def _find(target: np.ndarray, mixer: _Mixer, guess: np.ndarray, shares: np.ndarray, general: np.ndarray) -> np.ndarray:
     """The id whose interval holds ``target``: take out the predictions' shares, then look up order 0."""
-    low, high = guess.min(axis=0), guess.max(axis=0)
-    low_share = np.where(guess[0] <= guess[1], shares[0], shares[1])
-    for one, share in ((low, low_share), (high, shares[0] + shares[1] - low_share)):
-        target = target - np.minimum(np.maximum(target - mixer.order_0(one)[0] * general, 0), share)
+    begins, swap = mixer.order_0(guess)[0] * general, guess[0] > guess[1]
+    for one, share in ((np.where(swap, begins[1], begins[0]), np.where(swap, shares[1], shares[0])),
+                       (np.where(swap, begins[0], begins[1]), np.where(swap, shares[0], shares[1]))):
+        target = target - np.minimum(np.maximum(target - one, 0), share)
     return mixer.find(target // general)
 
 
