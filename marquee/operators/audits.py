@@ -157,3 +157,20 @@ def orphan_references(t: TableSet) -> DataFrame:
         ).select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "linked_rows", "orphan_rows", "missing_keys")
         out = counts if out is None else out.unionByName(counts)
     return out
+
+
+def refunds_due(t: TableSet) -> DataFrame:
+    """Money to give back per booking: booking_id, customer_email, reason, refund_amount.
+
+    CANCELLED gives back all successful payments of a cancelled booking, PAID_TWICE all but the
+    first of any other. Payments are summed per booking before the join, and the first one is a
+    minimum, so a booking with very many payments is no hot key.
+    """
+    money = F.coalesce("paid_amount", F.lit(0))
+    paid = t.payments.where(F.col("payment_status") == "SUCCESS").groupBy("booking_id").agg(
+        F.sum(money).alias("_all"), F.min(F.struct("paid_at", "payment_id", money.alias("amount"))).alias("_first"))
+    cancelled = F.coalesce(F.col("status") == "CANCELLED", F.lit(False))
+    due = F.when(cancelled, F.col("_all")).otherwise(F.col("_all") - F.col("_first.amount")).cast("decimal(18,2)")
+    return (t.bookings.select("booking_id", "customer_email", "status").join(paid, "booking_id")
+            .select("booking_id", "customer_email", F.when(cancelled, "CANCELLED").otherwise("PAID_TWICE").alias("reason"),
+                    due.alias("refund_amount")).where("refund_amount != 0"))

@@ -168,19 +168,19 @@ def import_users(t: TableSet, rows: DataFrame) -> ChangeSet:
     email_verified, branch_id, position, employee_code, department, request_id, request_ts.
     A missing role means self-registration as CUSTOMER. Username and e-mail must be unused,
     ignoring case. New users are active and unverified unless the row says otherwise;
-    user_id and staff_id derive from the lower-cased username.
+    user_id and staff_id derive from the lower-cased username and clash with no stored id.
     """
     rows = rows.withColumn("role", F.coalesce(_blank_to_null("role"), F.lit("CUSTOMER")))
     r = _batch_rule(rows, t.users, "users")
-    uid = surrogate_key(F.lower(F.col("username")))
-    outcomes = r.select("request_id", "username", F.when(F.col("accepted"), uid).alias("user_id"),
-                        "accepted", "reason")
-    done = r.where("accepted")
+    done = r.where("accepted").withColumns({"_name": F.lower("username"), "_kind": F.lit("staff")})
+    done = with_free_ids(done, "user_id", ["_name"], t.users)
+    done = with_free_ids(done, "staff_id", ["_kind", "_name"], t.users.select("staff.staff_id"))
+    outcomes = r.join(done.select("request_id", "user_id"), "request_id", "left").select(
+        "request_id", "username", "user_id", "accepted", "reason")
     staff = F.when(
         F.col("role").isin(*STAFF_ROLES) & ~is_blank("branch_id"),
         F.struct(
-            surrogate_key(F.lit("staff"), F.lower(F.col("username"))).alias("staff_id"),
-            F.col("branch_id").alias("branch_id"), _blank_to_null("position").alias("position"),
+            "staff_id", F.col("branch_id").alias("branch_id"), _blank_to_null("position").alias("position"),
             _blank_to_null("employee_code").alias("employee_code"),
             _blank_to_null("department").alias("department"),
             F.col("request_ts").cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
@@ -188,7 +188,7 @@ def import_users(t: TableSet, rows: DataFrame) -> ChangeSet:
         ),
     )
     added = typed(done.select(
-        uid.alias("user_id"), "username", "email", "full_name", _blank_to_null("phone").alias("phone"),
+        "user_id", "username", "email", "full_name", _blank_to_null("phone").alias("phone"),
         "date_of_birth", "role", F.coalesce("is_active", F.lit(True)).alias("is_active"),
         F.coalesce("email_verified", F.lit(False)).alias("email_verified"),
         F.lit(None).alias("last_login"), F.col("request_ts").alias("created_at"),
@@ -371,37 +371,40 @@ LAYOUT_SEAT = "array<struct<seat_row:string,seat_number:int,seat_type_id:string,
 def replace_room_seats(t: TableSet, layouts: DataFrame) -> ChangeSet:
     """Replace whole seat layouts (the latest layout per room wins).
 
-    Checks: ROOM_NOT_FOUND; SEATS_SOLD when a ticket references a seat of the room (as a
-    foreign key would); SUPERSEDED for an earlier layout of the same room. The room's
-    ``total_seats`` becomes the layout size; seat types take name, multiplier and colour
+    Checks: ROOM_NOT_FOUND; INVALID_SEATS (no seats, a seat without row or number, the same row
+    and number twice, or a seat type that no stored seat has, which would have no price);
+    SEATS_SOLD when a ticket references a seat of the room (as a foreign key would);
+    SUPERSEDED for an earlier valid layout of the same room. The room's ``total_seats`` becomes the layout size; seat types take name, multiplier and colour
     from the seat types in use; coordinate 0 is kept.
     """
     rooms = t.rooms.select("room_id", F.lit(True).alias("_room"))
     sold = t.tickets.select("seat_id").distinct().join(t.seats.select("seat_id", "room_id"), "seat_id") \
         .select("room_id").distinct().withColumn("_sold", F.lit(True))
-    latest = layouts.groupBy("room_id").agg(F.max(request_order()).alias("_last"))
+    types = t.seats.groupBy("seat_type_id").agg(
+        F.min("type_name").alias("type_name"), F.min("price_multiplier").alias("price_multiplier"),
+        F.min("color_code").alias("color_code"),
+    )
+    unknown = (layouts.select("request_id", F.explode("seats.seat_type_id").alias("seat_type_id"))
+               .join(types, "seat_type_id", "left_anti").select("request_id", F.lit(True).alias("_unknown")).distinct())
+    places = F.transform("seats", lambda x: F.struct(x["seat_row"], x["seat_number"]))
+    unplaced = F.exists("seats", lambda x: x["seat_row"].isNull() | x["seat_number"].isNull())
+    bad = (F.col("seats").isNull() | (F.size("seats") == 0) | unplaced | (F.size(F.array_distinct(places)) < F.size("seats")))
+    layouts = layouts.join(unknown, "request_id", "left").withColumn("_bad", bad | F.coalesce("_unknown", F.lit(False)))
+    latest = layouts.where("not _bad").groupBy("room_id").agg(F.max(request_order()).alias("_last"))
     r = layouts.join(rooms, "room_id", "left").join(sold, "room_id", "left").join(latest, "room_id", "left")
     r = r.withColumn("reason", _reason(
         (~F.coalesce("_room", F.lit(False)), "ROOM_NOT_FOUND"),
+        (F.col("_bad"), "INVALID_SEATS"),
         (F.coalesce("_sold", F.lit(False)), "SEATS_SOLD"),
         (request_order() != F.col("_last"), "SUPERSEDED"),
     )).withColumn("accepted", F.col("reason").isNull())
     outcomes = r.select("request_id", "room_id", "accepted", "reason",
                         F.when(F.col("accepted"), F.size("seats")).cast("int").alias("total_seats"))
-    done = r.where("accepted")
-    types = t.seats.groupBy("seat_type_id").agg(
-        F.min("type_name").alias("type_name"), F.min("price_multiplier").alias("price_multiplier"),
-        F.min("color_code").alias("color_code"),
-    )
-    new_seats = typed(
-        done.select("room_id", F.inline("seats")).join(types, "seat_type_id", "left").select(
-            surrogate_key(F.col("room_id"), F.col("seat_row"), F.col("seat_number")).alias("seat_id"),
-            "room_id", "seat_row", "seat_number", "seat_type_id", "type_name", "price_multiplier",
-            "color_code", "x_position", "y_position", F.lit("ACTIVE").alias("status"),
-        ),
-        SCHEMAS["seats"],
-    )
-    seats = t.seats.join(done.select("room_id"), "room_id", "left_anti").unionByName(new_seats)
+    done = r.where("accepted").select("room_id", "seats").checkpoint()
+    kept = t.seats.join(done, "room_id", "left_anti").select(t.seats.columns)
+    laid = done.select("room_id", F.inline("seats")).join(types, "seat_type_id").withColumn("status", F.lit("ACTIVE"))
+    laid = with_free_ids(laid, "seat_id", ["room_id", "seat_row", "seat_number"], kept)
+    seats = kept.unionByName(typed(laid, SCHEMAS["seats"]))
     sizes = done.select("room_id", F.size("seats").alias("_n"))
     new_rooms = t.rooms.join(sizes, "room_id", "left").select(*[
         F.coalesce("_n", F.col(c)).cast("int").alias(c) if c == "total_seats" else F.col(c)

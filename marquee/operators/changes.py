@@ -9,7 +9,8 @@ For these commands the one-by-one rule has a closed form: an entity (booking or
 accepts at most one state change per command kind, so a request is accepted exactly when
 it is the earliest eligible request for its entity. The earliest is a ``min`` of the
 ``(request_ts, request_id)`` struct per key, a plain aggregate that Spark combines
-map-side, so a hot booking or ticket never lands whole in one task.
+map-side, so a hot booking or ticket never lands whole in one task. The decided requests are
+checkpointed, so the tables that follow from them don't decide them again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, is_missing_amount, qr_payload, request_order, surrogate_key, utc
+from marquee.functions.exprs import LIVE_TICKET_STATUSES, is_blank, is_missing_amount, qr_payload, request_order, utc
+from marquee.operators.keys import with_free_ids
 from marquee.operators.sales import expand_seat_inventory
 from marquee.sources.tables import SEAT_INVENTORY, TICKET_HISTORY, TableSet, typed
 
@@ -118,7 +120,7 @@ def cancel_bookings(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
     j = earliest(j, "booking_id", ~missing & found & (F.col("_bstatus") != "CANCELLED"))
     accepted = ~missing & found & (request_order() == F.col("_first"))
     counts = t.tickets.groupBy("booking_id").agg(F.count(F.lit(1)).alias("_n"))
-    j = j.withColumn("accepted", F.coalesce(accepted, F.lit(False))).join(counts, "booking_id", "left")
+    j = j.withColumn("accepted", F.coalesce(accepted, F.lit(False))).join(counts, "booking_id", "left").checkpoint()
     outcomes = j.select(
         "request_id", "accepted",
         _reason((missing, "MISSING_FIELDS"), (~found, "BOOKING_NOT_FOUND"),
@@ -160,7 +162,7 @@ def settle_payments(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
     is_first = F.coalesce(request_order() == F.col("_first"), F.lit(False))
     counts = t.tickets.groupBy("booking_id").agg(F.count(F.lit(1)).alias("_n"))
     j = j.withColumn("accepted", ~missing & found & pending & show_ok & is_first)
-    j = j.withColumn("accepted", F.coalesce("accepted", F.lit(False))).join(counts, "booking_id", "left")
+    j = j.withColumn("accepted", F.coalesce("accepted", F.lit(False))).join(counts, "booking_id", "left").checkpoint()
     # Once the first eligible payment is in, the booking is CONFIRMED for everyone after it.
     not_pending = ~pending | F.col("_first").isNotNull() & ~is_first
     outcomes = j.select(
@@ -229,7 +231,7 @@ def confirm_tickets(t: TableSet, requests: DataFrame | None = None) -> ChangeSet
     missing = is_blank("ticket_number")
     found = F.col("ticket_id").isNotNull()
     j = earliest(j, "ticket_number", ~missing & found & (F.col("_tstatus") == "RESERVED"))
-    j = j.withColumn("accepted", F.coalesce(~missing & found & (request_order() == F.col("_first")), F.lit(False)))
+    j = j.withColumn("accepted", F.coalesce(~missing & found & (request_order() == F.col("_first")), F.lit(False))).checkpoint()
     outcomes = j.select(
         "request_id", "accepted",
         _reason((missing, "MISSING_FIELDS"), (~found, "NOT_FOUND"),
@@ -258,7 +260,7 @@ def cancel_tickets(t: TableSet, requests: DataFrame | None = None) -> ChangeSet:
     missing = is_blank("ticket_number")
     found = F.col("ticket_id").isNotNull()
     j = earliest(j, "ticket_number", ~missing & found & F.col("_tstatus").isin("RESERVED", "CONFIRMED"))
-    j = j.withColumn("accepted", F.coalesce(~missing & found & (request_order() == F.col("_first")), F.lit(False)))
+    j = j.withColumn("accepted", F.coalesce(~missing & found & (request_order() == F.col("_first")), F.lit(False))).checkpoint()
     outcomes = j.select(
         "request_id", "accepted",
         _reason((missing, "MISSING_FIELDS"), (~found, "NOT_FOUND"),
@@ -300,7 +302,7 @@ def check_in_tickets(t: TableSet, requests: DataFrame | None = None) -> ChangeSe
     after_admit = F.coalesce(request_order() > F.col("_first"), F.lit(False))
     is_admit = F.coalesce(request_order() == F.col("_first"), F.lit(False))
     j = j.withColumn("accepted", found & confirmed & is_admit)
-    j = j.withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    j = j.withColumn("accepted", F.coalesce("accepted", F.lit(False))).checkpoint()
     names = (
         j.join(t.movies.select("movie_id", "title"), "movie_id", "left")
         .join(t.rooms.select("room_id", "room_name"), "room_id", "left")
@@ -325,14 +327,14 @@ def check_in_tickets(t: TableSet, requests: DataFrame | None = None) -> ChangeSe
         "status": "_s", "checked_in": "_c", "checked_in_at": "request_ts",
         "checked_in_by": "action_by", "updated_at": "request_ts",
     })
-    scans = typed(done.select(
-        surrogate_key(F.lit("CHECK_IN"), F.col("request_id")).alias("history_id"),
-        "ticket_id", "ticket_number", F.lit("CHECK_IN").alias("action"),
+    scans = done.select(
+        "request_id", "ticket_id", "ticket_number", F.lit("CHECK_IN").alias("action"),
         F.col("_tstatus").alias("old_status"), F.lit("USED").alias("new_status"), "action_by",
         F.col("request_ts").alias("action_timestamp"), F.lit(None).alias("device_info"),
         F.lit("").alias("ip_address"), F.lit(None).alias("notes"),
-    ), t.checkin_history.schema)
-    return ChangeSet(outcomes, {"tickets": tickets}, {"checkin_history": scans})
+    )
+    scans = with_free_ids(scans, "history_id", ["action", "request_id"], t.checkin_history)
+    return ChangeSet(outcomes, {"tickets": tickets}, {"checkin_history": typed(scans, t.checkin_history.schema)})
 
 
 def backfill_qr_payloads(t: TableSet, at_millis: int) -> ChangeSet:

@@ -19,12 +19,12 @@ def with_free_ids(rows: DataFrame, id_col: str, natural_key: list[str], taken: D
     given, attempt = waiting.limit(0), 0
     while not waiting.isEmpty():  # clashes are rare, so a second round is, too
         keyed = waiting.withColumn(id_col, surrogate_key(*natural_key, *([F.lit(attempt)] if attempt else [])))
-        wanted = keyed.groupBy(id_col).agg(F.min(F.struct(*natural_key)).alias("_first"))
+        wanted = keyed.groupBy(id_col).agg(F.min(F.struct(*natural_key)).alias("_holder"))
         # The few new ids are looked up in the stored ones, which are not shuffled for it.
         held = taken.select(id_col).unionByName(given.select(id_col)).join(wanted.select(id_col), id_col, "left_semi")
         free = wanted.join(held.distinct(), id_col, "left_anti")
         keyed = (keyed.join(free, id_col, "left")
-                 .withColumn("_wins", F.col("_first").isNotNull() & F.struct(*natural_key).eqNullSafe(F.col("_first")))
+                 .withColumn("_wins", F.col("_holder").isNotNull() & F.struct(*natural_key).eqNullSafe(F.col("_holder")))
                  .checkpoint())
         given = given.unionByName(keyed.where("_wins").select(given.columns))
         waiting, attempt = keyed.where("not _wins").select(given.columns), attempt + 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import catalog, people, schedule
 from marquee.plans.params import SNAPSHOT, TOP_K, USER_SEARCH_TERM, USERS_PAGE_SIZE
 from marquee.session import configure
-from marquee.sources.tables import TableSet, table_path
+from marquee.sources.tables import TableSet, table_paths
 
 GENRE_LIST_SQL = """
 SELECT genre_id, genre_name, description FROM genres ORDER BY genre_name, genre_id"""
@@ -278,7 +278,7 @@ FROM paid p LEFT JOIN liked l ON l.email_key = p.email_key AND l.rank = 1 GROUP
 
 def payment_method_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active payment methods by name."""
-    methods = configure(spark).read.parquet(table_path(data_dir, "payment_methods"))
+    methods = configure(spark).read.parquet(*table_paths(spark, data_dir, "payment_methods"))
     return methods.where("is_active").select("method_name", "display_name").orderBy("method_name")
 
 

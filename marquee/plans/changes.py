@@ -1,7 +1,9 @@
 """Bulk-change jobs over the command log: each writes its new state and returns outcomes.
 
-The outcomes returned are read back from the written run folder, so collecting them does
-not recompute the batch.
+``target`` names the folder for that state; it must not exist yet. Without it, a new run folder
+is taken. To go on from there, give the next job ``f"{target},{data_dir}"`` as its data folder.
+The outcomes returned are read back from what was written, so collecting them does not
+recompute the batch.
 """
 
 from __future__ import annotations
@@ -9,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import booking, catalog_changes, changes, mixed_logs, request_log, scheduling
+from marquee.operators import audits, booking, catalog_changes, changes, mixed_logs, request_log, scheduling
 from marquee.plans.params import SNAPSHOT, SNAPSHOT_MILLIS
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import run_folder, write_change_set
-from marquee.sources.tables import TableSet, table_path
+from marquee.sources.tables import TableSet, table_paths
 
 
 # Each single-command batch has a closed form: per booking or ticket, only the earliest
@@ -132,54 +134,61 @@ def _t(spark: SparkSession, data_dir: str) -> TableSet:
     return TableSet(spark, data_dir)
 
 
-def _run(spark: SparkSession, job: str, change_set) -> DataFrame:
-    paths = write_change_set(change_set, run_folder(spark, job))
+def _run(spark: SparkSession, job: str, change_set, target: str | None) -> DataFrame:
+    paths = write_change_set(change_set, target or run_folder(spark, job))
     return spark.read.parquet(paths["outcomes"])
 
 
-def cancel_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_bookings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the CANCEL_BOOKING commands of the log."""
-    return _run(spark, "cancel_bookings", changes.cancel_bookings(_t(spark, data_dir)))
+    return _run(spark, "cancel_bookings", changes.cancel_bookings(_t(spark, data_dir)), target)
 
 
-def settle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the PAY commands of the log."""
-    return _run(spark, "settle_payments", changes.settle_payments(_t(spark, data_dir)))
+    return _run(spark, "settle_payments", changes.settle_payments(_t(spark, data_dir)), target)
 
 
-def confirm_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirm_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the CONFIRM_TICKET commands of the log."""
-    return _run(spark, "confirm_tickets", changes.confirm_tickets(_t(spark, data_dir)))
+    return _run(spark, "confirm_tickets", changes.confirm_tickets(_t(spark, data_dir)), target)
 
 
-def cancel_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the CANCEL_TICKET commands of the log."""
-    return _run(spark, "cancel_tickets", changes.cancel_tickets(_t(spark, data_dir)))
+    return _run(spark, "cancel_tickets", changes.cancel_tickets(_t(spark, data_dir)), target)
 
 
-def check_in_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_in_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the SCAN commands of the log."""
-    return _run(spark, "check_in_tickets", changes.check_in_tickets(_t(spark, data_dir)))
+    return _run(spark, "check_in_tickets", changes.check_in_tickets(_t(spark, data_dir)), target)
 
 
-def backfill_qr_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_qr_payloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill missing QR payloads, stamped with the snapshot time."""
-    return _run(spark, "backfill_qr_payloads", changes.backfill_qr_payloads(_t(spark, data_dir), SNAPSHOT_MILLIS))
+    return _run(spark, "backfill_qr_payloads", changes.backfill_qr_payloads(_t(spark, data_dir), SNAPSHOT_MILLIS), target)
 
 
-def schedule_showtimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_showtimes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the SCHEDULE commands of the log."""
-    return _run(spark, "schedule_showtimes", scheduling.schedule_showtimes(_t(spark, data_dir)))
+    return _run(spark, "schedule_showtimes", scheduling.schedule_showtimes(_t(spark, data_dir)), target)
 
 
-def place_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_bookings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the BOOK commands of the log."""
-    return _run(spark, "place_bookings", booking.place_bookings(_t(spark, data_dir)))
+    return _run(spark, "place_bookings", booking.place_bookings(_t(spark, data_dir)), target)
 
 
-def apply_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_request_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the whole command log in event order and write the new state of every table."""
-    return _run(spark, "apply_request_log", request_log.apply_request_log(_t(spark, data_dir)))
+    return _run(spark, "apply_request_log", request_log.apply_request_log(_t(spark, data_dir)), target)
+
+
+def refunds_due(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the whole command log, then list the money to give back."""
+    state = target or run_folder(spark, "refunds_due")
+    write_change_set(request_log.apply_request_log(_t(spark, data_dir)), state)
+    return audits.refunds_due(_t(spark, f"{state},{data_dir}"))
 
 
 def scans_outside_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,26 +196,26 @@ def scans_outside_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.scans_outside_window(_t(spark, data_dir))
 
 
-def release_expired_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_expired_holds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Cancel unpaid bookings whose hold ended before the snapshot, and free their seats."""
-    return _run(spark, "release_expired_holds", changes.release_expired_holds(_t(spark, data_dir), SNAPSHOT))
+    return _run(spark, "release_expired_holds", changes.release_expired_holds(_t(spark, data_dir), SNAPSHOT), target)
 
 
 def _log(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """A request log, each request once (copies are identical rows)."""
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).dropDuplicates(["request_id"])
+    return spark.read.schema(schema).parquet(*table_paths(spark, data_dir, name)).dropDuplicates(["request_id"])
 
 
-def apply_catalog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_catalog_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the back office's log of changes to genres, movies, rooms and showtimes."""
     log = _log(spark, data_dir, "catalog_requests", mixed_logs.CATALOG_REQUESTS)
-    return _run(spark, "apply_catalog_requests", mixed_logs.apply_catalog_requests(_t(spark, data_dir), log))
+    return _run(spark, "apply_catalog_requests", mixed_logs.apply_catalog_requests(_t(spark, data_dir), log), target)
 
 
-def apply_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_account_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the log of registrations, account patches and deactivations to the users."""
     log = _log(spark, data_dir, "account_requests", mixed_logs.ACCOUNT_REQUESTS)
-    return _run(spark, "apply_account_requests", mixed_logs.apply_account_requests(_t(spark, data_dir), log))
+    return _run(spark, "apply_account_requests", mixed_logs.apply_account_requests(_t(spark, data_dir), log), target)
 
 
 def new_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:

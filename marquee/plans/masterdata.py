@@ -53,17 +53,17 @@ def _t(spark: SparkSession, data_dir: str) -> TableSet:
     return TableSet(spark, data_dir)
 
 
-def retire_finished_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def retire_finished_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Retire movies whose run ended before the snapshot; write movies and outcomes."""
     cs = masterdata.retire_finished_movies(_t(spark, data_dir), SNAPSHOT)
-    paths = write_change_set(cs, run_folder(spark, "retire_finished_movies"))
+    paths = write_change_set(cs, target or run_folder(spark, "retire_finished_movies"))
     return spark.read.parquet(paths["outcomes"])
 
 
-def deactivate_departed_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def deactivate_departed_staff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Deactivate staff whose employment ended before the snapshot; write users."""
     cs = masterdata.deactivate_departed_staff(_t(spark, data_dir), SNAPSHOT)
-    paths = write_change_set(cs, run_folder(spark, "deactivate_departed_staff"))
+    paths = write_change_set(cs, target or run_folder(spark, "deactivate_departed_staff"))
     return spark.read.parquet(paths["outcomes"])
 
 

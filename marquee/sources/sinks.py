@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import checkpoint_dir
+from marquee.sources.tables import added_path, table_path
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -55,10 +56,14 @@ def export_json(df: DataFrame, path: str) -> str:
 
 
 def write_change_set(changes, folder: str) -> dict[str, str]:
-    """Write the outcomes, new tables and appended rows of a :class:`ChangeSet`."""
-    paths = {"outcomes": write_table(changes.outcomes, os.path.join(folder, "outcomes"))}
+    """Write the outcomes, new tables and appended rows of a :class:`ChangeSet`.
+
+    ``folder`` is a new folder. Jobs can read on from it when it is named before the folder
+    that the change set was made from (see :func:`marquee.sources.tables.table_paths`).
+    """
+    paths = {"outcomes": write_table(changes.outcomes, table_path(folder, "outcomes"))}
     for name, df in changes.tables.items():
-        paths[name] = write_table(df, os.path.join(folder, name))
+        paths[name] = write_table(df, table_path(folder, name))
     for name, df in changes.appends.items():
-        paths[name + "_added"] = write_table(df, os.path.join(folder, name + "_added"))
+        paths[name + "_added"] = write_table(df, added_path(folder, name))
     return paths

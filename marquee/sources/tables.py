@@ -146,6 +146,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where a table lies when ``data_dir`` names several folders, the newest first, with commas between.
+
+    That is the newest whole version of the table, and the rows added to it in folders newer than that.
+    """
+    folders, found = data_dir.split(","), []
+    for folder in folders[:-1]:
+        for path in (table_path(folder, name), added_path(folder, name)):
+            at = spark._jvm.org.apache.hadoop.fs.Path(path)
+            if at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
+                found.append(path)
+                if path == table_path(folder, name):
+                    return found
+    return [*found, table_path(folders[-1], name)]
+
+
+def added_path(folder: str, name: str) -> str:
+    """Location of rows to add to an older version of a table."""
+    return os.path.join(folder, f"{name}_added.parquet")
+
+
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order, cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -162,7 +183,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     schema = SCHEMAS[name]
     reader = spark.read.options(**(options or {}))
     if fmt == "parquet":
-        return reader.schema(schema).parquet(table_path(data_dir, name))
+        return reader.schema(schema).parquet(*table_paths(spark, data_dir, name))
     if fmt == "jdbc":
         return typed(reader.format("jdbc").option("dbtable", name).load(), schema)
     return typed(reader.format(fmt).schema(schema).load(table_path(data_dir, name)), schema)
@@ -171,6 +192,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 class TableSet:
     """The bundle of tables a job reads, loaded lazily and typed.
 
+    ``data_dir`` may name several folders with commas between, the newest first (see
+    :func:`table_paths`), such as the target of a change job and the folder it read.
+
     With ``fmt="jdbc"`` and ``options`` (url, user, ...) the tables are read from a database
     table of the same name and cast to the declared schema.
 
