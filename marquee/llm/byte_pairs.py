@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.stage import documents, prepare
-from marquee.llm.words import slices
+from marquee.llm.words import slices, text_bytes
 
 #: Characters that count as white space in the split pattern.
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -206,21 +206,27 @@ def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(packed), np.uint32), sizes[first]
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, check: bool = False) -> DataFrame:
     """Encode every text: doc_id, ids, and ends, the byte offset where each token ends in the UTF-8 text.
 
     ``ranks_path`` names a tiktoken rank file that every worker can open. ``docs`` needs
     doc_id and text; other columns are ignored. One row comes back for each row given. Null
-    and empty text have no ids. Special tokens in a text are ordinary text.
+    and empty text have no ids. Special tokens in a text are ordinary text. With ``check``, all
+    ids are decoded again, and an error is raised where that doesn't give back the text.
     """
     prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.fromiter(map(len, load_ranks(ranks_path)[1]), np.int64)
+        tokens = load_ranks(ranks_path)[1]
+        sizes = np.fromiter(map(len, tokens), np.int64)
         for whole in batches:
             for batch in slices(whole, "text"):
                 ids, first = encode_texts(batch.column("text").fill_null("").to_pylist(), ranks_path)
                 ends = np.append(0, np.cumsum(sizes[ids]))
+                if check:
+                    data, at = text_bytes(batch.column("text"))
+                    if (ends[first] != at).any() or b"".join(map(tokens.__getitem__, ids.tolist())) != data.tobytes():
+                        raise ValueError("token ids don't decode to the text that they were made from")
                 ends = ends[1:] - np.repeat(ends[first[:-1]], np.diff(first))
                 at = pa.array(first, pa.int32())
                 yield pa.RecordBatch.from_arrays(
