@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.byte_pairs import decode, default_ranks, encode
+from marquee.llm.byte_pairs import default_ranks, encode
 from marquee.llm.decontamination import CONTAMINATED, find_benchmark
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality_rules import keep_good
@@ -47,16 +47,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with the byte offset where each token ends.
 
-    The ids are decoded again, and an error is raised if that doesn't give back all texts.
+    The ids are decoded again, and an error is raised where that doesn't give back the text.
     """
-    def digest(rows: DataFrame, data: str) -> tuple:
-        row = F.xxhash64("doc_id", F.coalesce(F.col(data).cast("binary"), F.lit(b"")))
-        return tuple(rows.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first())
-
-    encoded = stored(encode(docs, default_ranks()), "byte-pairs")
-    if digest(decode(encoded, default_ranks()), "data") != digest(docs, "text"):
-        raise ValueError("token ids don't decode to the texts that they were made from")
-    return encoded
+    return encode(docs, default_ranks(), check=True)
 
 
 STAGES = [
