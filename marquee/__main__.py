@@ -27,7 +27,7 @@ def jobs() -> dict[str, object]:
         mod = importlib.import_module(f"marquee.plans.{name}")
         for fname, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not fname.startswith("_") \
-                    and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
                 found[f"{name}.{fname}"] = fn
                 bare.setdefault(fname, []).append(fn)
     found.update({k: v[0] for k, v in bare.items() if len(v) == 1})
