@@ -10,7 +10,7 @@ Plan:
 
 1. Checks that depend on stored state only are joins (rooms, movies, existing ids) and an
    interval join keyed on (room, day) against the stored active showtimes.
-2. The survivors compete only with each other, through a shared time bucket of a room or
+2. The survivors compete only with each other, through a shared piece of a room's time or
    a shared showtime id. They are decided in rounds of per-key aggregates
    (:func:`_accepted_set`), so a room or a time wanted by a third of all requests is still
    spread over many tasks and no request is ever paired with every other one.
@@ -18,7 +18,7 @@ Plan:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import is_blank, is_missing_amount, parse_start_time, request_order
@@ -26,34 +26,48 @@ from marquee.operators.changes import ChangeSet, _reason, commands
 from marquee.operators.schedule import overlapping_pairs
 from marquee.sources.tables import SEAT_INVENTORY, TableSet, typed
 
+
 def _conflict_keys(cands: DataFrame) -> DataFrame:
-    """``(request_id, ord, key)``: the keys through which two candidates can interact.
+    """``(request_id, ord, key, rival)``: through which keys two candidates can interact.
 
-    Two candidates interact when they share their showtime id, or when their intervals in
-    one room overlap. Times parsed from request text are whole seconds and durations whole
-    minutes, so two half-open intervals overlap exactly when they share a time bucket of
-    the room: one-minute buckets when every start is on the minute, one-second buckets
-    otherwise.
+    Two candidates interact when they share their showtime id, or when one of them starts while
+    the other one runs in the same room. Each running time is cut into aligned pieces of 1, 2, 4, ...
+    seconds, at most two of each length. A start lies in one aligned piece of every length, and
+    exactly one of these is a piece of a show that runs then. So a request has some 20 rows, however
+    its times are aligned.
     """
-    unit = 60 if cands.where(F.second("start") != 0).limit(1).count() == 0 else 1
-    first = F.floor(F.unix_timestamp("start") / unit).cast("long")
-    last = (F.ceil(F.unix_timestamp("end") / unit) - 1).cast("long")
-    order = F.struct(F.col("request_ts").alias("ts"), F.col("request_id").alias("id"))
-    slots = cands.select(
-        "request_id", order.alias("ord"),
-        F.explode(F.sequence(first, F.greatest(first, last))).alias("slot"), "room_id",
-    ).select("request_id", "ord", F.concat_ws("|", F.lit("room"), "room_id", F.col("slot").cast("string")).alias("key"))
-    ids = cands.select("request_id", order.alias("ord"),
-                       F.concat_ws("|", F.lit("id"), F.col("showtime_id")).alias("key"))
-    return slots.unionByName(ids)
+    start, end = F.unix_timestamp("start"), F.unix_timestamp("end")
+    longest = cands.agg(F.max(end - start)).first()[0] or 1
+    lengths = F.sequence(F.lit(0), F.lit(longest.bit_length() - 1))
+
+    def pieces(power: Column) -> Column:
+        first, last = -F.call_function("shiftright", -start, power), F.call_function("shiftright", end, power)
+        return F.array_compact(F.array(*[
+            F.when((first < last) & (edge % 2 != 0), F.struct(power.alias("power"), piece.alias("piece")))
+            for edge, piece in ((first, first), (last, last - 1))]))
+
+    def start_piece(power: Column) -> Column:
+        return F.struct(power.alias("power"), F.call_function("shiftright", start, power).alias("piece"))
+
+    def name(kind: str) -> Column:
+        return F.concat_ws("|", F.lit(kind), "power", "piece", "room_id")
+
+    cands = cands.select("request_id", request_order().alias("ord"), "showtime_id", "room_id",
+                         F.flatten(F.transform(lengths, pieces)).alias("runs"), F.transform(lengths, start_piece).alias("starts"))
+    runs = cands.select("request_id", "ord", "room_id", F.inline("runs"))
+    starts = cands.select("request_id", "ord", "room_id", F.inline("starts"))
+    ids = cands.select("request_id", "ord", F.concat_ws("|", F.lit("id"), "showtime_id").alias("key"))
+    return (runs.select("request_id", "ord", name("runs").alias("key"), name("starts").alias("rival"))
+            .unionByName(starts.select("request_id", "ord", name("starts").alias("key"), name("runs").alias("rival")))
+            .unionByName(ids.withColumn("rival", F.col("key"))))
 
 
 def _accepted_set(cands: DataFrame) -> DataFrame:
     """Request ids of the candidates accepted when applied one by one in request order.
 
     Decided in rounds from per-key aggregates (never pairs of requests): a request is
-    accepted once it is the earliest not-refused request on every key it has, and refused
-    once an accepted earlier request shares a key with it. Both rules look only at final
+    accepted once no earlier request that isn't refused competes with it, and refused
+    once an accepted earlier request does. Both rules look only at final
     decisions, and each round decides at least the earliest undecided request, so the
     loop ends with the one-by-one result.
     """
@@ -64,23 +78,27 @@ def _accepted_set(cands: DataFrame) -> DataFrame:
 def decide_in_order(wants: DataFrame) -> DataFrame:
     """Ids of the requests accepted one by one, where each takes all its keys or is refused.
 
-    ``wants`` has (request_id, ord, key), the keys that each request needs for itself.
+    ``wants`` has (request_id, ord, key), the keys that each request needs for itself. With a
+    column ``rival``, a request competes with those that have this key, instead of its own.
     """
+    if "rival" not in wants.columns:
+        wants = wants.withColumn("rival", F.col("key"))
     wants = wants.distinct().checkpoint()
     cands = wants.select("request_id").distinct()
     decided = cands.limit(0).select("request_id", F.lit(None).cast("boolean").alias("accepted"))
     total = cands.count()
     while decided.count() < total:
         w = wants.join(decided, "request_id", "left")
-        first_live = w.where(F.coalesce("accepted", F.lit(True))).groupBy("key").agg(F.min("ord").alias("_first"))
-        taken = w.where(F.col("accepted")).groupBy("key").agg(F.min("ord").alias("_taken"))
+        first_live = w.where(F.coalesce("accepted", F.lit(True))).groupBy(F.col("key").alias("rival")).agg(
+            F.min("ord").alias("_first"))
+        taken = w.where(F.col("accepted")).groupBy(F.col("key").alias("rival")).agg(F.min("ord").alias("_taken"))
         verdicts = (
             w.where(F.col("accepted").isNull())
-            .join(first_live, "key")
-            .join(taken, "key", "left")
+            .join(first_live, "rival", "left")
+            .join(taken, "rival", "left")
             .groupBy("request_id")
             .agg(
-                F.bool_and(F.col("_first") == F.col("ord")).alias("_all_first"),
+                F.bool_and(F.coalesce(F.col("_first") >= F.col("ord"), F.lit(True))).alias("_all_first"),
                 F.bool_or(F.coalesce(F.col("_taken") < F.col("ord"), F.lit(False))).alias("_blocked"),
             )
             .select("request_id",
