@@ -70,11 +70,10 @@ def _count_sum(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
-def build_daily_branch_revenue(t: TableSet, start=None, end=None) -> DataFrame:
-    """Daily branch facts: (revenue_date, branch_id) with revenue, tickets, bookings, net."""
+def branch_facts(sales: DataFrame) -> DataFrame:
+    """Daily branch facts of :func:`qualifying_sales`."""
     return (
-        qualifying_sales(t, start, end)
-        .groupBy("revenue_date", "branch_id")
+        sales.groupBy("revenue_date", "branch_id")
         .agg(
             _money_sum("paid_amount_sum").alias("total_revenue"),
             _count_sum("ticket_quantity").alias("total_tickets_sold"),
@@ -84,11 +83,15 @@ def build_daily_branch_revenue(t: TableSet, start=None, end=None) -> DataFrame:
     )
 
 
-def build_daily_movie_revenue(t: TableSet, start=None, end=None) -> DataFrame:
-    """Daily movie facts: (revenue_date, branch_id, movie_id) with revenue, tickets, showtimes."""
+def build_daily_branch_revenue(t: TableSet, start=None, end=None) -> DataFrame:
+    """Daily branch facts: (revenue_date, branch_id) with revenue, tickets, bookings, net."""
+    return branch_facts(qualifying_sales(t, start, end))
+
+
+def movie_facts(sales: DataFrame) -> DataFrame:
+    """Daily movie facts of :func:`qualifying_sales`."""
     return (
-        qualifying_sales(t, start, end)
-        .groupBy("revenue_date", "branch_id", "movie_id")
+        sales.groupBy("revenue_date", "branch_id", "movie_id")
         .agg(
             _money_sum("paid_amount_sum").alias("total_revenue"),
             _count_sum("ticket_quantity").alias("total_tickets_sold"),
@@ -97,6 +100,11 @@ def build_daily_movie_revenue(t: TableSet, start=None, end=None) -> DataFrame:
     )
 
 
+def build_daily_movie_revenue(t: TableSet, start=None, end=None) -> DataFrame:
+    """Daily movie facts: (revenue_date, branch_id, movie_id) with revenue, tickets, showtimes."""
+    return movie_facts(qualifying_sales(t, start, end))
+
+
 def _in_dates(df: DataFrame, start, end) -> DataFrame:
     return df.where(F.col("revenue_date").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
 

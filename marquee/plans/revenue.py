@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import revenue as ops
+from marquee.operators import revenue_updates
+from marquee.operators.request_log import apply_request_log
 from marquee.plans.params import DASHBOARD_AS_OF, REPORT_END, REPORT_START
-from marquee.sources.sinks import run_folder, write_partitions, write_table
+from marquee.sources.sinks import run_folder, write_change_set, write_partitions, write_table
 from marquee.sources.tables import TableSet
 
 # Qualifying sales per booking, the base of every revenue statement below.
@@ -178,6 +180,49 @@ def build_daily_movie_revenue(spark: SparkSession, data_dir: str, target: str |
     return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
 
+def update_daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None,
+                         facts: str | None = None) -> DataFrame:
+    """Apply the whole command log, and bring the revenue facts and sales totals up to date with it.
+
+    ``target`` is a new folder for the tables that the log leaves, and for ``movie_totals`` and
+    ``showtime_totals``, the totals that changed. ``facts`` holds the lasting fact tables
+    ``daily_branch_revenue`` and ``daily_movie_revenue`` as built from ``data_dir``; only days whose
+    sales changed are replaced in them. Without it they are built first, inside the target.
+    Returns old and new totals of the days and branches that changed.
+    """
+    t = _tables(spark, data_dir)
+    state = target or run_folder(spark, "update_daily_revenue")
+    paths = write_change_set(apply_request_log(t), state)
+    names = ("daily_branch_revenue", "daily_movie_revenue")
+    by_branch, by_movie = (os.path.join(facts or state, name) for name in names)
+    if facts is None:
+        build_daily_branch_revenue(spark, data_dir, by_branch)
+        build_daily_movie_revenue(spark, data_dir, by_movie)
+
+    after = TableSet(spark, f"{state},{data_dir}")
+    update = revenue_updates.sales_update(t, after, revenue_updates.touched_showtimes(t, after, spark.read.parquet(paths["outcomes"])))
+    replace_days(update.branch_facts.select(*BRANCH_FACT_COLUMNS), by_branch, update.emptied_days)
+    new_facts = update.movie_facts.select(*MOVIE_FACT_COLUMNS)
+    replace_days(new_facts, by_movie, update.emptied_days)
+    stored = spark.read.schema(new_facts.schema).parquet(by_movie)
+    write_table(update.showtime_totals, os.path.join(state, "showtime_totals"))
+    write_table(revenue_updates.movie_totals(stored, update.movies), os.path.join(state, "movie_totals"))
+    return update.report
+
+
+def replace_days(facts: DataFrame, path: str, emptied: DataFrame) -> None:
+    """Replace the days of a stored fact table that ``facts`` has, and empty those in ``emptied``.
+
+    A day without rows can't be replaced together with others. There are few of them, as a day is
+    emptied only when its last sale is cancelled, so each is overwritten by itself.
+    """
+    write_fact_table(facts, path)
+    nothing = facts.drop("revenue_date").limit(0)
+    for row in emptied.toLocalIterator():
+        day = row.revenue_date or "__HIVE_DEFAULT_PARTITION__"
+        write_table(nothing, os.path.join(path, f"revenue_date={day}"), mode="overwrite")
+
+
 def branch_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch facts for the first half of 2024."""
     return ops.branch_revenue_daily(_tables(spark, data_dir), REPORT_START, REPORT_END)
