@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,21 +25,79 @@ class SchemaMismatch(ValueError):
 
 def _shape(dtype: T.DataType):
     if isinstance(dtype, T.StructType):
-        return tuple((f.name, _shape(f.dataType)) for f in dtype.fields)
+        return tuple(sorted((f.name, _shape(f.dataType)) for f in dtype.fields))
     if isinstance(dtype, T.ArrayType):
         return ("array", _shape(dtype.elementType))
     return dtype.simpleString()
 
 
+def _names(fields, prefix: str = "") -> set[str]:
+    """Names of columns and of the fields of struct columns."""
+    found = set()
+    for f in fields:
+        found.add(prefix + f.name)
+        if isinstance(f.dataType, T.StructType):
+            found |= _names(f.dataType.fields, f"{prefix}{f.name}.")
+    return found
+
+
+def files_lacking(spark: SparkSession, path: str, names: set[str]) -> DataFrame:
+    """``(path, lacking)``: Parquet files under ``path`` without some of these columns or struct fields.
+
+    Tasks read the files' footers, so the number of files doesn't matter to the driver.
+    """
+    wanted = sorted(names)
+
+    def footers(batches):
+        from urllib.parse import unquote, urlsplit
+
+        import pyarrow as pa
+        import pyarrow.fs
+        import pyarrow.parquet as pq
+
+        def held(fields, prefix=""):
+            for f in fields:
+                yield prefix + f.name
+                if pa.types.is_struct(f.type):
+                    yield from held([f.type.field(k) for k in range(f.type.num_fields)], f"{prefix}{f.name}.")
+
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            lacking = []
+            for uri in paths:
+                if uri.startswith("file:"):
+                    store, name = pyarrow.fs.LocalFileSystem(), unquote(urlsplit(uri).path)
+                else:
+                    store, name = pyarrow.fs.FileSystem.from_uri(uri)
+                have = set(held(pq.read_schema(name, filesystem=store)))
+                lacking.append([column for column in wanted if column not in have])
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(lacking, pa.list_(pa.string()))], ["path", "lacking"])
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInArrow(footers, "path string, lacking array<string>").where("size(lacking) > 0")
+
+
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Refuse a file whose schema (from its footer) is not the declared one."""
-    found = spark.read.parquet(path).schema
+    """Refuse a table if any of its files differs from the declared schema.
+
+    Spark merges the schemas of all footers, which shows columns of other types and columns that
+    aren't declared. Columns that only some files lack are looked for file by file.
+    """
     declared = SCHEMAS[name]
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: files in {path} differ in their columns' types") from error
     got = {f.name: _shape(f.dataType) for f in found.fields}
     want = {f.name: _shape(f.dataType) for f in declared.fields}
     if got != want:
         diff = sorted(set(got.items()) ^ set(want.items()), key=str)
         raise SchemaMismatch(f"{name}: {path} does not match the declared schema: {diff}")
+    bad = files_lacking(spark, path, _names(declared.fields)).first()
+    if bad:
+        raise SchemaMismatch(f"{name}: {bad.path} lacks {', '.join(bad.lacking)}")
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
