@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.exprs import remaining_seats, utc
@@ -160,3 +160,43 @@ def delete_blockers(t: TableSet, as_of: dt.datetime) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("blocker_count") > 0).select("entity", "id", "blocker_count")
+
+
+def free_room_slots(t: TableSet, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """When active rooms stand empty during opening hours, and how many active movies fit into each gap.
+
+    A branch that closes no later than it opens closes on the next day. Showtimes are met with the
+    business days that they touch, so a gap is found among one room's shows of one day. Gaps that
+    no movie fits into are left out.
+    """
+    def at(clock: str) -> Column:
+        return F.try_to_timestamp(F.concat_ws(" ", F.col("day").cast("string"), clock))
+
+    day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
+    branches = t.branches.where("status = 'ACTIVE'").select("branch_id", "opening_time", "closing_time", day)
+    hours = branches.select("branch_id", "day", at("opening_time").alias("opens"), at("closing_time").alias("closes")).withColumn(
+        "closes", F.when(F.col("closes") > F.col("opens"), F.col("closes")).otherwise(F.col("closes") + F.expr("INTERVAL 1 DAY")))
+    rooms = t.rooms.where("status = 'ACTIVE'").select("room_id", "branch_id").join(hours, "branch_id").drop("branch_id")
+
+    begin, end = dt.datetime.combine(first_day, dt.time()), dt.datetime.combine(last_day, dt.time()) + dt.timedelta(days=2)
+    shows = t.showtimes.where((F.col("status") == "ACTIVE") & (F.col("start_time") < F.col("end_time"))
+                              & (F.col("start_time") < utc(end)) & (F.col("end_time") > utc(begin)))
+    touched = F.explode(F.sequence(F.date_sub(F.to_date("start_time"), 1), F.to_date("end_time"))).alias("day")
+    busy = (shows.select("room_id", "start_time", "end_time", touched).join(rooms, ["room_id", "day"])
+            .where("start_time < closes and end_time > opens").select("room_id", "day", "start_time", "end_time"))
+    # The opening and closing of a day bound its first and last gap.
+    edges = rooms.select("room_id", "day", F.inline(F.array(
+        F.struct(F.lit(None).cast("timestamp").alias("start_time"), F.col("opens").alias("end_time")),
+        F.struct(F.col("closes").alias("start_time"), F.lit(None).cast("timestamp").alias("end_time")))))
+    earlier = Window.partitionBy("room_id", "day").orderBy("start_time", F.col("end_time").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    gaps = busy.unionByName(edges).select("room_id", F.max("end_time").over(earlier).alias("free_from"),
+                                          F.col("start_time").alias("free_until")).where("free_from < free_until")
+
+    # Movies per length of a gap in whole minutes; a business day has 1440 at most.
+    fitting = (t.movies.where("status = 'ACTIVE' and duration between 1 and 1440").groupBy("duration").count()
+               .select("count", F.explode(F.sequence("duration", F.lit(1440))).alias("minutes"))
+               .groupBy("minutes").agg(F.sum("count").alias("movies_that_fit")))
+    minutes = F.floor((F.unix_micros("free_until") - F.unix_micros("free_from")) / 60_000_000).cast("int")
+    return gaps.withColumn("minutes", minutes).join(fitting, "minutes").select(
+        "room_id", "free_from", "free_until", "movies_that_fit")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import catalog, people, schedule
-from marquee.plans.params import SNAPSHOT, TOP_K, USER_SEARCH_TERM, USERS_PAGE_SIZE
+from marquee.plans.params import PLANNING_END, PLANNING_START, SNAPSHOT, TOP_K, USER_SEARCH_TERM, USERS_PAGE_SIZE
 from marquee.session import configure
 from marquee.sources.tables import TableSet, table_paths
 
@@ -285,3 +285,30 @@ def payment_method_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid bookings, tickets and money per customer mailbox."""
     return people.customer_value(TableSet(configure(spark), data_dir))
+
+
+# Every moment at which a room's day opens or a show ends may begin a gap; it lasts until the next show or the closing.
+FREE_ROOM_SLOTS_SQL = """
+WITH days AS (
+  SELECT r.room_id, d + CAST(b.opening_time AS TIME) AS opens,
+         d + CAST(b.closing_time AS TIME) + CASE WHEN b.closing_time > b.opening_time THEN INTERVAL 0 DAY ELSE INTERVAL 1 DAY END AS closes
+  FROM rooms r JOIN branches b ON b.branch_id = r.branch_id,
+       (SELECT CAST(range AS DATE) AS d FROM range(DATE '2024-12-01', DATE '2025-01-01', INTERVAL 1 DAY))
+  WHERE r.status = 'ACTIVE' AND b.status = 'ACTIVE'
+), shows AS (
+  SELECT room_id, timezone('UTC', start_time) AS s, timezone('UTC', end_time) AS e FROM showtimes WHERE status = 'ACTIVE' AND start_time < end_time
+), begins AS (
+  SELECT room_id, opens AS f, closes FROM days
+  UNION SELECT d.room_id, e, closes FROM days d JOIN shows s ON s.room_id = d.room_id AND e > opens AND e < closes
+), gaps AS (
+  SELECT b.room_id, f, LEAST(closes, COALESCE((SELECT MIN(s) FROM shows s WHERE s.room_id = b.room_id AND s.s >= f), closes)) AS u
+  FROM begins b WHERE NOT EXISTS (SELECT 1 FROM shows s WHERE s.room_id = b.room_id AND s.s <= f AND s.e > f)
+)
+SELECT room_id, timezone('UTC', f) AS free_from, timezone('UTC', u) AS free_until, COUNT(*) AS movies_that_fit
+FROM gaps JOIN movies m ON m.status = 'ACTIVE' AND m.duration > 0 AND m.duration * INTERVAL 1 MINUTE <= u - f
+GROUP BY room_id, f, u"""
+
+
+def free_room_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the rooms' programme during the opening hours of December 2024."""
+    return schedule.free_room_slots(_t(spark, data_dir), PLANNING_START, PLANNING_END)

@@ -11,6 +11,8 @@ SNAPSHOT = dt.datetime(2024, 12, 1, 0, 0, 0)
 SNAPSHOT_MILLIS = 1733011200000
 REPORT_START = dt.date(2024, 1, 1)
 REPORT_END = dt.date(2024, 6, 30)
+PLANNING_START = dt.date(2024, 12, 1)
+PLANNING_END = dt.date(2024, 12, 31)
 DASHBOARD_AS_OF = dt.datetime(2024, 11, 30, 18, 0, 0)
 COUNTER_EMAIL = "banve.taiquay@rapchieu.example"
 TICKET_SEARCH_TERM = "nguyễn"
