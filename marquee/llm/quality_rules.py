@@ -57,8 +57,9 @@ def _repeats(texts: pa.Array) -> dict[str, np.ndarray]:
     hashes, at = windows(words, 3)
     keys = mix(hashes + words.row[at].astype(np.uint64))
     order = np.argsort(keys)
-    same = keys[order][1:] == keys[order][:-1]
-    twice = at[order[np.append(False, same) | np.append(same, False)]]
+    same = np.zeros(len(keys) + 1, dtype=bool)
+    same[1:-1] = keys[order][1:] == keys[order][:-1]
+    twice = at[order[same[:-1] | same[1:]]]
     covered = np.zeros(len(words.hash), dtype=bool)
     for k in range(3):
         covered[twice + k] = True

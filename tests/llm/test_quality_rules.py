@@ -48,3 +48,9 @@ def test_odd_texts_and_any_order(spark):
     assert verdicts[0] == verdicts[1] and len(verdicts[0]) == len(texts) + 2
     assert {r.name for r in order_rules(docs)} == {r.name for r in RULES}
     assert apply_rules(docs.limit(0)).count() == 0
+
+
+def test_batch_without_three_words_in_any_text(spark):
+    docs = spark.createDataFrame([(0, "two words"), (1, ""), (2, None)], "doc_id long, text string").coalesce(1)
+    rows = apply_rules(docs, RULES, measures=True).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_repeat_words, r.kept) for r in rows] == [(2, 0, False), (0, 0, False), (0, 0, False)]
