@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 
 #: Settings every job expects. AQE re-plans joins (broadcasting a side only when its
 #: measured size is under the threshold, sort-merge otherwise) and splits skewed partitions.
+#: Before anything is measured, Spark takes a table's size from its files. Rows of these tables
+#: are several times larger in memory, and a broadcast one is held by the driver, so file sizes
+#: are multiplied: at most about a million narrow rows are broadcast.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(16 * 1024 * 1024),
+    "spark.sql.sources.fileCompressionFactor": "8.0",
 }
 
 

@@ -6,8 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import catalog, checkins, revenue, sales
+from marquee.sources.tables import SCHEMAS
 
 
 def _plan(df) -> str:
@@ -75,3 +77,22 @@ def test_change_jobs_run_without_python(spark, small_dir):
         for df in [cs.outcomes, *cs.tables.values(), *cs.appends.values()]:
             plan = _formatted(df)
             assert "Python" not in plan and "InPandas" not in plan
+
+
+@pytest.fixture(scope="module")
+def many_tickets(spark, tmp_path_factory) -> str:
+    """Two million tickets in small files, and no scans."""
+    folder = str(tmp_path_factory.mktemp("tickets"))
+    ids = spark.range(2_000_000).select(F.xxhash64("id").alias("ticket_id"), F.substring(F.md5(F.col("id").cast("string")), 1, 20).alias("booking_id"))
+    ids.write.parquet(f"{folder}/tickets.parquet")
+    spark.createDataFrame([], SCHEMAS["checkin_history"]).write.parquet(f"{folder}/checkin_history.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [checkins.checkins_by_hour], ids=lambda f: f.__name__)
+def test_many_tickets_are_not_broadcast(spark, many_tickets, job):
+    plan = _plan(job(spark, many_tickets))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_orphans_are_count
