@@ -143,14 +143,17 @@ LINKS = (
 def orphan_references(t: TableSet) -> DataFrame:
     """Per link between tables, the rows whose parent doesn't exist.
 
-    Rows are counted per key before the join, so a key with very many rows is one row there.
+    The links of the child and the keys of the parent are grouped together, so no table is
+    held in memory for a join, and a key with very many rows is one row per task there.
     """
     out = None
     for child, column, parent, key in LINKS:
-        keys = t[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
-        known = t[parent].select(F.col(key).alias("key"), F.lit(True).alias("known")).where("key is not null").distinct()
-        orphan = F.col("known").isNull()
-        counts = keys.join(known, "key", "left").agg(
+        links = t[child].select(F.col(column).alias("key"), F.lit(1).alias("n"))
+        known = t[parent].select(F.col(key).alias("key"), F.lit(None).cast("int").alias("n"))
+        keys = links.unionByName(known).where("key is not null").groupBy("key").agg(
+            F.count("n").alias("n"), F.bool_or(F.col("n").isNull()).alias("known"))
+        orphan = ~F.col("known")
+        counts = keys.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("linked_rows"),
             F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
             F.count_if(orphan).alias("missing_keys"),

@@ -95,4 +95,5 @@ def test_many_tickets_are_not_broadcast(spark, many_tickets, job):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-def test_orphans_are_count
+def test_orphans_are_counted_without_joins(spark, small_dir):
+    assert "Join" not in _plan(sales.orphan_references(spark, small_dir))
