@@ -89,7 +89,7 @@ def many_tickets(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job", [checkins.checkins_by_hour], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [checkins.checkins_by_hour, checkins.staff_performance], ids=lambda f: f.__name__)
 def test_many_tickets_are_not_broadcast(spark, many_tickets, job):
     plan = _plan(job(spark, many_tickets))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
