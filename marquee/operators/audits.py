@@ -60,14 +60,12 @@ def showtime_counter_audit(t: TableSet) -> DataFrame:
 def payment_anomalies(t: TableSet) -> DataFrame:
     """Successful payments made late, for a different amount, or twice for one booking."""
     ok = t.payments.where(F.col("payment_status") == "SUCCESS")
-    per_booking = ok.groupBy("booking_id").agg(F.count(F.lit(1)).alias("n_success"))
-    j = ok.join(t.bookings.select("booking_id", "expires_at"), "booking_id").join(
-        per_booking, "booking_id"
-    ).select(
+    twice = ok.groupBy("booking_id").agg(F.count(F.lit(1)).alias("n_success")).where("n_success > 1")
+    j = ok.join(t.bookings.select("booking_id", "expires_at"), "booking_id").join(twice, "booking_id", "left").select(
         "payment_id", "booking_id",
         F.coalesce(F.col("paid_at") > F.col("expires_at"), F.lit(False)).alias("paid_late"),
         _differs(F.col("paid_amount"), F.col("final_amount")).alias("amount_mismatch"),
-        (F.col("n_success") > 1).alias("duplicate_success"),
+        F.col("n_success").isNotNull().alias("duplicate_success"),
     )
     return j.where(F.col("paid_late") | F.col("amount_mismatch") | F.col("duplicate_success"))
 

@@ -16,10 +16,14 @@ from pyspark.sql import SparkSession
 #: Before anything is measured, Spark takes a table's size from its files. Rows of these tables
 #: are several times larger in memory, and a broadcast one is held by the driver, so file sizes
 #: are multiplied: at most about a million narrow rows are broadcast.
+#: Shuffles begin with many partitions, and small ones are joined up to 16 MB, so that a task's
+#: memory doesn't grow with the tables, however few shuffle partitions the session has.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "400",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(16 * 1024 * 1024),
     "spark.sql.sources.fileCompressionFactor": "8.0",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,8 @@ def test_many_tickets_are_not_broadcast(spark, many_tickets, job):
 
 def test_orphans_are_counted_without_joins(spark, small_dir):
     assert "Join" not in _plan(sales.orphan_references(spark, small_dir))
+
+
+def test_tasks_stay_small_where_the_session_has_few_shuffle_partitions(spark, small_dir):
+    plan = _plan(sales.payment_anomalies(spark, small_dir))
+    assert min(map(int, re.findall(r"hashpartitioning\(booking_id#\d+, (\d+)\)", plan))) >= 200
