@@ -54,6 +54,15 @@ def _scans(t: TableSet, period: str | None, as_of, date, cols: list[str]) -> Dat
     return _in_period(t.raw("checkin_history"), period, as_of, date).select(*cols)
 
 
+def join_tickets(scans: DataFrame, tickets: DataFrame, how: str = "inner") -> DataFrame:
+    """Scans joined to their tickets by a shuffle.
+
+    Left to choose, Spark goes by the size of the files, and well-packed files of many millions
+    of tickets are small enough for a broadcast, which the driver has to hold.
+    """
+    return scans.join(tickets.hint("merge"), "ticket_id", how)
+
+
 def enriched_checkins(t: TableSet, period: str | None = None, as_of=None, date=None,
                       branch_id: str | None = None) -> DataFrame:
     """Scans joined to their ticket (branch) and show (movie, start time), one row per scan.
@@ -66,7 +75,7 @@ def enriched_checkins(t: TableSet, period: str | None = None, as_of=None, date=N
     if branch_id is not None:
         tickets = tickets.where(F.col("branch_id") == branch_id)
     shows = t.showtimes.select("showtime_id", "movie_id", "start_time")
-    return t.distinct_rows("checkin_history", h.join(tickets, "ticket_id")).join(shows, "showtime_id")
+    return t.distinct_rows("checkin_history", join_tickets(h, tickets)).join(shows, "showtime_id")
 
 
 def _summary_measures():
@@ -116,7 +125,7 @@ def checkins_by_hour(t: TableSet, date=None, branch_id: str | None = None) -> Da
     if branch_id is not None:
         tickets = tickets.where(F.col("branch_id") == branch_id)
     return (
-        t.distinct_rows("checkin_history", h.join(tickets, "ticket_id", "left_semi"))
+        t.distinct_rows("checkin_history", join_tickets(h, tickets, "left_semi"))
         .groupBy(
             F.to_date("action_timestamp").alias("checkin_date"),
             F.hour("action_timestamp").cast("int").alias("hour"),
@@ -134,7 +143,7 @@ def staff_performance(t: TableSet, period: str, as_of, date=None,
     if branch_id is not None:
         tickets = tickets.where(F.col("branch_id") == branch_id)
     return (
-        t.distinct_rows("checkin_history", h.join(tickets, "ticket_id", "left_semi"))
+        t.distinct_rows("checkin_history", join_tickets(h, tickets, "left_semi"))
         .groupBy(F.col("action_by").alias("staff_name"))
         .agg(
             F.count(F.lit(1)).alias("checkin_count"),
@@ -207,7 +216,7 @@ def checkin_history_page(t: TableSet, page: int = 1, limit: int = 20,
     shows = t.showtimes.select("showtime_id", "movie_id", "room_id", F.col("branch_id").alias("_sb"))
     tickets = t.tickets.select("ticket_id", F.col("showtime_id"))
     j = (
-        t.distinct_rows("checkin_history", h.join(tickets, "ticket_id"))
+        t.distinct_rows("checkin_history", join_tickets(h, tickets))
         .join(shows, "showtime_id")
         .join(t.movies.select("movie_id", "title"), "movie_id")
         .join(t.rooms.select("room_id", "room_name"), "room_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.checkins import join_tickets
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.sinks import epoch_writer, latest_per_key, read_stream, run_to_end
 
@@ -20,11 +21,13 @@ KEYS = ["branch_id", "window_start"]
 
 def hourly_counts(scans: DataFrame, tickets: DataFrame, delay: str = "3 days") -> DataFrame:
     """The streaming plan: deduplicated scans per branch and UTC hour."""
-    return (
+    once = (
         scans.where(F.col("action_timestamp").isNotNull())
         .withWatermark("action_timestamp", delay)
         .dropDuplicatesWithinWatermark(["history_id"])
-        .join(tickets.select("ticket_id", "branch_id"), "ticket_id")
+    )
+    return (
+        join_tickets(once, tickets.select("ticket_id", "branch_id"))
         .groupBy("branch_id", F.window("action_timestamp", "1 hour"))
         .agg(F.count(F.lit(1)).alias("checkin_count"))
         .select("branch_id", F.col("window.start").alias("window_start"), "checkin_count")

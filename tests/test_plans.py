@@ -96,6 +96,32 @@ def test_many_tickets_are_not_broadcast(spark, many_tickets, job):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.fixture(scope="module")
+def packed_tickets(spark, tmp_path_factory) -> str:
+    """Two million tickets that take little room on disk, and a few scans of them."""
+    folder = str(tmp_path_factory.mktemp("packed"))
+    tickets = spark.range(2_000_000).select(
+        F.col("id").alias("ticket_id"), F.lit("ST1").alias("showtime_id"), F.lit("BR1").alias("branch_id"))
+    tickets.write.parquet(f"{folder}/tickets.parquet")
+    scans = spark.range(50).select(
+        F.col("id").alias("history_id"), (F.col("id") * 40_000).alias("ticket_id"), F.lit("door").alias("action_by"),
+        F.lit("2024-11-20 18:00:00").cast("timestamp").alias("action_timestamp"))
+    scans.write.parquet(f"{folder}/checkin_history.parquet")
+    shows = spark.range(1).select(F.lit("ST1").alias("showtime_id"), F.lit("MV1").alias("movie_id"), F.lit("2024-11-20 18:30:00").cast("timestamp").alias("start_time"))
+    shows.write.parquet(f"{folder}/showtimes.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    checkins.staff_performance, checkins.checkins_by_hour, checkins.checkin_summary_daily], ids=lambda f: f.__name__)
+def test_tickets_are_not_broadcast_however_small_their_files(spark, packed_tickets, job):
+    df = job(spark, packed_tickets)
+    rows = df.collect()
+    assert [r["total_checkins" if "total_checkins" in df.columns else "checkin_count"] for r in rows] == [50]
+    joins = re.findall(r"(\w+Join)\b[^\n]*\nLeft keys \[1\]: \[ticket_id#", _plan(df))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_orphans_are_counted_without_joins(spark, small_dir):
     assert "Join" not in _plan(sales.orphan_references(spark, small_dir))
 
