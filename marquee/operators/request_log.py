@@ -113,7 +113,7 @@ def _judge_bookings(t: TableSet, log: DataFrame, shows: DataFrame, books: DataFr
 
 def _touched_tickets(t: TableSet, log: DataFrame, wanted: DataFrame, moments: DataFrame) -> DataFrame:
     """Tickets that the log may change, stored and new ones, with the moments of their bookings."""
-    stored = t.tickets.select("ticket_number", "booking_id", "showtime_id", "seat_id", "status",
+    stored = t.tickets.select("ticket_number", "ticket_id", "booking_id", "showtime_id", "seat_id", "status",
                               F.lit(None).cast(NO_TIME).alias("born"), F.lit(None).cast("string").alias("asked"))
     named = log.where(F.col("command").isin(*ON_TICKETS)).select(_named("ticket_number").alias("ticket_number")).distinct()
     own = stored.join(named, "ticket_number", "left_semi")
@@ -122,7 +122,7 @@ def _touched_tickets(t: TableSet, log: DataFrame, wanted: DataFrame, moments: Da
     ours = own.where("booking_id is null").unionByName(stored.join(bookings, "booking_id", "left_semi").select(stored.columns))
     new = wanted.select(
         F.concat(F.lit("TICKET-"), "request_id", F.lit("-"), "seat_id").alias("ticket_number"),
-        F.concat(F.lit("BK-"), "request_id").alias("booking_id"), "showtime_id", "seat_id",
+        F.lit(None).cast("long").alias("ticket_id"), F.concat(F.lit("BK-"), "request_id").alias("booking_id"), "showtime_id", "seat_id",
         F.lit("RESERVED").alias("status"), F.col("ord").alias("born"), F.col("request_id").alias("asked"))
     return ours.unionByName(new).join(moments, "booking_id", "left").checkpoint()
 
@@ -240,7 +240,7 @@ def apply_request_log(t: TableSet) -> ChangeSet:
 
     done = _Decided(*(df.where("reason is null").drop("reason").checkpoint() for df in (books, on_bookings, on_tickets)))
     holds = holds.join(won.select(F.col("request_id").alias("asked"), "_won"), "asked", "left").where("asked is null or _won")
-    tables, appends = _new_tables(t, sched.tables["showtimes"], done)
+    tables, appends = _new_tables(t, sched.tables["showtimes"], done, lines)
     return ChangeSet(outcomes, tables, appends | {"showtime_seats": _seat_states(done, holds, tables["bookings"])})
 
 
@@ -295,9 +295,13 @@ def _changed(table: DataFrame, **new: Column) -> DataFrame:
                          for c in table.columns if not c.startswith("_")])
 
 
-def _new_tables(t: TableSet, showtimes: DataFrame, done: _Decided) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+def _new_tables(t: TableSet, showtimes: DataFrame, done: _Decided,
+                lines: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """New versions of showtimes, bookings and tickets, and rows for payments and both histories."""
     new_bookings, new_tickets = _new_rows(t, done.books)
+    # Every ticket that a command names or whose booking is paid, so nobody looks for them among all tickets.
+    keys = ["ticket_number", "ticket_id", "booking_id"]
+    touched = lines.where("asked is null").select(*keys).unionByName(new_tickets.select(*keys))
     status = F.when(F.col("command") == "PAY", "CONFIRMED").otherwise("CANCELLED").alias("status")
     at_bookings = done.bookings.groupBy("booking_id").agg(F.max(F.struct("ord", status)).alias("_by_booking"))
     status = (F.when(F.col("command") == "SCAN", "USED").when(F.col("command") == "CONFIRM_TICKET", "CONFIRMED")
@@ -323,13 +327,13 @@ def _new_tables(t: TableSet, showtimes: DataFrame, done: _Decided) -> tuple[dict
         F.concat(F.lit("PAY-"), "request_id").alias("payment_id"), "booking_id", F.col("total_amount").alias("amount"),
         F.col("paid_amount").alias("final_amount"), "payment_method", F.lit("SUCCESS").alias("payment_status"), "paid_amount",
         F.col("request_ts").alias("paid_at")), t.payments.schema)
-    sold = (tickets.select("booking_id").join(paid, "booking_id").groupBy("showtime_id")
+    sold = (touched.select("booking_id").join(paid, "booking_id").groupBy("showtime_id")
             .agg(F.count("*").alias("_sold"), F.max("request_ts").alias("_at")))
     shows = showtimes.join(sold, "showtime_id", "left").select(*showtimes.columns, "_sold", "_at")
     shows = _changed(shows, booked_seats=(F.col("booked_seats") + F.col("_sold")).cast("int"),
                      available_seats=(F.col("available_seats") - F.col("_sold")).cast("int"), updated_at=F.col("_at"))
 
-    moves = moves.join(tickets.select("ticket_number", "ticket_id"), "ticket_number").withColumn("action_timestamp", F.col("request_ts"))
+    moves = moves.join(touched.select("ticket_number", "ticket_id"), "ticket_number").withColumn("action_timestamp", F.col("request_ts"))
     manual = F.when(F.col("command") == "CONFIRM_TICKET", "MANUAL_CONFIRM").otherwise("MANUAL_CANCEL")
     history = typed(moves.where("command != 'SCAN'").withColumn("action", manual), TICKET_HISTORY)
     scans = moves.where("command = 'SCAN'").withColumn("action", F.lit("CHECK_IN")).select(

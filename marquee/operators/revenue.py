@@ -13,6 +13,7 @@ scan of showtimes, and everything joined to it, is cut before the joins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def _show_range(showtimes: DataFrame, start: str | dt.date | None, end: str | dt
     return showtimes
 
 
-def qualifying_sales(t: TableSet, start=None, end=None) -> DataFrame:
+def qualifying_sales(t: TableSet, start=None, end=None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per confirmed booking with at least one successful payment.
 
     Columns: booking_id, showtime_id, movie_id, branch_id, revenue_date, paid_amount_sum
     (sum of payment ``amount``), paid_final_sum (sum of ``final_amount``), payments,
     ticket_quantity. A booking paid twice contributes both payments to the sums but its
-    tickets once.
+    tickets once. ``keep`` names more columns of the showtimes to add.
     """
     paid = (
         t.payments.where(F.col("payment_status") == "SUCCESS")
@@ -57,7 +58,7 @@ def qualifying_sales(t: TableSet, start=None, end=None) -> DataFrame:
         "booking_id", "showtime_id", "ticket_quantity"
     )
     shows = _show_range(t.showtimes, start, end).select(
-        "showtime_id", "movie_id", "branch_id", F.to_date("start_time").alias("revenue_date")
+        "showtime_id", "movie_id", "branch_id", F.to_date("start_time").alias("revenue_date"), *keep
     )
     return paid.join(bookings, "booking_id").join(shows, "showtime_id")
 

@@ -1,9 +1,9 @@
 """Bring revenue facts and sales totals up to date after a command log, without a full rebuild.
 
-The log's accepted requests name the showtimes whose sales can have changed. Sales are summed
-again only for the days of these showtimes, before and after the log, and compared booking by
-booking. Everything else follows from the bookings that differ: the days to replace in the fact
-tables, and the movies and showtimes that need new totals.
+The log's accepted requests name the showtimes whose sales can have changed. Only their sales are
+summed again after the log, and compared booking by booking with those before it. Everything else
+follows from the bookings that differ: the days to replace in the fact tables, and the movies and
+showtimes that need new totals. The other sales of these days are the same before and after.
 """
 
 from __future__ import annotations
@@ -41,34 +41,40 @@ def touched_showtimes(before: TableSet, after: TableSet, outcomes: DataFrame) ->
             .unionByName(accepted.where("command = 'SCHEDULE'").select("showtime_id")).distinct())
 
 
-def _sales_of_days(t: TableSet, days: DataFrame) -> DataFrame:
-    """Qualifying sales of showtimes on these days; other bookings and payments drop out before they are summed."""
-    on_day = F.to_date("start_time").eqNullSafe(F.col("day"))
-    shows = t.showtimes.join(days, on_day, "left_semi")
+def _sales_of(t: TableSet, shows: DataFrame, *keep: str) -> DataFrame:
+    """Qualifying sales of these showtimes; other bookings and payments drop out before they are summed."""
     bookings = t.bookings.join(shows.select("showtime_id"), "showtime_id", "left_semi")
     payments = t.payments.join(bookings.select("booking_id"), "booking_id", "left_semi")
-    return qualifying_sales(t.with_tables(showtimes=shows, bookings=bookings, payments=payments)).checkpoint()
+    return qualifying_sales(t.with_tables(showtimes=shows, bookings=bookings, payments=payments), keep=keep).checkpoint()
 
 
-def _among(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Rows of ``df`` whose ``name`` is in ``keys``, where null equals null."""
-    return df.join(keys.select(F.col(name).alias("_key")), F.col(name).eqNullSafe(F.col("_key")), "left_semi")
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows whose ``revenue_date`` is in ``days``, where null equals null.
+
+    A year has 365 days however much is sold, so the days go to the rows, which stay where they are.
+    """
+    days = F.broadcast(days.select(F.col("revenue_date").alias("_day")))
+    return rows.join(days, F.col("revenue_date").eqNullSafe(F.col("_day")), "left_semi")
 
 
 def sales_update(before: TableSet, after: TableSet, showtimes: DataFrame) -> SalesUpdate:
     """New facts and totals, when only sales of ``showtimes`` can differ between the two sets of tables."""
-    days = after.showtimes.join(showtimes, "showtime_id", "left_semi").select(F.to_date("start_time").alias("day")).distinct().checkpoint()
-    old, new = _sales_of_days(before, days), _sales_of_days(after, days)
-    changed = (old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
-               .groupBy(*old.columns).agg(F.sum("_side").alias("_side")).where("_side != 0").checkpoint())
+    touched = after.showtimes.join(showtimes, "showtime_id", "left_semi").checkpoint()
+    days = touched.select(F.to_date("start_time").alias("revenue_date")).distinct()
+    shows = _on_days(before.showtimes.withColumn("revenue_date", F.to_date("start_time")), days).join(
+        touched.select("showtime_id", F.lit(True).alias("touched")).distinct(), "showtime_id", "left")
+    old, new = _sales_of(before, shows, "touched"), _sales_of(after, touched)
+    was = old.where("touched").select(new.columns)
+    changed = (was.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+               .groupBy(*new.columns).agg(F.sum("_side").alias("_side")).where("_side != 0").checkpoint())
     changed_days = changed.select("revenue_date").distinct()
-    now = _among(new, changed_days, "revenue_date")
+    now = _on_days(old.where("touched is null").select(new.columns).unionByName(new), changed_days)
     facts = branch_facts(now)
     shows = changed.select("showtime_id").distinct()
     totals = shows.join(new.groupBy("showtime_id").agg(F.sum("paid_amount_sum").alias("sold")), "showtime_id", "left").select(
         "showtime_id", F.coalesce("sold", F.lit(0)).cast("decimal(18,2)").alias("revenue"))
     emptied = changed_days.exceptAll(now.select("revenue_date").distinct())
-    report = _compared(branch_facts(_among(old, changed_days, "revenue_date")), facts)
+    report = _compared(branch_facts(_on_days(old, changed_days)), facts)
     return SalesUpdate(report, facts, movie_facts(now), emptied, totals, changed.select("movie_id").distinct())
 
 

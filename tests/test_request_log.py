@@ -20,6 +20,14 @@ from tests import sequential
 from tests.test_edge_cases import tables, ts
 
 
+def test_histories_find_their_tickets_among_the_touched_ones(spark, mid_dir):
+    """Nobody goes through all tickets again to learn the ids of the few that changed."""
+    appends = apply_request_log(TableSet(spark, mid_dir)).appends
+    for name in ("ticket_history", "checkin_history"):
+        assert appends[name].where("ticket_id is not null").count() == appends[name].count() > 0
+        assert not [f for f in appends[name].inputFiles() if "tickets" in f]
+
+
 def assert_equals_one_by_one(spark, path):
     state = {}
     expected = sequential.request_log(path, state)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import revenue as ops
 from marquee.operators import revenue_updates
@@ -48,6 +49,19 @@ def test_update_equals_full_build(spark, folder, request, tmp_path):
     assert found.exceptAll(shows).isEmpty() and shows.where("revenue != 0").exceptAll(was_shows).exceptAll(found).isEmpty()
 
 
+def test_unchanged_sales_stay_where_they_are(spark, mid_dir):
+    """Days are sent to the sales, and only sales of touched showtimes are compared."""
+    t = TableSet(spark, mid_dir)
+    cancelled = t.bookings.where("status = 'CONFIRMED'").orderBy("booking_id").limit(1)
+    bookings = t.bookings.join(cancelled.select("booking_id", F.lit("CANCELLED").alias("_new")), "booking_id", "left")
+    after = t.with_tables(bookings=bookings.withColumn("status", F.coalesce("_new", "status")).select(t.bookings.columns))
+    update = revenue_updates.sales_update(t, after, cancelled.select("showtime_id"))
+    assert len(update.report.collect()) == 1
+    assert same(update.branch_facts, ops.build_daily_branch_revenue(after).join(update.report.select("revenue_date"), "revenue_date", "left_semi"))
+    for df in (update.report, update.branch_facts, update.movie_facts):
+        assert "hashpartitioning(coalesce(revenue_date" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_day_can_lose_its_last_sale(spark, tmp_path):
     """Made-up rows: one booking is cancelled, one stays, one is paid twice."""
     shows = [{"showtime_id": s, "movie_id": "M", "branch_id": "B", "start_time": at and ts(f"{at} 19:00:00")}
