booking_documents: put the documents together once

Symptom: booking_documents shuffled 175 MB for 0.06 GB of tables.
Evidence: all joins ran twice, once for the JSON documents and again for the result; each time 45 MB of bookings and 43 MB of tickets were shuffled.
Fix: the documents are stored as a Parquet table in the run folder, and both the JSON and the result are read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 474 s, shuffle 2.33 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1681 -> 1714 s, shuffle 14.24 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 7.12 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 535 -> 481 s, shuffle 2.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.15 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -10,7 +10,7 @@ from marquee.operators import audits, intake, sales
 from marquee.plans.params import COUNTER_EMAIL, TICKET_SEARCH_TERM
 from marquee.session import checkpoint_dir, configure
 from marquee.sources.sinks import export_json, run_folder, write_table
-from marquee.sources.tables import SEAT_INVENTORY, TableSet
+from marquee.sources.tables import SEAT_INVENTORY, TableSet, table_path
 
 _HOLDS_SQL = """
 holds AS (
@@ -210,11 +210,14 @@ def booking_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested booking documents, also written as one JSON document per booking."""
-    t = _t(spark, data_dir)
-    docs = sales.booking_documents(t)
-    export_json(docs, os.path.join(run_folder(spark, "booking_documents"), "json"))
-    return docs
+    """Nested booking documents, also written as one JSON document per booking.
+
+    They are stored as a table first, from which the JSON and the result are read, as JSON doesn't keep all types.
+    """
+    docs, folder = sales.booking_documents(_t(spark, data_dir)), run_folder(spark, "booking_documents")
+    stored = spark.read.schema(docs.schema).parquet(write_table(docs, table_path(folder, "documents")))
+    export_json(stored, os.path.join(folder, "json"))
+    return stored
 
 
 def customer_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators import revenue, sales
+from marquee.plans import sales as sales_plans
 from marquee.plans.revenue import write_fact_table
 from marquee.sources import ingest
 from marquee.sources.sinks import export_json
@@ -60,6 +61,14 @@ def test_booking_documents_json_keeps_nulls_and_nesting(spark, small_dir):
     assert ids == sorted(ids)
 
 
+def test_booking_documents_are_put_together_once(spark, odd_dir):
+    """The result is read from what was written, with all its types, and doesn't join the tables again."""
+    built, docs = sales.booking_documents(TableSet(spark, odd_dir)), sales_plans.booking_documents(spark, odd_dir)
+    assert not [f for f in docs.inputFiles() if f"{odd_dir}/" in f]
+    assert docs.dtypes == built.dtypes
+    assert sorted(spark_rows(docs), key=str) == sorted(spark_rows(built), key=str)
+
+
 def test_ingest_checkin_history_rerun_adds_nothing(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="ingest-")
     target, quarantine = os.path.join(folder, "history"), os.path.join(folder, "quarantine")
