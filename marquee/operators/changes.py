release_expired_holds: shuffle only bookings whose hold ended, find released seats once

Symptom: release_expired_holds shuffled 244 MB for 0.07 GB of tables, though 7 % of the bookings are released.
Evidence: whole tickets were shuffled by ticket id (131 MB) and whole bookings by booking id (36 MB), and the seat inventory was built twice, from every seat of each showtime (62 MB).
Fix: only pending bookings whose hold ended are compared with the released ones, tickets are matched by their booking, and the inventory starts from the seats held for released bookings and is built once.
Effect: at 1 GB of input CPU 641 -> 487 s, shuffle 2.45 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.90 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 575 -> 319 MB; at 6 GB of input CPU 2474 -> 1712 s, shuffle 16.92 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 5.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 679 -> 435 s, shuffle 2.36 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.90 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 508 -> 319 MB.

@@ -370,21 +370,24 @@ def release_expired_holds(t: TableSet, as_of: dt.datetime) -> ChangeSet:
     """Cancel pending bookings without a successful payment whose hold ended before ``as_of``.
 
     All their tickets are cancelled, and the seats that the inventory holds for them go back
-    on sale. Showtime counters don't change, as they only count paid seats.
+    on sale. Showtime counters don't change, as they only count paid seats. Only bookings whose hold
+    ended are compared with the cancelled ones; the others are written as they are.
     """
+    ended = (F.col("status") == "PENDING") & (F.col("expires_at") < utc(as_of))
     paid = t.payments.where(F.col("payment_status") == "SUCCESS").select("booking_id")
-    due = (t.bookings.where((F.col("status") == "PENDING") & (F.col("expires_at") < utc(as_of)))
+    due = (t.bookings.where(ended)
            .join(paid, "booking_id", "left_anti").select("booking_id", "showtime_id", "expires_at")).checkpoint()
     shows = t.showtimes.join(due.select("showtime_id"), "showtime_id", "left_semi")
-    seats = expand_seat_inventory(t, shows).join(due.select("booking_id"), "booking_id", "left_semi")
+    seats = expand_seat_inventory(t, shows, with_lock=False, holders=due.select("booking_id")).checkpoint()
     cancelled = t.tickets.join(due.select("booking_id"), "booking_id", "left_semi")
     outcomes = due
     for rows, name in ((cancelled, "tickets_cancelled"), (seats, "seats_released")):
         outcomes = outcomes.join(rows.groupBy("booking_id").agg(F.count("*").alias(name)), "booking_id", "left")
     outcomes = outcomes.na.fill(0, ["tickets_cancelled", "seats_released"])
     gone = {"status": "_s", "updated_at": "_at"}
-    marks = {"_s": F.lit("CANCELLED"), "_at": utc(as_of)}
+    marked = due.select("booking_id").distinct().withColumns({"_s": F.lit("CANCELLED"), "_at": utc(as_of)})
+    others = t.bookings.where(~F.coalesce(ended, F.lit(False)))
     return ChangeSet(outcomes, {
-        "bookings": _replace(t.bookings, due.select("booking_id").withColumns(marks), "booking_id", gone),
-        "tickets": _replace(t.tickets, cancelled.select("ticket_id").withColumns(marks), "ticket_id", gone),
+        "bookings": others.unionByName(_replace(t.bookings.where(ended), marked, "booking_id", gone)),
+        "tickets": _replace(t.tickets, marked, "booking_id", gone),
     }, {"showtime_seats": seat_rows(seats, "AVAILABLE", None, None)})

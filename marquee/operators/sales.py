@@ -44,15 +44,22 @@ def seat_holds(t: TableSet, tickets: DataFrame | None = None, with_lock: bool =
     )
 
 
-def expand_seat_inventory(t: TableSet, showtimes: DataFrame | None = None, with_lock: bool = True) -> DataFrame:
+def expand_seat_inventory(t: TableSet, showtimes: DataFrame | None = None, with_lock: bool = True,
+                          holders: DataFrame | None = None) -> DataFrame:
     """One row per showtime (any status) and seat of its room, with the sale state.
 
     Without ``with_lock`` the column ``locked_until`` is left out, and bookings are not read.
+    With ``holders`` (booking_id) only the seats held for these bookings are listed.
     """
     s = (showtimes if showtimes is not None else t.showtimes).select("showtime_id", "room_id")
     seats = t.seats.select("seat_id", "room_id")
+    holds = seat_holds(t, with_lock=with_lock)
+    if holders is not None:  # the few held seats look up their room, instead of every seat its holder
+        held = holds.join(holders, "booking_id", "left_semi")
+        return held.join(s, "showtime_id").join(seats, ["room_id", "seat_id"]).select(
+            "showtime_id", "seat_id", "status", "booking_id", *(["locked_until"] if with_lock else []))
     grid = s.join(seats, "room_id").select("showtime_id", "seat_id")
-    return grid.join(seat_holds(t, with_lock=with_lock), ["showtime_id", "seat_id"], "left").select(
+    return grid.join(holds, ["showtime_id", "seat_id"], "left").select(
         "showtime_id", "seat_id",
         F.coalesce("status", F.lit("AVAILABLE")).alias("status"),
         "booking_id", *(["locked_until"] if with_lock else []),

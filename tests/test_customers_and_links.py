@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from marquee.operators import audits, changes
+from marquee.operators import audits, changes, sales
 from marquee.plans import catalog
+from marquee.sources.tables import TableSet
 from tests.helpers import assert_same
 from tests.test_edge_cases import tables, ts
 
@@ -51,3 +52,28 @@ def test_expired_holds_free_only_their_seats(spark):
     assert {r.ticket_id: r.status for r in done.tables["tickets"].collect()} == {1: "CANCELLED", 2: "CANCELLED", 3: "CONFIRMED"}
     again = changes.release_expired_holds(t.with_tables(**done.tables), as_of)
     assert again.outcomes.count() == 0
+
+
+def test_releasing_holds_moves_only_what_it_compares(spark, mid_dir):
+    """Bookings without an ended hold aren't shuffled, and the released seats are found once."""
+    t = TableSet(spark, mid_dir)
+    done = changes.release_expired_holds(t, dt.datetime(2024, 12, 1))
+    assert not done.appends["showtime_seats"].inputFiles()
+    assert done.outcomes.where("seats_released > 0").count() > 0
+    seats = sales.expand_seat_inventory(t).join(done.outcomes.select("booking_id"), "booking_id", "left_semi").select("showtime_id", "seat_id")
+    released = done.appends["showtime_seats"].select("showtime_id", "seat_id")
+    assert seats.exceptAll(released).isEmpty() and released.exceptAll(seats).isEmpty()
+    plan = done.tables["bookings"]._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan
+    assert done.tables["bookings"].count() == t.bookings.count()
+
+
+def test_bookings_without_status_or_end_stay(spark):
+    """Made-up rows with nulls: no hold is known to have ended, so nothing changes."""
+    t = tables(spark, bookings=[{"booking_id": "A", "status": None, "expires_at": ts("2024-11-01 00:00:00")},
+                                {"booking_id": "B", "status": "PENDING", "expires_at": None}],
+               tickets=[{"ticket_id": 1, "booking_id": None, "status": "RESERVED"}, {"ticket_id": 2, "booking_id": "B", "status": None}])
+    done = changes.release_expired_holds(t, dt.datetime(2024, 12, 1))
+    assert done.outcomes.isEmpty()
+    assert {r.booking_id: r.status for r in done.tables["bookings"].collect()} == {"A": None, "B": "PENDING"}
+    assert {r.ticket_id: r.status for r in done.tables["tickets"].collect()} == {1: "RESERVED", 2: None}
